@@ -31,6 +31,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 DEFAULT_ROWS_PER_SEGMENT = 1 << 21
+ROWS_PER_SEGMENT_CONF = "sluice.scan.rowsPerSegment"
 
 _SEG = "_seg"
 _HAS_EARLIER = "_has_earlier"
@@ -50,14 +51,20 @@ class Segmentation:
 
 
 def segment(
-    df: DataFrame, order_col: str, rows_per_segment: int = DEFAULT_ROWS_PER_SEGMENT
+    df: DataFrame, order_col: str, rows_per_segment: int | None = None
 ) -> Segmentation:
     """Plan segments of about ``rows_per_segment`` rows over ``order_col``.
 
-    Runs one aggregate (min, max, count of a single column) and brings back
+    The default comes from the session setting ``sluice.scan.rowsPerSegment``
+    (2 Mi rows when unset); size it so one segment's rows of the busiest key
+    sort comfortably in one task. Runs one aggregate (min, max, count of a single column) and brings back
     three numbers. A segmentation planned on a table also serves any filtered
     subset of it.
     """
+    if rows_per_segment is None:
+        rows_per_segment = int(
+            df.sparkSession.conf.get(ROWS_PER_SEGMENT_CONF, str(DEFAULT_ROWS_PER_SEGMENT))
+        )
     row = df.agg(
         F.min(order_col).alias("lo"),
         F.max(order_col).alias("hi"),
@@ -143,7 +150,7 @@ def running(
     order: Sequence[str],
     keys: Sequence[str] = (),
     segments: Segmentation | None = None,
-    rows_per_segment: int = DEFAULT_ROWS_PER_SEGMENT,
+    rows_per_segment: int | None = None,
 ) -> DataFrame:
     """Add one column per scan, computed per ``keys`` in ``order``.
 
@@ -223,7 +230,7 @@ def running_top(
     keys: Sequence[str],
     out: str,
     segments: Segmentation | None = None,
-    rows_per_segment: int = DEFAULT_ROWS_PER_SEGMENT,
+    rows_per_segment: int | None = None,
 ) -> DataFrame:
     """Add ``out``: the ``k`` largest ``value`` among the key's rows so far, descending.
 

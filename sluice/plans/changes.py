@@ -27,3 +27,22 @@ def change_log_apply(
     return apply_changes(change_log_decode(spark, folder, db, table), "id").select(
         "id", "ts", "vc", "pos"
     )
+
+
+# DuckDB statements of the change-log jobs, for tests.
+CHANGE_LOG_DECODE_SQL = """
+SELECT event_seq, value->>'$.op' AS op,
+  CASE WHEN json_type(value, '$.before') = 'OBJECT' THEN {'id': value->>'$.before.id',
+    'ts': CAST(value->>'$.before.ts' AS BIGINT), 'vc': CAST(value->>'$.before.vc' AS INTEGER)} END AS before,
+  CASE WHEN json_type(value, '$.after') = 'OBJECT' THEN {'id': value->>'$.after.id',
+    'ts': CAST(value->>'$.after.ts' AS BIGINT), 'vc': CAST(value->>'$.after.vc' AS INTEGER)} END AS after,
+  CAST(value->>'$.source.pos' AS BIGINT) AS pos, CAST(value->>'$.source.ts_ms' AS BIGINT) AS source_ts_ms,
+  CAST(value->>'$.ts_ms' AS BIGINT) AS ts_ms
+FROM cdc_events WHERE value->>'$.source.db' = 'plant' AND value->>'$.source.table' = 'water_sensor'
+"""
+CHANGE_LOG_APPLY_SQL = f"""
+SELECT after.id AS id, after.ts AS ts, after.vc AS vc, pos FROM (
+  SELECT *, row_number() OVER (PARTITION BY CASE WHEN op = 'd' THEN before.id ELSE after.id END
+                               ORDER BY pos DESC) AS rn
+  FROM ({CHANGE_LOG_DECODE_SQL})) WHERE rn = 1 AND op <> 'd'
+"""

@@ -109,3 +109,46 @@ def gate_join_hourly(spark: SparkSession, folder: str) -> DataFrame:
         F.count_distinct("left_seq").alias("openings"),
         F.sum(F.col("v").cast("long")).alias("volume"),
     )
+
+
+# DuckDB statements of the gate jobs, for tests.
+WINDOW_JOIN_SQL = """
+SELECT l.seq AS left_seq, r.seq AS right_seq, l.key, l.ts AS left_ts, r.ts AS right_ts, r.v,
+       to_timestamp(l.ts - l.ts % 5) AS window_start
+FROM gate_openings l JOIN gate_flows r ON l.key = r.key AND l.ts - l.ts % 5 = r.ts - r.ts % 5
+"""
+INTERVAL_JOIN_SQL = """
+SELECT l.seq AS left_seq, r.seq AS right_seq, l.key, l.ts AS left_ts, r.ts AS right_ts, r.v
+FROM gate_openings l JOIN gate_flows r ON l.key = r.key AND r.ts BETWEEN l.ts - 2 AND l.ts + 2
+"""
+_BOTH = """(SELECT *, max(lt) OVER w AS ml, max(rt) OVER w AS mr FROM (
+    SELECT seq, key, ts, NULL AS v, 0 AS side, ts AS lt, NULL AS rt FROM gate_openings
+    UNION ALL SELECT seq, key, ts, v, 1, NULL, ts FROM gate_flows)
+  WINDOW w AS (ORDER BY seq, side ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING))"""
+_MARKED = f"""(SELECT *, coalesce(ml IS NOT NULL AND mr IS NOT NULL AND ts < least(ml, mr) - 3, false) AS late
+  FROM {_BOTH})"""
+INTERVAL_JOIN_WITH_LATE_SQL = f"""
+WITH m AS {_MARKED}
+SELECT 'pair' AS kind, l.seq AS left_seq, r.seq AS right_seq, l.key, CAST(l.ts AS INTEGER) AS left_ts,
+       CAST(r.ts AS INTEGER) AS right_ts
+FROM m l JOIN m r ON l.side = 0 AND r.side = 1 AND NOT l.late AND NOT r.late AND l.key = r.key
+  AND r.ts BETWEEN l.ts - 2 AND l.ts + 2
+UNION ALL SELECT 'left_late', seq, NULL, key, ts, NULL FROM m WHERE side = 0 AND late
+UNION ALL SELECT 'right_late', NULL, seq, key, NULL, ts FROM m WHERE side = 1 AND late
+"""
+INTERVAL_JOIN_STREAM_SQL = f"""
+SELECT left_seq, right_seq, key, left_ts, right_ts FROM ({INTERVAL_JOIN_WITH_LATE_SQL}) WHERE kind = 'pair'
+"""
+WINDOW_JOIN_STREAM_SQL = f"""
+WITH m AS (SELECT *, coalesce(ml IS NOT NULL AND mr IS NOT NULL AND least(ml, mr) >= ts - ts % 5 + 5, false) AS late
+  FROM {_BOTH})
+SELECT l.seq AS left_seq, r.seq AS right_seq, l.key, CAST(l.ts AS INTEGER) AS left_ts,
+       CAST(r.ts AS INTEGER) AS right_ts, CAST(r.v AS INTEGER) AS v, to_timestamp(l.ts - l.ts % 5) AS window_start
+FROM m l JOIN m r ON l.side = 0 AND r.side = 1 AND NOT l.late AND NOT r.late AND l.key = r.key
+  AND l.ts - l.ts % 5 = r.ts - r.ts % 5
+"""
+GATE_JOIN_HOURLY_SQL = f"""
+SELECT key, to_timestamp(left_ts - left_ts % 3600) AS hour, count(*) AS pairs,
+       count(DISTINCT left_seq) AS openings, CAST(sum(v) AS BIGINT) AS volume
+FROM ({INTERVAL_JOIN_SQL}) GROUP BY ALL
+"""

@@ -48,3 +48,20 @@ def connect_map(spark: SparkSession, folder: str) -> DataFrame:
         [F.lit("water_readings").alias("source"), "seq", F.col("vc").cast("string").alias("value")],
         [F.lit("reading_lines").alias("source"), "seq", "value"],
     )
+
+
+# DuckDB statements of the line jobs, for tests.
+_FIELDS = """(SELECT seq, value, string_split(regexp_replace(value, ',+$', ''), ',') AS f FROM reading_lines)"""
+_ACCEPTED = f"""(SELECT seq, f[1] AS id, CAST(f[2] AS BIGINT) AS ts, CAST(f[3] AS INTEGER) AS vc FROM {_FIELDS}
+WHERE len(f) >= 3 AND regexp_full_match(f[2], '[+-]?[0-9]+') AND regexp_full_match(f[3], '[+-]?[0-9]+')
+  AND TRY_CAST(f[2] AS BIGINT) IS NOT NULL AND TRY_CAST(f[3] AS INTEGER) IS NOT NULL)"""
+PARSE_SENSOR_LINES_SQL = f"SELECT seq, id, ts, vc FROM {_ACCEPTED}"
+UNION_LEVELS_SQL = f"""
+SELECT 'water_readings' AS source, seq, vc AS level FROM water_readings
+UNION ALL SELECT 'reading_lines', seq, vc FROM {_ACCEPTED}
+UNION ALL SELECT 'gate_flows', seq, v FROM gate_flows
+"""
+CONNECT_MAP_SQL = """
+SELECT 'water_readings' AS source, seq, CAST(vc AS VARCHAR) AS value FROM water_readings
+UNION ALL SELECT 'reading_lines', seq, value FROM reading_lines
+"""

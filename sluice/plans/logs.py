@@ -29,3 +29,18 @@ def running_word_count(spark: SparkSession, folder: str) -> DataFrame:
     return Wd.running_word_count(
         tokenize_lines(spark, folder), "line_id", segments=segment(raw, "line_id")
     ).select("line_id", "pos", "word", "count")
+
+
+# DuckDB statements of the word jobs, for tests.
+TOKENIZE_LINES_SQL = """
+WITH t AS (
+  SELECT line_id, CASE WHEN value = '' THEN [''] WHEN regexp_replace(value, ' +$', '') = '' THEN []
+         ELSE string_split(regexp_replace(value, ' +$', ''), ' ') END AS toks FROM log_lines),
+e AS (SELECT line_id, toks, unnest(generate_series(1, len(toks))) AS i FROM t)
+SELECT line_id, CAST(i - 1 AS INTEGER) AS pos, toks[i] AS word FROM e
+"""
+WORD_COUNT_SQL = f"SELECT word, count(*) AS count FROM ({TOKENIZE_LINES_SQL}) GROUP BY word"
+RUNNING_WORD_COUNT_SQL = f"""
+SELECT line_id, pos, word, count(*) OVER (PARTITION BY word ORDER BY line_id, pos
+  ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS count FROM ({TOKENIZE_LINES_SQL})
+"""

@@ -325,3 +325,137 @@ def approx_top_levels(spark: SparkSession, folder: str, support: float = 0.01) -
         .where(F.col("c") >= F.lit(support) * F.col("n"))
         .select("day", "vc", F.col("c").cast("double").alias("est_count"))
     )
+
+
+# DuckDB statements of the reading jobs over the same tables, registered as
+# views under their names. Tests compare the Spark jobs with them.
+_KEYED = "(SELECT seq, id, ts, vc FROM water_readings WHERE id IS NOT NULL AND vc IS NOT NULL)"
+_RUNNING = "WINDOW w AS (PARTITION BY id ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)"
+
+
+def _utc_day(ts: str) -> str:
+    return f"(DATE '1970-01-01' + CAST(floor({ts} / 86400) AS INTEGER))"
+
+
+def _instant(seconds: str) -> str:
+    return f"to_timestamp({seconds})"
+
+
+PROJECT_SENSOR_ID_SQL = "SELECT seq, id FROM water_readings"
+SQUARE_LEVELS_SQL = "SELECT seq, CAST(vc AS BIGINT) * vc AS square FROM water_readings"
+FILTER_SENSOR_SQL = "SELECT seq, id, ts, vc FROM water_readings WHERE id = 'ws00000001'"
+EXPAND_BY_RULE_SQL = """
+SELECT seq, 0 AS pos, CAST(ts AS VARCHAR) AS value FROM water_readings
+WHERE id IN ('ws00000001', 'ws00000002')
+UNION ALL
+SELECT seq, 1 AS pos, CAST(vc AS VARCHAR) AS value FROM water_readings WHERE id = 'ws00000002'
+"""
+ROUTE_READINGS_SQL = """
+SELECT seq, id, ts, vc, CASE WHEN id = 'ws00000001' THEN 'first'
+  WHEN id = 'ws00000002' THEN 'second' ELSE 'main' END AS route FROM water_readings
+"""
+THRESHOLD_ALERTS_SQL = """
+SELECT seq, id, ts, vc, 'water level above threshold' AS message FROM water_readings WHERE vc > 10
+"""
+SHARD_BY_MODULO_SQL = "SELECT seq, vc, CAST(((vc % 2) + 2) % 2 AS INTEGER) AS shard FROM water_readings"
+REPLICATE_TO_SHARDS_SQL = """
+SELECT seq, 0 AS shard, id, ts, vc FROM water_readings
+UNION ALL SELECT seq, 1 AS shard, id, ts, vc FROM water_readings
+"""
+KEYED_REDUCE_SQL = f"SELECT seq, id, ts, first_value(vc) OVER w AS vc FROM {_KEYED} {_RUNNING}"
+RUNNING_SUM_SQL = f"SELECT seq, id, ts, vc, CAST(sum(vc) OVER w AS BIGINT) AS sum FROM {_KEYED} {_RUNNING}"
+RUNNING_AVG_SQL = f"SELECT seq, id, ts, vc, avg(vc) OVER w AS avg FROM {_KEYED} {_RUNNING}"
+RUNNING_ROW_COUNT_SQL = "SELECT seq, row_number() OVER (ORDER BY seq) AS n FROM water_readings"
+DETECT_JUMPS_SQL = f"""
+SELECT seq, id, ts, vc AS current, previous FROM (
+  SELECT *, CAST(coalesce(lag(vc) OVER (PARTITION BY id ORDER BY seq), 0) AS INTEGER) AS previous
+  FROM {_KEYED}) WHERE abs(vc - previous) > 10
+"""
+RUNNING_TOP_K_SQL = f"""
+SELECT seq, id, list_slice(list_sort(list(vc) OVER w, 'DESC'), 1, 3) AS top FROM {_KEYED} {_RUNNING}
+"""
+SENSOR_LATEST_READING_SQL = """
+SELECT id, seq, ts, vc FROM (
+  SELECT *, row_number() OVER (PARTITION BY id ORDER BY seq DESC) AS rn
+  FROM water_readings WHERE id IS NOT NULL) WHERE rn = 1
+"""
+SENSOR_TOTALS_SQL = f"""
+SELECT id, count(*) AS readings, CAST(sum(vc) AS BIGINT) AS total FROM {_KEYED} GROUP BY id
+"""
+SENSOR_HOURLY_LEVELS_SQL = f"""
+SELECT id, {_instant("ts - ts % 3600")} AS window_start, count(*) AS n, min(vc) AS min_vc,
+       max(vc) AS max_vc, avg(vc) AS avg_vc
+FROM {_KEYED} GROUP BY ALL
+"""
+SENSOR_DAILY_ALERTS_SQL = f"""
+SELECT id, {_utc_day("ts")} AS day, count(*) AS readings, count_if(vc > 10) AS alerts,
+       count_if(abs(vc - coalesce(prev, 0)) > 10) AS jumps, max(vc) AS max_vc
+FROM (SELECT *, lag(vc) OVER (PARTITION BY id ORDER BY seq) AS prev FROM {_KEYED})
+GROUP BY ALL
+"""
+_BEFORE = """(SELECT *, max(ts) OVER (ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS before,
+  ts - ts % 10 AS ws FROM water_readings)"""
+
+
+def _watermarked_sql(key: str, delay: int) -> str:
+    return f"""
+SELECT {key}, {_instant("ws")} AS window_start, {_instant("ws + 10")} AS window_end, count(*) AS count
+FROM {_BEFORE} WHERE (before IS NULL OR before < ws + 10 + {delay}) AND {key} IS NOT NULL
+GROUP BY ALL
+"""
+
+
+ORDERED_WINDOWS_SQL = _watermarked_sql("id", 0)
+OUT_OF_ORDER_WINDOWS_SQL = _watermarked_sql("id", 3)
+IDLE_TOLERANT_WINDOWS_SQL = _watermarked_sql("src_partition", 0)
+_CLASSIFIED = f"""(SELECT *, CASE WHEN before >= ws + 15 THEN 'late' WHEN before >= ws + 13 THEN 'refire'
+  ELSE 'on_time' END AS class FROM {_BEFORE})"""
+LATE_ROWS_SQL = f"""
+SELECT seq, id, ts, vc, {_instant("ws")} AS window_start FROM {_CLASSIFIED} WHERE class = 'late'
+"""
+LATENESS_REPORT_SQL = f"""
+SELECT {_utc_day("ts")} AS day, class, count(*) AS readings FROM {_CLASSIFIED} GROUP BY ALL
+"""
+WINDOWS_WITH_LATENESS_SQL = f"""
+WITH c AS (SELECT * FROM {_CLASSIFIED} WHERE class <> 'late' AND id IS NOT NULL),
+base AS (SELECT id, ws, count_if(class = 'on_time') AS b FROM c GROUP BY ALL),
+re AS (SELECT c.id, c.ws, row_number() OVER (PARTITION BY c.id, c.ws ORDER BY seq) AS j
+       FROM c WHERE class = 'refire')
+SELECT id, {_instant("ws")} AS window_start, {_instant("ws + 10")} AS window_end,
+       CAST(1 AS INTEGER) AS firing, b AS count FROM base WHERE b > 0
+UNION ALL
+SELECT re.id, {_instant("re.ws")}, {_instant("re.ws + 10")},
+       CAST(j + CASE WHEN b > 0 THEN 1 ELSE 0 END AS INTEGER), b + j
+FROM re JOIN base ON re.id = base.id AND re.ws = base.ws
+"""
+KEYED_TIMERS_SQL = f"""
+SELECT DISTINCT id, {_instant("ts + 5")} AS fire_time FROM water_readings WHERE id IS NOT NULL
+"""
+TUMBLING_SUMMARY_SQL = f"""
+SELECT id, {_instant("ts - ts % 10")} AS window_start, {_instant("ts - ts % 10 + 10")} AS window_end,
+       count(*) AS count, list(seq ORDER BY seq) AS seqs
+FROM water_readings WHERE id IS NOT NULL GROUP BY id, ts - ts % 10
+"""
+_SLIDING = """(SELECT seq, ts, vc, ts - ts % 5 AS ws FROM water_readings WHERE vc IS NOT NULL
+  UNION ALL SELECT seq, ts, vc, ts - ts % 5 - 5 AS ws FROM water_readings WHERE vc IS NOT NULL)"""
+SLIDING_VALUE_COUNTS_SQL = f"""
+SELECT {_instant("ws + 10")} AS window_end, vc, count(*) AS count FROM {_SLIDING} GROUP BY ws, vc
+"""
+
+
+def _ranked_sql(counts: str, order: str, limit: int) -> str:
+    return f"""
+SELECT window_end, CAST(rank AS INTEGER) AS rank, vc, count FROM (
+  SELECT *, row_number() OVER (PARTITION BY window_end ORDER BY {order}) AS rank FROM ({counts}))
+WHERE rank <= {limit}
+"""
+
+
+WINDOW_TOP_N_SQL = _ranked_sql(SLIDING_VALUE_COUNTS_SQL, "count DESC, vc ASC", 2)
+WINDOW_VALUE_HISTOGRAM_SQL = _ranked_sql(SLIDING_VALUE_COUNTS_SQL, "vc ASC", 100)
+SLIDING_TOP_N_SQL = _ranked_sql(
+    f"""SELECT {_instant("s.ws + 10")} AS window_end, s.vc, count(*) AS count FROM {_SLIDING} s
+    JOIN {_BEFORE} b ON s.seq = b.seq WHERE b.before IS NULL OR b.before < s.ws + 13 GROUP BY s.ws, s.vc""",
+    "count DESC, vc ASC",
+    2,
+)

@@ -22,7 +22,10 @@ from sluice.sources.tables import read_table
 
 SHIFT_START_SECONDS = 8 * 3600  # the daily shift boundary, 08:00:00
 
-_SHIFT_START = F.expr("INTERVAL 8 HOURS")
+
+
+def _shift_start() -> Column:
+    return F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), F.lit(SHIFT_START_SECONDS))
 
 
 def parsed_status_messages(spark: SparkSession, folder: str) -> DataFrame:
@@ -96,13 +99,13 @@ def equipment_status_timeline_as_of(
     Such an interval is cut at every 08:00 inside it, on any day; all other
     intervals stay whole.
     """
-    boundary = F.lit(as_of_date).cast("timestamp_ntz") + _SHIFT_START
+    boundary = F.lit(as_of_date).cast("timestamp_ntz") + _shift_start()
     return _timeline(spark, folder, _spans(boundary))
 
 
 def equipment_status_timeline_live(spark: SparkSession, folder: str) -> DataFrame:
     """The timeline guarded by today's date: only intervals spanning 08:00 today are cut."""
-    boundary = F.current_date().cast("timestamp_ntz") + _SHIFT_START
+    boundary = F.current_date().cast("timestamp_ntz") + _shift_start()
     return _timeline(spark, folder, _spans(boundary))
 
 
@@ -116,7 +119,7 @@ def status_time_by_shift_day(spark: SparkSession, folder: str) -> DataFrame:
         F.col("start_time") < F.col("end_time")
     )
     return (
-        pieces.withColumn("shift_day", (F.col("start_time") - _SHIFT_START).cast("date"))
+        pieces.withColumn("shift_day", (F.col("start_time") - _shift_start()).cast("date"))
         .groupBy("EqpID", "shift_day", "Status")
         .agg(
             F.sum(F.timestamp_diff("SECOND", F.col("start_time"), F.col("end_time"))).alias("seconds"),
