@@ -65,3 +65,5 @@ CONNECT_MAP_SQL = """
 SELECT 'water_readings' AS source, seq, CAST(vc AS VARCHAR) AS value FROM water_readings
 UNION ALL SELECT 'reading_lines', seq, value FROM reading_lines
 """
+READINGS_TABLE_SQL = f"SELECT id, ts, vc FROM {_ACCEPTED}"
+PUBLISHED_LINES_SQL = "SELECT value FROM reading_lines"

@@ -1,0 +1,60 @@
+"""Keyed stateful stream operators that follow arrival order.
+
+Spark hands a stateful function the rows of one key in a micro-batch without
+an order, possibly in several Arrow chunks. Each function gathers the chunks,
+sorts them by the arrival-order column and continues from the state left by
+the previous micro-batch, so the result does not depend on how the input is
+split into batches. No watermark or timeout is used: rows with old event
+times still reach the function, as arrival-order semantics require.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
+
+JUMP_SCHEMA = StructType(
+    [
+        StructField("seq", LongType()),
+        StructField("id", StringType()),
+        StructField("ts", LongType()),
+        StructField("current", IntegerType()),
+        StructField("previous", IntegerType()),
+    ]
+)
+_LAST_LEVEL = StructType([StructField("last", IntegerType())])
+
+
+def stream_jumps(readings: DataFrame, limit: int = 10, initial: int = 0) -> DataFrame:
+    """Level-jump alerts of a reading stream (``seq, id, ts, vc``), one per alerting reading.
+
+    The previous level of each sensor is kept in checkpointed state; a
+    sensor's first reading is compared with ``initial``.
+    """
+
+    def step(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        rows = pd.concat(list(chunks), ignore_index=True).sort_values("seq", kind="stable")
+        levels = rows["vc"].to_numpy(dtype=np.int64)
+        start = state.get[0] if state.exists else initial
+        previous = np.concatenate([[start], levels[:-1]])
+        hit = np.abs(levels - previous) > limit
+        state.update((int(levels[-1]),))
+        out = rows.loc[hit, ["seq", "id", "ts"]].copy()
+        out["current"] = levels[hit].astype("int32")
+        out["previous"] = previous[hit].astype("int32")
+        yield out
+
+    return (
+        readings.select("seq", "id", "ts", "vc")
+        .where(F.col("id").isNotNull() & F.col("vc").isNotNull())
+        .groupBy("id")
+        .applyInPandasWithState(
+            step, JUMP_SCHEMA, _LAST_LEVEL, "append", GroupStateTimeout.NoTimeout
+        )
+    )
