@@ -77,16 +77,15 @@ def split_at_day_boundary(
     cuts = day_boundary_cuts(s, e, at_seconds)
     if cut_when is not None:
         cuts = F.when(cut_when, cuts).otherwise(F.array().cast("array<timestamp_ntz>"))
-    points = F.concat(F.array(s), cuts, F.array(e))
-    n = F.size(points) - 1
+    others = [c for c in df.columns if c not in (start, end)]
+    points = df.withColumn("_pts", F.concat(F.array(s), cuts, F.array(e)))
+    n = F.size("_pts") - 1
     pieces = F.arrays_zip(
-        F.slice(points, F.lit(1), n).alias("s"), F.slice(points, F.lit(2), n).alias("e")
+        F.slice("_pts", F.lit(1), n).alias("s"), F.slice("_pts", F.lit(2), n).alias("e")
     )
-    others = [c for c in df.columns if c not in (start, end)]
-    return (
-        df.select(*others, F.posexplode(pieces).alias(piece, "_p"))
-        .withColumn(piece, F.col(piece).cast("int"))
-        .withColumn(start, F.col("_p.s"))
-        .withColumn(end, F.col("_p.e"))
-        .drop("_p")
+    return points.select(*others, F.posexplode(pieces).alias(piece, "_p")).select(
+        *others,
+        F.col(piece).cast("int").alias(piece),
+        F.col("_p.s").alias(start),
+        F.col("_p.e").alias(end),
     )
