@@ -15,8 +15,8 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from sluice.plans import changes, lines, logs, readings
-from sluice.streaming import jobs
+from sluice.plans import changes, gates, lines, logs, readings
+from sluice.streaming import jobs, watermarked
 from tests.compare import spark_rows
 
 READINGS = pa.schema([("seq", pa.int64()), ("id", pa.string()), ("ts", pa.int64()), ("vc", pa.int32()),
@@ -143,3 +143,76 @@ def test_readings_to_database_inserts_each_reading_once(spark, tmp_path):
     assert sorted((r.id, r.ts, r.vc) for r in out.collect()) == [
         ("", 7, 8), ("s1", 1, 2), ("s1", 1, 2), ("s1", 1, 2), ("s4", -9, 10), ("ｓ1", 1, 2)
     ]
+
+
+OPENINGS = pa.schema([("seq", pa.int64()), ("key", pa.string()), ("ts", pa.int32())])
+FLOWS = pa.schema([("seq", pa.int64()), ("key", pa.string()), ("ts", pa.int32()), ("v", pa.int32())])
+
+
+def gate_rows():
+    """Openings and flows in one arrival order, with stragglers, a busy gate and null keys."""
+    import random
+
+    rnd = random.Random(7)
+    openings, flows = [], []
+    t = 1_700_000_000
+    for seq in range(0, 400, 2):
+        t += rnd.randint(0, 3)
+        key = "g1" if rnd.random() < 0.4 else (None if rnd.random() < 0.03 else f"g{rnd.randint(2, 4)}")
+        late = rnd.random() < 0.1
+        if rnd.random() < 0.45:
+            openings.append((seq, key, t - (rnd.randint(4, 30) if late else 0)))
+        else:
+            flows.append((seq + 1, key, t - (rnd.randint(4, 30) if late else 0) + rnd.randint(-3, 3),
+                          None if rnd.random() < 0.05 else rnd.randint(1, 99)))
+    return openings, flows
+
+
+def write_aligned(folder, parts, first):
+    """Both gate tables split at the same seq bounds, so batch k of each stream is aligned."""
+    openings, flows = gate_rows()
+    bounds = [i * 400 // parts for i in range(parts + 1)]
+    writers = []
+    for name, schema, rows in (("gate_openings", OPENINGS, openings), ("gate_flows", FLOWS, flows)):
+        table_dir = os.path.join(folder, f"{name}.parquet")
+        os.makedirs(table_dir, exist_ok=True)
+
+        def write(i, table_dir=table_dir, schema=schema, rows=rows):
+            chunk = [r for r in rows if bounds[i] <= r[0] < bounds[i + 1]]
+            cols = list(zip(*chunk)) if chunk else [[] for _ in schema]
+            path = os.path.join(table_dir, f"part-{i:03d}.parquet")
+            pq.write_table(pa.table([pa.array(c, f.type) for c, f in zip(cols, schema)], schema=schema), path)
+            os.utime(path, (1_000_000 + i * 10, 1_000_000 + i * 10))
+
+        writers.append(write)
+    for i in range(first):
+        for w in writers:
+            w(i)
+
+    def rest():
+        for i in range(first, parts):
+            for w in writers:
+                w(i)
+
+    return rest
+
+
+@pytest.mark.parametrize("job,batch_job", [
+    (watermarked.interval_join_stream, gates.interval_join_on_time),
+    (watermarked.window_join_stream, gates.window_join_closed),
+])
+def test_watermarked_gate_joins_equal_batch(spark, tmp_path, job, batch_job):
+    folder, root = str(tmp_path / "tables"), str(tmp_path / "job")
+    rest = write_aligned(folder, parts=5, first=2)
+    job(spark, folder, root=root)
+    rest()
+    out = job(spark, folder, root=root)
+    expected = batch_job(spark, folder).select(*out.columns)
+    assert spark_rows(out) == spark_rows(expected)
+    assert out.count() > 0
+
+
+def test_sliding_top_n_stream_equals_batch(spark, tmp_path):
+    rows = reading_rows()
+    folder, out = run_twice(spark, tmp_path, watermarked.sliding_top_n_stream, "water_readings", READINGS, rows)
+    assert spark_rows(out) == spark_rows(readings.sliding_top_n(spark, folder))
