@@ -9,14 +9,16 @@ event times and a busy key.
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from sluice.plans import changes, gates, lines, logs, readings
+from sluice.plans import changes, gates, lines, logs, readings, status
 from sluice.streaming import jobs, watermarked
+from sluice.streaming import status as status_streams
 from tests.compare import spark_rows
 
 READINGS = pa.schema([("seq", pa.int64()), ("id", pa.string()), ("ts", pa.int64()), ("vc", pa.int32()),
@@ -216,3 +218,43 @@ def test_sliding_top_n_stream_equals_batch(spark, tmp_path):
     rows = reading_rows()
     folder, out = run_twice(spark, tmp_path, watermarked.sliding_top_n_stream, "water_readings", READINGS, rows)
     assert spark_rows(out) == spark_rows(readings.sliding_top_n(spark, folder))
+
+
+STATUS = pa.schema([("msg_offset", pa.int64()), ("kafka_partition", pa.int32()), ("msg_key", pa.string()),
+                    ("value", pa.string())])
+
+
+def status_rows():
+    """Status messages of three equipment over several days, with bad and late messages."""
+    import json
+    import random
+
+    rnd = random.Random(3)
+    rows, clock = [], {"E1": 0, "E2": 0, "E3": 0}
+    for off in range(120):
+        eqp = "E1" if rnd.random() < 0.5 else rnd.choice(["E2", "E3"])
+        clock[eqp] += rnd.choice([600, 3600, 20000, 90000])
+        t = dt.datetime(2024, 4, 1) + dt.timedelta(seconds=clock[eqp] - (7200 if rnd.random() < 0.05 else 0))
+        body = {"EqpID": eqp, "Puttime": t.strftime("%Y-%m-%d %H:%M:%S"), "Line": off,
+                "Data": {"EqpStatus": rnd.choice(["RUN", "IDLE", "run ", "DOWN"])}}
+        text = json.dumps(body)
+        if off % 17 == 5:
+            text = text[:20]
+        if off % 23 == 7:
+            text = None
+        rows.append((off, off % 3, eqp, text))
+    return rows
+
+
+def test_status_timeline_stream_equals_batch(spark, tmp_path):
+    folder, out = run_twice(spark, tmp_path, status_streams.status_timeline_stream, "status_messages",
+                            STATUS, status_rows())
+    expected = status.equipment_status_timeline(spark, folder)
+    assert spark_rows(out, ("value",)) == spark_rows(expected, ("value",))
+    assert out.count() > 0
+
+
+def test_equipment_last_status_stream_equals_batch(spark, tmp_path):
+    folder, out = run_twice(spark, tmp_path, status_streams.equipment_last_status_stream, "status_messages",
+                            STATUS, status_rows())
+    assert spark_rows(out) == spark_rows(status.equipment_last_status(spark, folder).select(*out.columns))
