@@ -258,3 +258,16 @@ def test_equipment_last_status_stream_equals_batch(spark, tmp_path):
     folder, out = run_twice(spark, tmp_path, status_streams.equipment_last_status_stream, "status_messages",
                             STATUS, status_rows())
     assert spark_rows(out) == spark_rows(status.equipment_last_status(spark, folder).select(*out.columns))
+
+
+def test_processing_time_timers_fire_for_every_sensor(spark, tmp_path):
+    from sluice.streaming.timers import processing_time_timers
+
+    folder = str(tmp_path / "tables")
+    write_split(folder, "water_readings", READINGS, reading_rows(), parts=1, first=1)
+    started = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    out = processing_time_timers(spark, folder, root=str(tmp_path / "job"))
+    fired = out.collect()
+    sensors = {r[1] for r in reading_rows() if r[1] is not None}
+    assert {r.id for r in fired} == sensors
+    assert all(r.fire_time >= started + dt.timedelta(seconds=5) for r in fired)
