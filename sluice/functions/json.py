@@ -62,3 +62,14 @@ def as_text(v: Column) -> Column:
 def members(v: Column) -> Column:
     """A JSON object as ``map<string, variant>``; null for every other type."""
     return F.try_variant_get(v, "$", "map<string,variant>")
+
+
+def bind(expr: Column, fn) -> Column:
+    """Evaluate ``expr`` once per row and apply ``fn`` to the result.
+
+    Spark does not share common subexpressions inside a filter, and pushes
+    filters below the projection that computes them, so a parsed JSON body
+    used by several checks would be parsed once per check. Passing the value
+    through a one-element array and a lambda binds it to a variable instead.
+    """
+    return F.element_at(F.transform(F.array(expr), fn), 1)

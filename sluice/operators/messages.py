@@ -11,6 +11,9 @@ from sluice.functions import json as J
 from sluice.functions.time import parse_local_time
 
 STATUS_FIELDS = ("EqpID", "Puttime", "EqpStatus")
+# The parts of a status message the checks need, each kept as a VARIANT so
+# its JSON type can be checked; other fields are skipped by the cast.
+STATUS_ENVELOPE = "struct<EqpID:variant,Puttime:variant,Data:struct<EqpStatus:variant>>"
 
 
 def parse_status_messages(df: DataFrame, value: str = "value") -> DataFrame:
@@ -24,23 +27,31 @@ def parse_status_messages(df: DataFrame, value: str = "value") -> DataFrame:
     ``valid``. The status is kept as written, case and spaces included.
 
     A string at ``$.EqpID`` already implies the body is an object, so no
-    whole-document type check is needed. ``_body`` is not added here: it is
+    whole-document type check is needed. The body is parsed once per row and
+    all checks run on the bound value (see :func:`sluice.functions.json.bind`). ``_body`` is not added here: it is
     only needed for output rows, see :func:`body_members`.
     """
-    parsed = df.select("*", J.parse(F.col(value)).alias("_v"))
-    v = F.col("_v")
-    eqp, eqp_ok = _string_field(v, "$.EqpID")
-    put_text, put_ok = _string_field(v, "$.Puttime")
-    put_time = parse_local_time(put_text)
-    status, status_ok = _string_field(v, "$.Data.EqpStatus")
-    valid = eqp_ok & put_ok & status_ok & put_time.isNotNull()
+
+    def fields(m: Column) -> Column:
+        eqp, put_text, status = m["EqpID"], m["Puttime"], m["Data"]["EqpStatus"]
+        put_time = parse_local_time(F.try_variant_get(put_text, "$", "string"))
+        ok = J.is_string(eqp) & J.is_string(put_text) & J.is_string(status) & put_time.isNotNull()
+        return F.when(ok, F.struct(
+            F.try_variant_get(eqp, "$", "string").alias("EqpID"),
+            F.try_variant_get(put_text, "$", "string").alias("Puttime"),
+            put_time.alias("put_time"),
+            F.try_variant_get(status, "$", "string").alias("EqpStatus"),
+        ))
+
+    envelope = F.try_variant_get(J.parse(F.col(value)), "$", STATUS_ENVELOPE)
+    parsed = df.select("*", J.bind(envelope, fields).alias("_m"))
     return parsed.select(
         *df.columns,
-        eqp.alias("EqpID"),
-        put_text.alias("Puttime"),
-        put_time.alias("put_time"),
-        status.alias("EqpStatus"),
-        F.coalesce(valid, F.lit(False)).alias("valid"),
+        F.col("_m.EqpID").alias("EqpID"),
+        F.col("_m.Puttime").alias("Puttime"),
+        F.col("_m.put_time").alias("put_time"),
+        F.col("_m.EqpStatus").alias("EqpStatus"),
+        F.col("_m").isNotNull().alias("valid"),
     )
 
 
