@@ -2,9 +2,9 @@
 
 Every job reads its table as a replayable stream, keeps its state and source
 position in a checkpoint under the shared work folder, writes micro-batches
-idempotently and returns the resulting table as a DataFrame. Running the same
-job again on the same checkpoint resumes where it stopped; see
-:func:`run_job` for driving a job against an existing checkpoint.
+idempotently and returns the resulting table as a DataFrame. Passing the same
+``root`` again resumes from that checkpoint: input already processed is
+skipped and state is restored.
 """
 
 from __future__ import annotations
@@ -13,6 +13,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from sluice.operators.changelog import change_key, decode_changes
 from sluice.operators.parsing import split_readings
@@ -111,29 +112,40 @@ def threshold_alerts_stream(spark: SparkSession, folder: str, root: str | None =
     return read_batches(spark, alerts_out).select("seq", "id", "ts", "vc", "message")
 
 
-def resumable_word_count(
-    spark: SparkSession, folder: str, root: str | None = None, trigger: str | None = None
-) -> DataFrame:
-    """Word counts over a stream of log lines, with totals kept in the checkpoint.
-
-    With ``trigger`` (for example ``"5 seconds"``) the query keeps running on
-    that interval; without it, it processes the available input and stops.
-    Restarting on the same ``root`` restores totals and position.
-    """
-    loc = _locations(spark, "word_count", root)
+def _word_count_writer(spark: SparkSession, folder: str, loc: Locations):
     counts = (
         tokenize(table_stream(spark, folder, "log_lines"))
         .groupBy("word")
         .agg(F.count(F.lit(1)).alias("count"))
     )
-    writer = (
+    return (
         counts.writeStream.outputMode("update")
         .option("checkpointLocation", loc.checkpoint)
         .foreachBatch(batch_sink(loc.output()))
     )
-    if trigger:
-        return writer.trigger(processingTime=trigger).start()
-    run_to_completion(writer)
+
+
+def resumable_word_count(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Word counts over a stream of log lines, with totals kept in the checkpoint.
+
+    Processes the available input and stops; restarting on the same ``root``
+    restores totals and position, so no line counts twice or is skipped.
+    """
+    loc = _locations(spark, "word_count", root)
+    run_to_completion(_word_count_writer(spark, folder, loc))
+    return word_count_table(spark, loc.root)
+
+
+def start_word_count(
+    spark: SparkSession, folder: str, root: str, trigger: str = WORD_COUNT_TRIGGER
+) -> StreamingQuery:
+    """Run the word count continuously, checkpointing and emitting every ``trigger``."""
+    return _word_count_writer(spark, folder, Locations(root)).trigger(processingTime=trigger).start()
+
+
+def word_count_table(spark: SparkSession, root: str) -> DataFrame:
+    """The current word counts written by a word-count job under ``root``."""
+    loc = Locations(root)
     return latest_per_key(read_batches(spark, loc.output()), ["word"]).select("word", "count")
 
 
@@ -225,3 +237,56 @@ def readings_to_database(
     return target.read(spark).select(
         F.col("ID").alias("id"), F.col("TS").alias("ts"), F.col("VC").alias("vc")
     )
+
+
+def telemetry_to_database(
+    spark: SparkSession,
+    folder: str,
+    url: str | None = None,
+    table: str = "EQP_TELEMETRY",
+    root: str | None = None,
+    batch_size: int = 10,
+    retries: int = 3,
+) -> DataFrame:
+    """Stream telemetry messages into a long database table, quarantining bad messages.
+
+    Each micro-batch unpivots its valid messages, deletes any rows an earlier
+    attempt of the same batch left, and inserts with JDBC batches of
+    ``batch_size`` rows, retried up to ``retries`` times; the checkpoint makes
+    a restart continue after the last committed batch. Over Kafka, start the
+    source at given per-partition offsets with
+    :func:`sluice.sources.kafka.read_kafka`. Without ``url`` an embedded Derby
+    database under the work folder is used (local mode only).
+    """
+    from sluice.operators.messages import parse_telemetry_messages, unpivot_metrics
+    from sluice.plans.telemetry import TABLE_COLUMNS
+    from sluice.sources.jdbc import JdbcTarget
+
+    loc = _locations(spark, "telemetry_db", root)
+    target = JdbcTarget(url or f"jdbc:derby:{loc.output('db')};create=true", table)
+    target.create_if_missing(
+        spark,
+        "EqpLetter VARCHAR(4000), Puttime VARCHAR(4000), EqpId VARCHAR(4000), EqpBlk VARCHAR(4000), "
+        "EqpModel VARCHAR(4000), Col VARCHAR(4000), Value VARCHAR(32000), msg_offset BIGINT, batch_id BIGINT",
+    )
+    quarantine = loc.output("quarantine")
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        parsed = parse_telemetry_messages(batch.select("msg_offset", "kafka_partition", "value")).persist()
+        rows = (
+            unpivot_metrics(parsed.where("valid").drop("value", "kafka_partition"))
+            .withColumnRenamed("EqpID", "EqpId")
+            .select(*TABLE_COLUMNS, "msg_offset", F.lit(batch_id).cast("long").alias("batch_id"))
+        )
+        target.replace_batch(spark, rows, batch_id, batch_size=batch_size, retries=retries)
+        write_batch(parsed.where(~F.col("valid")).select("msg_offset", "kafka_partition", "value"), quarantine, batch_id)
+        parsed.unpersist()
+
+    run_to_completion(
+        table_stream(spark, folder, "telemetry_messages")
+        .writeStream.option("checkpointLocation", loc.checkpoint)
+        .foreachBatch(sink)
+    )
+    return target.read(spark).select(
+        *[F.col(c.upper()).alias(c) for c in TABLE_COLUMNS], F.col("MSG_OFFSET").alias("msg_offset")
+    )

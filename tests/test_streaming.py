@@ -271,3 +271,22 @@ def test_processing_time_timers_fire_for_every_sensor(spark, tmp_path):
     sensors = {r[1] for r in reading_rows() if r[1] is not None}
     assert {r.id for r in fired} == sensors
     assert all(r.fire_time >= started + dt.timedelta(seconds=5) for r in fired)
+
+
+TELEMETRY = STATUS
+
+
+def test_telemetry_to_database_stream_equals_batch(spark, tmp_path):
+    import json
+
+    rows = []
+    for off in range(40):
+        body = {"EqpLetter": "A", "EqpID": f"E{off % 3}", "EqpBlk": "B1", "EqpModel": "M1",
+                "Puttime": f"2024-04-0{1 + off % 5} 10:00:00",
+                "Data": {"temp": off / 4, "ok": off % 2 == 0, "lot": f"L{off}"} if off % 9 else {}}
+        text = json.dumps(body) if off % 13 != 4 else '{"EqpID": "E1"'
+        rows.append((off, off % 2, body["EqpID"], text))
+    folder, out = run_twice(spark, tmp_path, jobs.telemetry_to_database, "telemetry_messages", TELEMETRY, rows)
+    from sluice.plans import telemetry
+
+    assert spark_rows(out) == spark_rows(telemetry.telemetry_to_table(spark, folder))
