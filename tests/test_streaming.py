@@ -290,3 +290,24 @@ def test_telemetry_to_database_stream_equals_batch(spark, tmp_path):
     from sluice.plans import telemetry
 
     assert spark_rows(out) == spark_rows(telemetry.telemetry_to_table(spark, folder))
+
+
+def test_watermarked_window_counts_emit_closed_windows(spark, tmp_path):
+    from sluice.streaming.runner import run_to_completion, table_stream
+    from sluice.streaming.windows import window_counts
+
+    base = 1_700_000_000
+    rows = [(i, "s1", base + t, 1, 0) for i, t in enumerate([1, 5, 13, 6, 25])]
+    rows.append((99, "s1", base + 10_000, 1, 0))  # a far-future row that closes every earlier window
+    folder = str(tmp_path / "tables")
+    write_split(folder, "water_readings", READINGS, rows, parts=3, first=3)
+    counts = window_counts(table_stream(spark, folder, "water_readings"), "id", "ts", 10, delay=3)
+    out = str(tmp_path / "out")
+    run_to_completion(
+        counts.writeStream.outputMode("append").format("parquet")
+        .option("path", out).option("checkpointLocation", str(tmp_path / "ckpt"))
+    )
+    got = sorted((int(r.window_start.timestamp()) - base, r["count"]) for r in spark.read.parquet(out).collect())
+    # Batches are [1, 5], [13, 6], [25, far]: 6 arrives while the watermark is
+    # 5 - 3 = 2, so it still counts; every window but the far one is closed.
+    assert got == [(0, 3), (10, 1), (20, 1)]
