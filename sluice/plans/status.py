@@ -174,6 +174,24 @@ def equipment_last_status(spark: SparkSession, folder: str) -> DataFrame:
     return last.select("EqpID", "s.Status", "s.since", "s.msg_offset")
 
 
+def equipment_status_by_line(spark: SparkSession, folder: str) -> DataFrame:
+    """How many equipment of each production line are in each status right now.
+
+    The current status of every equipment (its last-arrived valid message)
+    is joined with the equipment register; equipment missing from the
+    register are left out.
+    """
+    register = read_table(spark, folder, "equipment").select(
+        F.col("eqp_id").alias("EqpID"), "line_no"
+    )
+    return (
+        equipment_last_status(spark, folder)
+        .join(register, on="EqpID", how="inner")
+        .groupBy("line_no", "Status")
+        .agg(F.count(F.lit(1)).alias("equipment"), F.max("since").alias("latest_change"))
+    )
+
+
 # DuckDB statement of the status jobs over the same tables, registered as views
 # under their names. Tests compare the Spark jobs with it.
 VALID_STATUS_MESSAGES_SQL = """
@@ -252,3 +270,9 @@ SELECT eqp AS "EqpID", arg_max(st, msg_offset) AS "Status",
        arg_max(put_time, msg_offset) AS since, max(msg_offset) AS msg_offset
 FROM ({VALID_STATUS_MESSAGES_SQL}) GROUP BY eqp
 """
+
+EQUIPMENT_STATUS_BY_LINE_SQL = f"""
+SELECT e.line_no, s."Status", count(*) AS equipment, max(s.since) AS latest_change
+FROM ({EQUIPMENT_LAST_STATUS_SQL}) s JOIN equipment e ON s."EqpID" = e.eqp_id
+GROUP BY ALL
+"""
