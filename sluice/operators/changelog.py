@@ -68,3 +68,22 @@ def apply_changes(changes: DataFrame, key: str) -> DataFrame:
         .agg(F.max_by(F.struct("op", "after", "pos"), F.col("pos")).alias("_last"))
     )
     return last.where(F.col("_last.op") != "d").select("_last.after.*", "_last.pos")
+
+
+def snapshot_as_changes(
+    snapshot: DataFrame, row_columns: list[str], pos: int = 0, ts_ms: int | None = None
+) -> DataFrame:
+    """Turn a table snapshot into change rows (``op`` ``r``) that :func:`apply_changes` merges.
+
+    Every snapshot row becomes a read event at log position ``pos``; changes
+    from the log with a greater position then win, as they do after a
+    database snapshot.
+    """
+    return snapshot.select(
+        F.lit("r").alias("op"),
+        F.lit(None).cast(snapshot.select(F.struct(*row_columns)).schema[0].dataType).alias("before"),
+        F.struct(*row_columns).alias("after"),
+        F.lit(pos).cast("long").alias("pos"),
+        F.lit(None).cast("long").alias("source_ts_ms"),
+        F.lit(ts_ms).cast("long").alias("ts_ms"),
+    )

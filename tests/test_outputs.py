@@ -63,3 +63,26 @@ def test_text_files_word_count_and_dated_sequence(spark, tmp_path):
     dated = spark.read.text(str(tmp_path / "dated"))
     assert sorted(r.value for r in dated.collect()) == sorted(f"Number:{i}" for i in range(100))
     assert len([d for d in os.listdir(tmp_path / "dated") if d.startswith("dt=")]) == 1
+
+
+def test_snapshot_then_change_log(spark, tmp_path):
+    """A table read over JDBC as a snapshot, then merged with later changes (made-up rows)."""
+    from sluice.operators.changelog import apply_changes, snapshot_as_changes
+    from sluice.sources.jdbc import JdbcTarget, read_snapshot
+
+    url = f"jdbc:derby:{tmp_path / 'src'};create=true"
+    rows = spark.createDataFrame([("a", 1, 1, 0), ("b", 2, None, 0), ("c", 3, 3, 0)], "ID string, TS long, VC int, batch_id long")
+    target = JdbcTarget(url, "WATER_SENSOR")
+    target.create_if_missing(spark, "ID VARCHAR(100), TS BIGINT, VC INT, batch_id BIGINT")
+    target.replace_batch(spark, rows, 0)
+    snap = read_snapshot(spark, url, "WATER_SENSOR", "TS", 1, 4, partitions=2).select(
+        F.col("ID").alias("id"), F.col("TS").alias("ts"), F.col("VC").alias("vc")
+    )
+    changes = spark.createDataFrame(
+        [("u", ("a", 1, 1), ("a", 5, 50), 10), ("d", ("c", 3, 3), None, 11), ("c", None, ("d", 7, 70), 12)],
+        "op string, before struct<id:string,ts:bigint,vc:int>, after struct<id:string,ts:bigint,vc:int>, pos bigint",
+    ).withColumn("source_ts_ms", F.lit(None).cast("long")).withColumn("ts_ms", F.lit(None).cast("long"))
+    merged = apply_changes(snapshot_as_changes(snap, ["id", "ts", "vc"]).unionByName(changes), "id")
+    assert sorted(tuple(r) for r in merged.select("id", "ts", "vc").collect()) == [
+        ("a", 5, 50), ("b", 2, None), ("d", 7, 70)
+    ]
