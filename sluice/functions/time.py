@@ -45,4 +45,29 @@ def parse_local_time(text: Column) -> Column:
 
 
 def format_local_time(ts: Column) -> Column:
-    return F.date_format(ts, LOCAL_TIME_FORMAT)
+    """``yyyy-MM-dd HH:mm:ss`` text of a whole-second TIMESTAMP_NTZ.
+
+    Cast rather than ``date_format``, which would pass through the session
+    time zone and move local times that fall in a daylight-saving gap.
+    """
+    return ts.cast("string")
+
+
+def local_hour(ts: Column) -> Column:
+    """A TIMESTAMP_NTZ truncated to the hour, without going through a time zone."""
+    return ts.cast("date").cast("timestamp_ntz") + F.make_dt_interval(
+        F.lit(0), F.hour(ts), F.lit(0), F.lit(0)
+    )
+
+
+def local_epoch_seconds(ts: Column) -> Column:
+    """Seconds from 1970-01-01 00:00:00 to a TIMESTAMP_NTZ, counted on the local clock.
+
+    Differences of these are durations between local times, as calendar
+    arithmetic gives them; ``timestamp_diff`` would go through the session
+    time zone and lose or gain an hour across a daylight-saving change.
+    """
+    return (
+        F.unix_date(ts.cast("date")).cast("long") * 86400
+        + F.hour(ts) * 3600 + F.minute(ts) * 60 + F.second(ts)
+    )

@@ -14,7 +14,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sluice.functions.time import format_local_time
+from sluice.functions.time import format_local_time, local_epoch_seconds
 from sluice.operators.intervals import split_at_day_boundary, status_intervals
 from sluice.operators.messages import body_members, parse_status_messages, rewrite_json
 from sluice.operators.scan import segment
@@ -122,7 +122,7 @@ def status_time_by_shift_day(spark: SparkSession, folder: str) -> DataFrame:
         pieces.withColumn("shift_day", (F.col("start_time") - _shift_start()).cast("date"))
         .groupBy("EqpID", "shift_day", "Status")
         .agg(
-            F.sum(F.timestamp_diff("SECOND", F.col("start_time"), F.col("end_time"))).alias("seconds"),
+            F.sum(local_epoch_seconds(F.col("end_time")) - local_epoch_seconds(F.col("start_time"))).alias("seconds"),
             F.count(F.lit(1)).alias("pieces"),
         )
     )

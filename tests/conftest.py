@@ -16,7 +16,7 @@ def spark():
         SparkSession.builder.master("local[4]")
         .appName("sluice-tests")
         .config("spark.sql.shuffle.partitions", "8")
-        .config("spark.sql.session.timeZone", "UTC")
+        .config("spark.sql.session.timeZone", os.environ.get("SLUICE_TEST_TZ", "UTC"))
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .getOrCreate()
