@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from sluice.functions import json as J
 from sluice.functions.time import parse_local_time
 
-STATUS_FIELDS = ("EqpID", "Puttime", "EqpStatus")
 # The parts of a status message the checks need, each kept as a VARIANT so
 # its JSON type can be checked; other fields are skipped by the cast.
 STATUS_ENVELOPE = "struct<EqpID:variant,Puttime:variant,Data:struct<EqpStatus:variant>>"
