@@ -57,3 +57,14 @@ def test_plan_shape(spark, data_root, job):
         assert word not in plan, f"{word} in plan of {job.__name__}"
     for order in _windows_without_keys(plan):
         assert order == "_seg", f"keyless window over {order} in plan of {job.__name__}"
+
+
+def test_filters_and_columns_reach_the_scan(spark, data_root):
+    folder = os.path.join(data_root, "sf0.001")
+    plan = readings.filter_sensor(spark, folder)._jdf.queryExecution().executedPlan().toString()
+    assert "EqualTo(id,ws00000001)" in plan
+    plan = readings.project_sensor_id(spark, folder)._jdf.queryExecution().executedPlan().toString()
+    assert "ReadSchema: struct<seq:bigint,id:string>" in plan
+    plan = readings.running_sum(spark, folder)._jdf.queryExecution().executedPlan().toString()
+    assert "ReadSchema: struct<seq:bigint,id:string,ts:bigint,vc:int>" in plan
+    assert "IsNotNull(id)" in plan and "IsNotNull(vc)" in plan
