@@ -39,7 +39,11 @@ _HAS_EARLIER = "_has_earlier"
 
 @dataclass(frozen=True)
 class Segmentation:
-    """Equal-width ranges of an integral order column: ``(order - low) div width``."""
+    """Equal-width ranges of an integral order column, clamped to ``0 .. count - 1``.
+
+    The segment number never decreases along the order, which is all the
+    carried values rely on.
+    """
 
     column: str
     low: int
@@ -47,7 +51,8 @@ class Segmentation:
     count: int
 
     def of(self) -> Column:
-        return F.expr(f"(`{self.column}` - {self.low}L) div {self.width}L")
+        raw = F.expr(f"(`{self.column}` - {self.low}L) div {self.width}L")
+        return F.least(F.greatest(raw, F.lit(0)), F.lit(self.count - 1)).cast("long")
 
 
 def segment(
@@ -57,22 +62,24 @@ def segment(
 
     The default comes from the session setting ``sluice.scan.rowsPerSegment``
     (2 Mi rows when unset); size it so one segment's rows of the busiest key
-    sort comfortably in one task. Runs one aggregate (min, max, count of a single column) and brings back
-    three numbers. A segmentation planned on a table also serves any filtered
-    subset of it.
+    sort comfortably in one task. The range comes from approximate 0.1% and
+    99.9% quantiles, so a few outlying order values cannot stretch it; rows
+    outside it join the first or last segment. Runs one aggregate over a
+    single column and brings back three numbers. A segmentation planned on a
+    table also serves any filtered subset of it.
     """
     if rows_per_segment is None:
         rows_per_segment = int(
             df.sparkSession.conf.get(ROWS_PER_SEGMENT_CONF, str(DEFAULT_ROWS_PER_SEGMENT))
         )
     row = df.agg(
-        F.min(order_col).alias("lo"),
-        F.max(order_col).alias("hi"),
+        F.percentile_approx(order_col, [0.001, 0.999], 1000).alias("q"),
         F.count(order_col).alias("n"),
     ).first()
-    lo, hi, n = row["lo"], row["hi"], row["n"]
+    n = row["n"]
     if not n:
         return Segmentation(order_col, 0, 1, 1)
+    lo, hi = int(row["q"][0]), int(row["q"][1])
     wanted = max(1, -(-n // rows_per_segment))
     span = hi - lo + 1
     width = max(1, -(-span // wanted))

@@ -234,3 +234,19 @@ def test_tokenizer_follows_java_split(spark):
         toks.setdefault(r.line_id, []).append((r.pos, r.word))
     got = {k: [w for _, w in sorted(v)] for k, v in toks.items()}
     assert got == {0: ["a", "", "b"], 1: ["", "a"], 2: [""], 4: ["x\ty"], 5: ["Ok", "ok"]}
+
+
+def test_segments_resist_outlying_order_values(spark):
+    from sluice.operators.scan import segment
+
+    rows = [(i, f"k{i % 3}", i % 7) for i in range(1, 1001)] + [(10**15, "k0", 5)]
+    df = spark.createDataFrame(rows, "seq long, k string, v int")
+    seg = segment(df, "seq", rows_per_segment=100)
+    sizes = [r["count"] for r in df.groupBy(seg.of().alias("s")).count().collect()]
+    assert len(sizes) >= 8 and max(sizes) <= 250
+    out = {r.seq: r.total for r in running(df, [Scan("sum", "v", "total")], ["seq"], ["k"], seg).collect()}
+    expected, acc = {}, {}
+    for s, k, v in sorted(rows):
+        acc[k] = acc.get(k, 0) + v
+        expected[s] = acc[k]
+    assert out == expected
