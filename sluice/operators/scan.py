@@ -39,10 +39,12 @@ _HAS_EARLIER = "_has_earlier"
 
 @dataclass(frozen=True)
 class Segmentation:
-    """Equal-width ranges of an integral order column, clamped to ``0 .. count - 1``.
+    """Equal-width ranges of an integral order column: ``(order - low) div width``.
 
     The segment number never decreases along the order, which is all the
-    carried values rely on.
+    carried values rely on; numbers may be negative or sparse, as only
+    non-empty segments get a summary. ``count`` is the planned number of
+    segments over the bulk of the data.
     """
 
     column: str
@@ -51,8 +53,7 @@ class Segmentation:
     count: int
 
     def of(self) -> Column:
-        raw = F.expr(f"(`{self.column}` - {self.low}L) div {self.width}L")
-        return F.least(F.greatest(raw, F.lit(0)), F.lit(self.count - 1)).cast("long")
+        return F.expr(f"(`{self.column}` - {self.low}L) div {self.width}L")
 
 
 def segment(
@@ -62,10 +63,11 @@ def segment(
 
     The default comes from the session setting ``sluice.scan.rowsPerSegment``
     (2 Mi rows when unset); size it so one segment's rows of the busiest key
-    sort comfortably in one task. The range comes from approximate 0.1% and
-    99.9% quantiles, so a few outlying order values cannot stretch it; rows
-    outside it join the first or last segment. Runs one aggregate over a
-    single column and brings back three numbers. A segmentation planned on a
+    sort comfortably in one task. The width comes from the range between the
+    approximate 1% and 99% quantiles, so outlying order values cannot stretch
+    it; rows outside that range are cut at the same width, and an outlier
+    simply falls in a segment of its own. Runs
+    one aggregate over a single column and brings back three numbers. A segmentation planned on a
     table also serves any filtered subset of it.
     """
     if rows_per_segment is None:
@@ -73,13 +75,14 @@ def segment(
             df.sparkSession.conf.get(ROWS_PER_SEGMENT_CONF, str(DEFAULT_ROWS_PER_SEGMENT))
         )
     row = df.agg(
-        F.percentile_approx(order_col, [0.001, 0.999], 1000).alias("q"),
+        F.percentile_approx(order_col, [0.01, 0.99], 10000).alias("q"),
         F.count(order_col).alias("n"),
     ).first()
     n = row["n"]
     if not n:
         return Segmentation(order_col, 0, 1, 1)
     lo, hi = int(row["q"][0]), int(row["q"][1])
+    n = max(1, round(n * 0.98))
     wanted = max(1, -(-n // rows_per_segment))
     span = hi - lo + 1
     width = max(1, -(-span // wanted))
@@ -188,9 +191,9 @@ def running(
         *[_carry(sc, n, by_segment) for sc, n in zip(scans, names)],
         F.lag(_SEG).over(by_segment).isNotNull().alias(_HAS_EARLIER),
     )
-    if not keys:
-        # One row per segment: the segment count bounds what is broadcast.
-        carry = F.broadcast(carry)
+    # One row per non-empty segment (and key). Adaptive execution broadcasts
+    # it when it measures it small; otherwise the join shares the exchange on
+    # (key, segment) with the window below.
     joined = d.join(carry, on=part, how="inner")
     group = Window.partitionBy(*part).orderBy(*order)
     out = joined

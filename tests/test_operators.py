@@ -243,7 +243,7 @@ def test_segments_resist_outlying_order_values(spark):
     df = spark.createDataFrame(rows, "seq long, k string, v int")
     seg = segment(df, "seq", rows_per_segment=100)
     sizes = [r["count"] for r in df.groupBy(seg.of().alias("s")).count().collect()]
-    assert len(sizes) >= 8 and max(sizes) <= 250
+    assert len(sizes) >= 8 and max(sizes) <= 150
     out = {r.seq: r.total for r in running(df, [Scan("sum", "v", "total")], ["seq"], ["k"], seg).collect()}
     expected, acc = {}, {}
     for s, k, v in sorted(rows):
