@@ -75,7 +75,7 @@ def segment(
             df.sparkSession.conf.get(ROWS_PER_SEGMENT_CONF, str(DEFAULT_ROWS_PER_SEGMENT))
         )
     row = df.agg(
-        F.percentile_approx(order_col, [0.01, 0.99], 10000).alias("q"),
+        F.percentile_approx(order_col, [0.01, 0.99], 1000).alias("q"),
         F.count(order_col).alias("n"),
     ).first()
     n = row["n"]
