@@ -198,27 +198,12 @@ def lines_to_topic(spark: SparkSession, folder: str, root: str | None = None) ->
     return spark.read.schema("value string").parquet(loc.output())
 
 
-def readings_to_database(
-    spark: SparkSession,
-    folder: str,
-    url: str | None = None,
-    table: str = "SENSOR_READINGS",
-    root: str | None = None,
-    batch_size: int = 100,
-    retries: int = 3,
-) -> DataFrame:
-    """Parse streamed reading lines and insert the readings into a database table.
-
-    Each micro-batch is inserted with JDBC batches of ``batch_size`` rows and
-    retried up to ``retries`` times; before an attempt the rows of that
-    micro-batch are deleted, so a retry or a restart never inserts twice.
-    Rejected lines go to a quarantine folder. Without ``url`` an embedded
-    Derby database under the work folder is used, which only works where all
-    executors share one JVM (local mode).
-    """
+def _readings_db_writer(
+    spark: SparkSession, folder: str, loc: Locations, url: str | None, table: str,
+    batch_size: int, retries: int,
+):
     from sluice.sources.jdbc import JdbcTarget
 
-    loc = _locations(spark, "readings_db", root)
     target = JdbcTarget(url or f"jdbc:derby:{loc.output('db')};create=true", table)
     target.create_if_missing(spark, "id VARCHAR(4000), ts BIGINT, vc INT, batch_id BIGINT")
     quarantine = loc.output("quarantine")
@@ -229,16 +214,50 @@ def readings_to_database(
         target.replace_batch(spark, rows, batch_id, batch_size=batch_size, retries=retries)
         write_batch(bad, quarantine, batch_id)
 
-    run_to_completion(
+    writer = (
         table_stream(spark, folder, "reading_lines")
         .writeStream.option("checkpointLocation", loc.checkpoint)
         .foreachBatch(sink)
     )
+    return target, writer
+
+
+def readings_to_database(
+    spark: SparkSession,
+    folder: str,
+    url: str | None = None,
+    table: str = "SENSOR_READINGS",
+    root: str | None = None,
+    batch_size: int = 100,
+    retries: int = 3,
+) -> DataFrame:
+    """Parse streamed sensor lines and insert the readings into a database table.
+
+    Each micro-batch is inserted with JDBC batches of ``batch_size`` rows and
+    retried up to ``retries`` times; before an attempt the rows of that
+    micro-batch are deleted, so a retry or a restart never inserts twice.
+    Rejected lines go to a quarantine folder. This processes the available
+    input and stops; :func:`start_readings_to_database` keeps running.
+    Without ``url`` an embedded Derby database under the work folder is used,
+    which only works where all executors share one JVM (local mode).
+    """
+    loc = _locations(spark, "readings_db", root)
+    target, writer = _readings_db_writer(spark, folder, loc, url, table, batch_size, retries)
+    run_to_completion(writer)
     return target.read(spark).select(
         F.col("ID").alias("id"), F.col("TS").alias("ts"), F.col("VC").alias("vc")
     )
 
 
+def start_readings_to_database(
+    spark: SparkSession, folder: str, url: str, root: str, table: str = "SENSOR_READINGS",
+    batch_size: int = 100, retries: int = 3, flush: str = "3 seconds",
+) -> StreamingQuery:
+    """Run the reading load continuously, inserting what arrived every ``flush`` interval."""
+    _, writer = _readings_db_writer(spark, folder, Locations(root), url, table, batch_size, retries)
+    return writer.trigger(processingTime=flush).start()
+
+
 def telemetry_to_database(
     spark: SparkSession,
     folder: str,

@@ -15,6 +15,7 @@ import os
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from sluice.plans import changes, gates, lines, logs, readings, status
 from sluice.streaming import jobs, watermarked
@@ -311,3 +312,22 @@ def test_watermarked_window_counts_emit_closed_windows(spark, tmp_path):
     # Batches are [1, 5], [13, 6], [25, far]: 6 arrives while the watermark is
     # 5 - 3 = 2, so it still counts; every window but the far one is closed.
     assert got == [(0, 3), (10, 1), (20, 1)]
+
+
+def test_continuous_database_load_flushes_on_its_interval(spark, tmp_path):
+    import time
+
+    rows = [(i, v) for i, v in enumerate(RAW_LINES)]
+    folder = str(tmp_path / "tables")
+    rest = write_split(folder, "reading_lines", LINES, rows, parts=2, first=1)
+    url = f"jdbc:derby:{tmp_path / 'db'};create=true"
+    query = jobs.start_readings_to_database(spark, folder, url, str(tmp_path / "job"), flush="1 second")
+    try:
+        query.processAllAvailable()
+        rest()
+        time.sleep(3)
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    loaded = spark.read.jdbc(url, "SENSOR_READINGS").select(F.col("ID").alias("id"), F.col("TS").alias("ts"), F.col("VC").alias("vc"))
+    assert spark_rows(loaded) == spark_rows(lines.parse_sensor_lines(spark, folder).select("id", "ts", "vc"))
