@@ -49,9 +49,9 @@ def test_telemetry_database_load_is_idempotent(spark, data_root, tmp_path):
 def test_text_files_word_count_and_dated_sequence(spark, tmp_path):
     text_dir = tmp_path / "text"
     text_dir.mkdir()
-    (text_dir / "word.txt").write_text("hello world\nhello flink\nhello java")
+    (text_dir / "word.txt").write_text("hello world\nhello gate\nhello pump")
     counts = {r.word: r["count"] for r in outputs.word_count_of_files(spark, str(text_dir)).collect()}
-    assert counts == {"hello": 3, "world": 1, "flink": 1, "java": 1}
+    assert counts == {"hello": 3, "world": 1, "gate": 1, "pump": 1}
     assert read_text(spark, str(text_dir)).count() == 3
 
     src = tmp_path / "seq"
