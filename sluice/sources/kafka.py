@@ -55,10 +55,8 @@ def partition_offsets(topic_partitions: int, given: Mapping[int, int]) -> dict[i
     return {p: int(given.get(p, -2)) for p in range(topic_partitions)}
 
 
-def write_kafka(
-    df: DataFrame, servers: str, topic: str, checkpoint: str, key: str | None = None
-):
-    """Publish the ``value`` column (and optionally ``key``) of a stream to ``topic``.
+def kafka_writer(df: DataFrame, servers: str, topic: str, checkpoint: str, key: str | None = None):
+    """A stream writer publishing ``value`` (and optionally ``key``) to ``topic``.
 
     Spark's Kafka sink is at-least-once: after a failure a micro-batch may be
     written again. Put a deterministic record id in the key so consumers can
@@ -73,5 +71,22 @@ def write_kafka(
         .option("kafka.bootstrap.servers", servers)
         .option("topic", topic)
         .option("checkpointLocation", checkpoint)
-        .start()
+    )
+
+
+def write_kafka(df: DataFrame, servers: str, topic: str, checkpoint: str, key: str | None = None):
+    """Start publishing a stream to ``topic``; see :func:`kafka_writer`."""
+    return kafka_writer(df, servers, topic, checkpoint, key).start()
+
+
+def read_topic(spark: SparkSession, servers: str, topic: str) -> DataFrame:
+    """Every message currently in ``topic``, as a batch of ``value`` text."""
+    return (
+        spark.read.format("kafka")
+        .option("kafka.bootstrap.servers", servers)
+        .option("subscribe", topic)
+        .option("startingOffsets", "earliest")
+        .option("endingOffsets", "latest")
+        .load()
+        .select(F.col("value").cast("string").alias("value"))
     )

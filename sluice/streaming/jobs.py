@@ -179,19 +179,28 @@ def change_log_apply_stream(
     return current.where(F.col("op") != "d").select("after.id", "after.ts", "after.vc", "pos")
 
 
-def lines_to_topic(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
-    """Publish every reading line unchanged, exactly once, and return the published messages.
-
-    Messages go through the exactly-once file sink, whose commit log makes a
-    restarted query skip what it already published; values are kept byte for
-    byte. :func:`sluice.sources.kafka.write_kafka` publishes the same stream
-    to a Kafka topic where a broker is available.
+def lines_to_topic(
+    spark: SparkSession, folder: str, root: str | None = None,
+    servers: str | None = None, topic: str | None = None,
+) -> DataFrame:
+    """Publish every reading line unchanged and return the published messages.
+
+    With ``servers`` and ``topic`` the lines go to that Kafka topic (Spark's
+    Kafka sink is at-least-once; the line's ``seq`` is the message key, so
+    consumers can drop repeats) and the call returns once the input is
+    published. Otherwise they go through the exactly-once file sink, whose
+    commit log makes a restarted query skip what it already published; values
+    are kept byte for byte.
     """
     loc = _locations(spark, "lines_topic", root)
+    lines_ = table_stream(spark, folder, "reading_lines").select("seq", "value")
+    if servers and topic:
+        from sluice.sources.kafka import kafka_writer, read_topic
+
+        run_to_completion(kafka_writer(lines_, servers, topic, loc.checkpoint, key="seq"))
+        return read_topic(spark, servers, topic)
     run_to_completion(
-        table_stream(spark, folder, "reading_lines")
-        .select("value")
-        .writeStream.format("parquet")
+        lines_.select("value").writeStream.format("parquet")
         .option("path", loc.output())
         .option("checkpointLocation", loc.checkpoint)
     )
