@@ -67,13 +67,18 @@ def pair_with_previous(messages: DataFrame) -> DataFrame:
     )
 
 
-def status_timeline_stream(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+def status_timeline_stream(
+    spark: SparkSession, folder: str, root: str | None = None,
+    servers: str | None = None, topic: str | None = None,
+) -> DataFrame:
     """The status timeline as a checkpointed stream over the status topic.
 
-    Pieces go to the exactly-once file sink (the output topic here); rejected
-    messages go to a quarantine by a second query on the same source.
-    Restarting with the same ``root`` resumes without losing or repeating a
-    piece.
+    Pieces go to the exactly-once file sink; with ``servers`` and ``topic``
+    each piece's JSON is also published to that Kafka topic, keyed by
+    ``msg_offset:piece`` so consumers can drop repeats of the at-least-once
+    sink. Rejected messages go to a quarantine by a second query on the same
+    source. Restarting with the same ``root`` resumes without losing or
+    repeating a piece.
     """
     root = root or new_work_dir(spark, "status_timeline")
     parsed = parse_status_messages(table_stream(spark, folder, "status_messages"))
@@ -97,6 +102,11 @@ def status_timeline_stream(spark: SparkSession, folder: str, root: str | None =
         out.writeStream.format("parquet").option("path", f"{root}/pieces")
         .option("checkpointLocation", f"{root}/checkpoint")
     )
+    if servers and topic:
+        from sluice.sources.kafka import kafka_writer
+
+        keyed = out.withColumn("_id", F.concat_ws(":", "msg_offset", "piece"))
+        run_to_completion(kafka_writer(keyed, servers, topic, f"{root}/checkpoint_topic", key="_id"))
     run_to_completion(
         parsed.where(~F.col("valid")).select("msg_offset", "kafka_partition", "value")
         .writeStream.format("parquet").option("path", f"{root}/quarantine")
