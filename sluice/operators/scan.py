@@ -66,9 +66,9 @@ def segment(
     sort comfortably in one task. The width comes from the range between the
     approximate 1% and 99% quantiles, so outlying order values cannot stretch
     it; rows outside that range are cut at the same width, and an outlier
-    simply falls in a segment of its own. Runs
-    one aggregate over a single column and brings back three numbers. A segmentation planned on a
-    table also serves any filtered subset of it.
+    simply falls in a segment of its own. Runs one aggregate over a single
+    column and brings back three numbers. A segmentation planned on a table
+    also serves any filtered subset of it.
     """
     if rows_per_segment is None:
         rows_per_segment = int(
