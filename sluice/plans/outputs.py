@@ -53,6 +53,25 @@ def write_late_rows(spark: SparkSession, folder: str, out: str) -> None:
     readings.late_rows(spark, folder).write.mode("overwrite").parquet(out)
 
 
+def write_lateness_outputs(spark: SparkSession, folder: str, firings_out: str, late_out: str) -> None:
+    """Window firings under allowed lateness to ``firings_out``, late readings to ``late_out``.
+
+    Rows are classified once and the classification is reused by both
+    outputs.
+    """
+    from sluice.functions.time import to_instant
+    from sluice.operators import lateness as L
+
+    classified = readings._classified(spark, folder, "id", "vc").persist()
+    try:
+        L.firings(classified, "id", "seq", readings.WINDOW_SECONDS).write.mode("overwrite").parquet(firings_out)
+        classified.where(F.col("class") == L.LATE).select(
+            "seq", "id", "ts", "vc", to_instant(F.col("_ws")).alias("window_start")
+        ).write.mode("overwrite").parquet(late_out)
+    finally:
+        classified.unpersist()
+
+
 def load_telemetry(
     spark: SparkSession, folder: str, url: str, table: str, quarantine: str,
     batch_size: int = 10, retries: int = 3, load_id: int = 0,

@@ -31,6 +31,10 @@ def test_routes_shards_and_splits(spark, data_root, tmp_path):
     assert spark_rows(parsed) == spark_rows(lines.parse_sensor_lines(spark, folder))
     assert parsed.count() + rejected.count() == lines.reading_lines(spark, folder).count()
 
+    outputs.write_lateness_outputs(spark, folder, str(tmp_path / "firings"), str(tmp_path / "late"))
+    assert spark_rows(spark.read.parquet(str(tmp_path / "firings"))) == spark_rows(readings.windows_with_lateness(spark, folder))
+    assert spark_rows(spark.read.parquet(str(tmp_path / "late"))) == spark_rows(readings.late_rows(spark, folder))
+
     outputs.write_status_quarantine(spark, folder, str(tmp_path / "status_q"))
     assert spark.read.parquet(str(tmp_path / "status_q")).count() == status.status_message_quarantine(spark, folder).count()
 
