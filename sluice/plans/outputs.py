@@ -62,7 +62,7 @@ def write_lateness_outputs(spark: SparkSession, folder: str, firings_out: str, l
     from sluice.functions.time import to_instant
     from sluice.operators import lateness as L
 
-    classified = readings._classified(spark, folder, "id", "vc").persist()
+    classified = readings.classified_readings(spark, folder, "id", "vc").persist()
     try:
         L.firings(classified, "id", "seq", readings.WINDOW_SECONDS).write.mode("overwrite").parquet(firings_out)
         classified.where(F.col("class") == L.LATE).select(

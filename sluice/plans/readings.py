@@ -230,19 +230,20 @@ def idle_tolerant_windows(spark: SparkSession, folder: str) -> DataFrame:
     return L.watermarked_windows(rows, "src_partition", "ts", "seq", WINDOW_SECONDS, 0, seg)
 
 
-def _classified(spark: SparkSession, folder: str, *cols: str) -> DataFrame:
+def classified_readings(spark: SparkSession, folder: str, *cols: str) -> DataFrame:
+    """Readings with their 10 s window start ``_ws`` and lateness ``class`` (3 s delay, 2 s lateness)."""
     rows, seg = _ordered(spark, folder, *cols)
     return L.classify(rows, "ts", "seq", WINDOW_SECONDS, DELAY_SECONDS, LATENESS_SECONDS, seg)
 
 
 def windows_with_lateness(spark: SparkSession, folder: str) -> DataFrame:
     """Per-sensor 10 s window firings: after a 3 s delay, then once per straggler for 2 s more."""
-    return L.firings(_classified(spark, folder, "id"), "id", "seq", WINDOW_SECONDS)
+    return L.firings(classified_readings(spark, folder, "id"), "id", "seq", WINDOW_SECONDS)
 
 
 def late_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Readings that arrive after their 10 s window has closed."""
-    c = _classified(spark, folder, "id", "vc")
+    c = classified_readings(spark, folder, "id", "vc")
     return c.where(F.col("class") == L.LATE).select(
         "seq", "id", "ts", "vc", to_instant(F.col("_ws")).alias("window_start")
     )
@@ -250,7 +251,7 @@ def late_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 def lateness_report(spark: SparkSession, folder: str) -> DataFrame:
     """Readings per UTC day and lateness class (on_time, refire, late)."""
-    c = _classified(spark, folder)
+    c = classified_readings(spark, folder)
     return c.groupBy(utc_day(F.col("ts")).alias("day"), "class").agg(
         F.count(F.lit(1)).alias("readings")
     )
