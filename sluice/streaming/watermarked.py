@@ -22,7 +22,7 @@ job in one arrival order (``seq``), as from a single topic.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sluice.functions.time import to_instant
@@ -271,3 +271,105 @@ def sliding_top_n_stream(
         if last is not None else spark.createDataFrame([], COUNT_ROW)
     )
     return read_batches(spark, out).drop(BATCH).unionByName(rank(still_open))
+
+
+PENDING_ROW = "id string, _ws bigint, base bigint"
+FIRED_ROW = "id string, _ws bigint, base bigint, refires bigint"
+LATE_ROW = "seq bigint, id string, ts bigint, vc int, window_start timestamp"
+
+
+def windows_with_lateness_stream(
+    spark: SparkSession, folder: str, root: str | None = None,
+    size: int = 10, delay: int = 3, lateness: int = 2,
+) -> DataFrame:
+    """Per-sensor window firings with allowed lateness, and late rows, as a stream.
+
+    Each reading is classified against the greatest earlier event time
+    (carried across micro-batches): ``late`` rows go to their own output;
+    a window fires with its on-time count once the watermark passes its end
+    plus ``delay``; each later ``refire`` row adds a firing until the window
+    closes at ``delay + lateness``. Windows still waiting to fire when the
+    input ends are flushed when the function returns. Returns the firings;
+    the late rows are under ``<root>/late``.
+    """
+    root = root or new_work_dir(spark, "windows_with_lateness")
+    out, late_out = f"{root}/firings", f"{root}/late"
+
+    def firing_rows(df: DataFrame) -> DataFrame:
+        return df.select(
+            "id", to_instant(F.col("_ws")).alias("window_start"),
+            to_instant(F.col("_ws") + F.lit(size)).alias("window_end"),
+            F.col("firing").cast("int").alias("firing"), F.col("count").cast("long").alias("count"),
+        )
+
+    def step(batch: DataFrame, batch_id: int) -> None:
+        prev = _read_state(spark, root, "maxima", batch_id, "m bigint").collect()
+        seed = prev[0].m if prev else None
+        rows = batch.select("seq", "id", "ts", "vc")
+        scanned = running(rows, [Scan("max", "ts", "_b", inclusive=False)], ["seq"])
+        before = F.greatest(F.lit(seed).cast("bigint"), F.col("_b").cast("bigint"))
+        ws = window_start(F.col("ts"), size)
+        cls = (
+            F.when(F.coalesce(before >= ws + F.lit(size + delay + lateness), F.lit(False)), F.lit("late"))
+            .when(F.coalesce(before >= ws + F.lit(size + delay), F.lit(False)), F.lit("refire"))
+            .otherwise(F.lit("on_time"))
+        )
+        marked = scanned.withColumn("_ws", ws).withColumn("class", cls).persist()
+        write_batch(
+            marked.where(F.col("class") == "late").select(
+                "seq", "id", "ts", "vc", to_instant(F.col("_ws")).alias("window_start")
+            ),
+            late_out, batch_id,
+        )
+        m = batch.agg(F.greatest(F.lit(seed).cast("bigint"), F.max("ts").cast("bigint")).alias("m")).collect()[0].m
+        kept = marked.where((F.col("class") != "late") & F.col("id").isNotNull())
+        pending = (
+            _read_state(spark, root, "pending", batch_id, PENDING_ROW)
+            .unionByName(kept.where(F.col("class") == "on_time").groupBy("id", "_ws").agg(F.count(F.lit(1)).alias("base")))
+            .groupBy("id", "_ws").agg(F.sum("base").alias("base"))
+        )
+        fires = F.lit(m is not None) & (F.col("_ws") + F.lit(size + delay) <= F.lit(m))
+        newly_fired = pending.where(fires)
+        fired = _read_state(spark, root, "fired", batch_id, FIRED_ROW).unionByName(
+            newly_fired.withColumn("refires", F.lit(0).cast("long"))
+        )
+        first = newly_fired.where(F.col("base") > 0).select(
+            "id", "_ws", F.lit(1).alias("firing"), F.col("base").alias("count")
+        )
+        j = F.row_number().over(Window.partitionBy("id", "_ws").orderBy("seq")) + F.col("refires")
+        refires = (
+            kept.where(F.col("class") == "refire").select("id", "_ws", "seq")
+            .join(fired, on=["id", "_ws"], how="inner")
+            .withColumn("_j", j)
+            .persist()
+        )
+        later = refires.select(
+            "id", "_ws", (F.col("_j") + F.when(F.col("base") > 0, 1).otherwise(0)).alias("firing"),
+            (F.col("base") + F.col("_j")).alias("count"),
+        )
+        write_batch(firing_rows(first.unionByName(later)), out, batch_id)
+        counted = refires.groupBy("id", "_ws").agg(F.max("_j").alias("_last"))
+        fired_after = (
+            fired.join(counted, on=["id", "_ws"], how="left")
+            .select("id", "_ws", "base", F.coalesce("_last", "refires").alias("refires"))
+            .where(~(F.lit(m is not None) & (F.col("_ws") + F.lit(size + delay + lateness) <= F.lit(m))))
+        )
+        _write_state(pending.where(~fires), root, "pending", batch_id)
+        _write_state(fired_after, root, "fired", batch_id)
+        _write_state(spark.createDataFrame([(m,)], "m bigint"), root, "maxima", batch_id)
+        refires.unpersist()
+        marked.unpersist()
+
+    run_to_completion(
+        table_stream(spark, folder, "water_readings").writeStream
+        .option("checkpointLocation", f"{root}/checkpoint").foreachBatch(step)
+    )
+    last = _last_state_batch(spark, root, "pending")
+    waiting = (
+        spark.read.schema(PENDING_ROW).parquet(_state_path(root, "pending", last))
+        if last is not None else spark.createDataFrame([], PENDING_ROW)
+    )
+    flushed = firing_rows(
+        waiting.where(F.col("base") > 0).select("id", "_ws", F.lit(1).alias("firing"), F.col("base").alias("count"))
+    )
+    return read_batches(spark, out).drop(BATCH).unionByName(flushed)

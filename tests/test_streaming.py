@@ -331,3 +331,12 @@ def test_continuous_database_load_flushes_on_its_interval(spark, tmp_path):
         query.stop()
     loaded = spark.read.jdbc(url, "SENSOR_READINGS").select(F.col("ID").alias("id"), F.col("TS").alias("ts"), F.col("VC").alias("vc"))
     assert spark_rows(loaded) == spark_rows(lines.parse_sensor_lines(spark, folder).select("id", "ts", "vc"))
+
+
+def test_windows_with_lateness_stream_equals_batch(spark, tmp_path):
+    rows = reading_rows()
+    folder, out = run_twice(spark, tmp_path, watermarked.windows_with_lateness_stream, "water_readings", READINGS, rows)
+    assert spark_rows(out) == spark_rows(readings.windows_with_lateness(spark, folder))
+    late = spark.read.parquet(str(tmp_path / "job" / "late")).select("seq", "id", "ts", "vc", "window_start")
+    assert late.count() > 0
+    assert spark_rows(late) == spark_rows(readings.late_rows(spark, folder))
