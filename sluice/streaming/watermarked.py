@@ -336,10 +336,13 @@ def windows_with_lateness_stream(
         first = newly_fired.where(F.col("base") > 0).select(
             "id", "_ws", F.lit(1).alias("firing"), F.col("base").alias("count")
         )
+        # A re-firing row means its window has fired; one without on-time rows
+        # is in no state yet and starts from a base of 0.
         j = F.row_number().over(Window.partitionBy("id", "_ws").orderBy("seq")) + F.col("refires")
         refires = (
             kept.where(F.col("class") == "refire").select("id", "_ws", "seq")
-            .join(fired, on=["id", "_ws"], how="inner")
+            .join(fired, on=["id", "_ws"], how="left")
+            .fillna(0, subset=["base", "refires"])
             .withColumn("_j", j)
             .persist()
         )
@@ -348,11 +351,13 @@ def windows_with_lateness_stream(
             (F.col("base") + F.col("_j")).alias("count"),
         )
         write_batch(firing_rows(first.unionByName(later)), out, batch_id)
-        counted = refires.groupBy("id", "_ws").agg(F.max("_j").alias("_last"))
+        counted = refires.groupBy("id", "_ws").agg(F.max("base").alias("base"), F.max("_j").alias("refires"))
+        closed = F.lit(m is not None) & (F.col("_ws") + F.lit(size + delay + lateness) <= F.lit(m))
         fired_after = (
-            fired.join(counted, on=["id", "_ws"], how="left")
-            .select("id", "_ws", "base", F.coalesce("_last", "refires").alias("refires"))
-            .where(~(F.lit(m is not None) & (F.col("_ws") + F.lit(size + delay + lateness) <= F.lit(m))))
+            fired.unionByName(counted)
+            .groupBy("id", "_ws")
+            .agg(F.max("base").alias("base"), F.max("refires").alias("refires"))
+            .where(~closed)
         )
         _write_state(pending.where(~fires), root, "pending", batch_id)
         _write_state(fired_after, root, "fired", batch_id)

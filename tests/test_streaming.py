@@ -340,3 +340,14 @@ def test_windows_with_lateness_stream_equals_batch(spark, tmp_path):
     late = spark.read.parquet(str(tmp_path / "job" / "late")).select("seq", "id", "ts", "vc", "window_start")
     assert late.count() > 0
     assert spark_rows(late) == spark_rows(readings.late_rows(spark, folder))
+
+
+def test_lateness_stream_fires_windows_reached_only_by_stragglers(spark, tmp_path):
+    # Window [20, 30) gets its only row (27) after 34 arrived: it re-fires
+    # with no on-time rows, as firing 1 of count 1.
+    ts = [1, 5, 13, 6, 15, 7, 16, 8, 34, 27]
+    rows = [(i, "s", t, 1, 0) for i, t in enumerate(ts)]
+    folder, out = run_twice(spark, tmp_path, watermarked.windows_with_lateness_stream, "water_readings", READINGS, rows)
+    got = sorted((int(r.window_start.timestamp()), r.firing, r["count"]) for r in out.collect())
+    assert spark_rows(out) == spark_rows(readings.windows_with_lateness(spark, folder))
+    assert (20, 1, 1) in got and (0, 1, 2) in got and (0, 2, 3) in got
