@@ -8,14 +8,30 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sluice.llm.embeddings import embedding_groups
+from sluice.llm.fingerprints import (
+    fingerprint,
+    fingerprint_text,
+    likeness,
+    with_next_document,
+)
 from sluice.llm.language import identify_language, language_samples
 from sluice.llm.mixing import mix_sources
 from sluice.llm.neardup import near_duplicates
 from sluice.llm.packing import pack, token_pieces
 from sluice.llm.tables import stored
+from sluice.llm.urls import apply_url_rules
 from sluice.llm.words import word_count
 from sluice.sources.tables import read_table
 
+# Hosts and path prefixes that decide whether a page enters the corpus.
+PAGE_RULES = """
+    VALUES ('net', '/', 'block'),
+           ('example.net', '/en/', 'allow'),
+           ('example.com', '/de/', 'block'),
+           ('org', '/fr/', 'allow')
+    AS rules (host, path, verdict)
+"""
+
 
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents that share at least 80 % of their word pairs."""
@@ -63,3 +79,42 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 def embedding_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Links and groups of embedding vectors with a cosine of at least 0.9."""
     return embedding_groups(read_table(spark, folder, "embeddings"), cosine=0.9)
+
+
+def judged_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every page address with the verdict of the rules in ``PAGE_RULES``."""
+    rules = spark.sql(f"SELECT * FROM {PAGE_RULES}")
+    return apply_url_rules(read_table(spark, folder, "pages"), rules)
+
+
+def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
+    """Fingerprints of all documents and of an edited copy of each.
+
+    In the edited copy the last half of the code points is replaced by the first
+    ones of the next document. The estimated likeness to the edited copy and to
+    the next document tell how well fingerprints separate edits from other texts.
+    """
+    docs = read_table(spark, folder, "documents").select(
+        "doc_id", F.coalesce("text", F.lit("")).alias("text")
+    )
+    docs = docs.withColumn("print", fingerprint(F.col("text")))
+    half = F.floor(F.col("n_chars") / 2).cast("int")
+    edited = F.concat(
+        F.substring("text", F.lit(1), F.col("n_chars").cast("int") - half),
+        F.substring("next_text", F.lit(1), half),
+    )
+    return (
+        with_next_document(docs, ["text", "print"])
+        .withColumn("n_chars", F.length("text").cast("long"))
+        .withColumn("edited", edited)
+        .withColumn("edited_print", fingerprint(F.col("edited")))
+        .select(
+            "doc_id",
+            "n_chars",
+            F.sha2("edited", 256).alias("edited_sha256"),
+            fingerprint_text(F.col("print")).alias("fingerprint"),
+            fingerprint_text(F.col("edited_print")).alias("edited_fingerprint"),
+            likeness(F.col("print"), F.col("edited_print")).alias("near_edited"),
+            likeness(F.col("print"), F.col("next_print")).alias("near_next"),
+        )
+    )
