@@ -12,6 +12,7 @@ texts after correcting for bins that agree by chance.
 from __future__ import annotations
 
 from collections.abc import Callable
+from random import Random
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -20,7 +21,7 @@ from sluice.llm.tables import join_narrow, stored
 
 SHINGLE_WORDS = 5
 BINS = 256
-ATTEMPTS = 6
+ATTEMPTS = 8
 SEGMENT_ROWS = 2048
 
 _SPACE = " \t\n\x0b\f\r"
@@ -73,28 +74,26 @@ def _minima(shingles: Column) -> Column:
     )
 
 
-def _filled(h: Column) -> Column:
-    return h.bitwiseAND(F.lit(_REST)) != _REST
-
-
 def _densified_bytes(minima: Column) -> Column:
-    """Fill empty bins and pack the low-order bits of eight bins into each integer."""
-
-    def borrowed(i: Column, filled: Column) -> Column:
-        tries = [
-            F.get(minima, F.pmod(F.xxhash64(i, F.lit(k)), F.lit(BINS)).cast("int"))
-            for k in range(ATTEMPTS)
-        ]
-        first = F.array_min(
-            F.transform(filled, lambda h: F.struct(F.xxhash64(i, F.shiftright(h, 56)), h.alias("h")))
-        )
-        return F.coalesce(*[F.when(_filled(t), t) for t in tries], first["h"], F.lit(_REST))
+    """Fill empty bins and pack the low-order bits of eight bins into each integer.
 
-    def dense(filled: Column) -> Column:
-        return F.transform(
-            minima,
-            lambda h, i: F.xxhash64(F.when(_filled(h), h).otherwise(borrowed(i, filled)), i).bitwiseAND(
-                F.lit(255)
+    A bin that has met ``ATTEMPTS`` empty ones, as happens in short texts, takes
+    the filled minimum that hashes lowest together with its number.
+    """
+
+    def dense(sparse: Column) -> Column:
+        return _let(
+            F.array_compact(sparse),
+            lambda filled: F.transform(
+                sparse,
+                lambda h, i: F.xxhash64(
+                    F.coalesce(
+                        h,
+                        *[F.get(sparse, F.get(bins, i)) for bins in _attempts()],
+                        F.array_min(F.transform(filled, lambda v: F.xxhash64(v, i))),
+                    ),
+                    i,
+                ).bitwiseAND(F.lit(255)),
             ),
         )
 
@@ -108,7 +107,14 @@ def _densified_bytes(minima: Column) -> Column:
             ),
         )
 
-    return _let(F.filter(minima, _filled), lambda filled: _let(dense(filled), packed))
+    sparse = F.transform(minima, lambda h: F.when(h.bitwiseAND(F.lit(_REST)) != _REST, h))
+    return _let(_let(sparse, dense), packed)
+
+
+def _attempts() -> list[Column]:
+    """For each attempt, the bin that every bin tries."""
+    random = Random(5)
+    return [F.array(*[F.lit(random.randrange(BINS)) for _ in range(BINS)]) for _ in range(ATTEMPTS)]
 
 
 def likeness(one: Column, other: Column) -> Column:

@@ -18,6 +18,7 @@ from sluice.llm.language import identify_language, language_samples
 from sluice.llm.mixing import mix_sources
 from sluice.llm.neardup import near_duplicates
 from sluice.llm.packing import pack, token_pieces
+from sluice.llm.scoring import score_documents
 from sluice.llm.tables import stored
 from sluice.llm.urls import apply_url_rules
 from sluice.llm.words import word_count
@@ -118,3 +119,9 @@ def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
             likeness(F.col("print"), F.col("next_print")).alias("near_next"),
         )
     )
+
+
+def document_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Log-likelihood of every document; a fifth of the documents is held out from learning."""
+    docs = read_table(spark, folder, "documents")
+    return score_documents(docs.withColumn("held_out", F.crc32(F.col("doc_id").cast("string")) % 5 == 1))
