@@ -15,11 +15,13 @@ from sluice.llm.fingerprints import (
     with_next_document,
 )
 from sluice.llm.language import identify_language, language_samples
+from sluice.llm.licenses import NOTICES, find_notices
 from sluice.llm.mixing import mix_sources
 from sluice.llm.neardup import near_duplicates
 from sluice.llm.packing import pack, token_pieces
 from sluice.llm.scoring import score_documents
 from sluice.llm.tables import stored
+from sluice.llm.token_counts import line_token_counts
 from sluice.llm.urls import apply_url_rules
 from sluice.llm.words import word_count
 from sluice.sources.tables import read_table
@@ -125,3 +127,16 @@ def document_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Log-likelihood of every document; a fifth of the documents is held out from learning."""
     docs = read_table(spark, folder, "documents")
     return score_documents(docs.withColumn("held_out", F.crc32(F.col("doc_id").cast("string")) % 5 == 1))
+
+
+def license_notices(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents that state a licence or reserve all rights, with the place and the match."""
+    return find_notices(read_table(spark, folder, "documents"), spark.sql(f"SELECT * FROM {NOTICES}"))
+
+
+def document_line_tokens(
+    spark: SparkSession, folder: str, tokenizers: str | None = None, name: str = "byte_bpe_50k"
+) -> DataFrame:
+    """Tokens of every line of every document; ``tokenizers`` is TOKENIZER_DIR by default."""
+    docs = read_table(spark, folder, "documents")
+    return line_token_counts(docs, tokenizers or os.environ["TOKENIZER_DIR"], name)
