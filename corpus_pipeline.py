@@ -31,10 +31,19 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep one document of every group that shares at least 80 % of its five-word shingles."""
+    """Keep one document of every group that shares at least 80 % of its five-word shingles.
+
+    Of rows that repeat a ``doc_id`` one stays; rows without one all stay.
+    """
     groups = near_duplicates(docs, shingle_words=5, percent=80)
     dropped = stored(groups.where("not kept").select("doc_id").distinct(), "dropped")
-    return join_narrow(docs, dropped, "doc_id", "left_anti")
+    kept = join_narrow(docs, dropped, "doc_id", "left_anti")
+    repeated = stored(
+        docs.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").select("doc_id"),
+        "repeated",
+    )
+    once = join_narrow(kept, repeated, "doc_id", "left_anti")
+    return once.union(join_narrow(kept, repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"]))
 
 
 def mix_by_source(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
