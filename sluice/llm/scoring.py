@@ -33,7 +33,7 @@ ROUNDS = 4
 REPLICAS = 8
 END = b""  # the token after the last word; no word is empty
 _FLUSH = 1 << 19
-_BUFFER = 1 << 22
+_BUFFER = 1 << 21
 
 
 def score_documents(docs: DataFrame, held_out: str = "held_out") -> DataFrame:

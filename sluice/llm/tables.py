@@ -2,12 +2,28 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sluice.session import new_work_dir
 
 BROADCAST_ROWS = 1_000_000
+ARROW_ROWS = 512
+_ARROW_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
+
+
+@contextmanager
+def _short_batches(spark: SparkSession) -> Iterator[None]:
+    """Hand texts to Python in small batches: the usual 10,000 rows can be too large for a worker."""
+    before = spark.conf.get(_ARROW_ROWS)
+    spark.conf.set(_ARROW_ROWS, min(ARROW_ROWS, int(before)) if int(before) > 0 else ARROW_ROWS)
+    try:
+        yield
+    finally:
+        spark.conf.set(_ARROW_ROWS, before)
 
 
 def stored(df: DataFrame, name: str) -> DataFrame:
@@ -18,7 +34,8 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     """
     spark = df.sparkSession
     path = new_work_dir(spark, name)
-    df.write.parquet(path)
+    with _short_batches(spark):
+        df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
 
