@@ -85,8 +85,8 @@ def load_telemetry(
     target = JdbcTarget(url, table)
     target.create_if_missing(
         spark,
-        "EqpLetter VARCHAR(4000), Puttime VARCHAR(4000), EqpId VARCHAR(4000), EqpBlk VARCHAR(4000), "
-        "EqpModel VARCHAR(4000), Col VARCHAR(4000), Value VARCHAR(32000), msg_offset BIGINT, batch_id BIGINT",
+        "EqpLetter CLOB, Puttime CLOB, EqpId CLOB, EqpBlk CLOB, EqpModel CLOB, Col CLOB, Value CLOB, "
+        "msg_offset BIGINT, batch_id BIGINT",
     )
     rows = telemetry.telemetry_to_table(spark, folder).withColumn("batch_id", F.lit(load_id).cast("long"))
     target.replace_batch(spark, rows, load_id, batch_size=batch_size, retries=retries)

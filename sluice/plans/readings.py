@@ -274,8 +274,8 @@ def sliding_top_n(spark: SparkSession, folder: str, n: int = 2) -> DataFrame:
     event time already passed that window's end plus the 3 s delay.
     """
     rows, seg = _ordered(spark, folder, "vc")
-    d = L.with_prior_max(rows.where(F.col("vc").isNotNull()), "ts", "seq", "_before", seg)
-    per_window = d.select(
+    d = L.with_prior_max(rows, "ts", "seq", "_before", seg)
+    per_window = d.where(F.col("vc").isNotNull()).select(
         "vc", "_before", F.explode(W.sliding_starts(F.col("ts"), WINDOW_SECONDS, SLIDE_SECONDS)).alias("_ws")
     ).where(~L.window_closed(F.col("_before"), F.col("_ws") + F.lit(WINDOW_SECONDS), DELAY_SECONDS))
     counts = per_window.groupBy("_ws", "vc").agg(F.count(F.lit(1)).alias("count")).select(

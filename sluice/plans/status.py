@@ -52,6 +52,11 @@ def status_message_quarantine(spark: SparkSession, folder: str) -> DataFrame:
 def _timeline(spark: SparkSession, folder: str, cut_when) -> DataFrame:
     messages = parsed_status_messages(spark, folder).where("valid").drop("kafka_partition")
     segments = segment(read_table(spark, folder, "status_messages"), "msg_offset")
+    return timeline_pieces(messages, segments, cut_when)
+
+
+def timeline_pieces(messages: DataFrame, segments=None, cut_when=None) -> DataFrame:
+    """The timeline of valid parsed ``messages``, one row per piece of an interval."""
     intervals = status_intervals(
         messages, key="EqpID", status="EqpStatus", time="put_time",
         order="msg_offset", segments=segments,

@@ -12,24 +12,12 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 
 def read_text(spark: SparkSession, path: str) -> DataFrame:
-    """A bounded scan of text files: one ``value`` row per line."""
-    return spark.read.text(path)
-
-
-def read_line_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """New text files appearing in ``path`` as an unbounded stream of lines.
-
-    Files are replayable, so a restarted query resumes from its checkpoint;
-    this replaces a socket feed, which can neither replay nor scale out.
-    """
-    reader = spark.readStream.format("text")
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.load(path)
+    """A bounded scan of text files: one ``value`` row per line; only a line feed ends a line."""
+    return spark.read.option("lineSep", "\n").text(path)
 
 
 def generate_sequence(
@@ -55,19 +43,18 @@ def write_partitioned(df: DataFrame, path: str, by: Sequence[str], fmt: str = "p
     df.write.mode(mode).partitionBy(*by).format(fmt).save(path)
 
 
-def write_dated_text(
+def dated_text_writer(
     stream: DataFrame,
     path: str,
     checkpoint: str,
     date: Column | None = None,
-    trigger_seconds: int = 10,
     max_records_per_file: int | None = None,
-) -> StreamingQuery:
-    """Write a stream of ``value`` lines as UTF-8 text into one ``dt=yyyy-MM-dd`` folder per date.
+) -> DataStreamWriter:
+    """A writer of ``value`` lines as UTF-8 text into one ``dt=yyyy-MM-dd`` folder per date.
 
-    ``date`` defaults to the processing date. A new set of files is started
-    every ``trigger_seconds``; ``max_records_per_file`` caps the rows per
-    file. The file sink's commit log makes the output exactly-once.
+    ``date`` defaults to the processing date. Every micro-batch starts new files,
+    and ``max_records_per_file`` caps the rows of one. The file sink's commit log
+    makes the output exactly-once.
     """
     d = date if date is not None else F.current_date()
     writer = (
@@ -76,8 +63,18 @@ def write_dated_text(
         .partitionBy("dt")
         .option("path", path)
         .option("checkpointLocation", checkpoint)
-        .trigger(processingTime=f"{trigger_seconds} seconds")
     )
-    if max_records_per_file:
-        writer = writer.option("maxRecordsPerFile", max_records_per_file)
-    return writer.start()
+    return writer.option("maxRecordsPerFile", max_records_per_file) if max_records_per_file else writer
+
+
+def write_dated_text(
+    stream: DataFrame,
+    path: str,
+    checkpoint: str,
+    date: Column | None = None,
+    trigger_seconds: int = 10,
+    max_records_per_file: int | None = None,
+) -> StreamingQuery:
+    """Keep archiving a stream with :func:`dated_text_writer`, in new files every ``trigger_seconds``."""
+    writer = dated_text_writer(stream, path, checkpoint, date, max_records_per_file)
+    return writer.trigger(processingTime=f"{trigger_seconds} seconds").start()

@@ -74,9 +74,12 @@ def kafka_writer(df: DataFrame, servers: str, topic: str, checkpoint: str, key:
     )
 
 
-def write_kafka(df: DataFrame, servers: str, topic: str, checkpoint: str, key: str | None = None):
-    """Start publishing a stream to ``topic``; see :func:`kafka_writer`."""
-    return kafka_writer(df, servers, topic, checkpoint, key).start()
+def write_kafka(df: DataFrame, servers: str, topic: str, key: str | None = None) -> None:
+    """Publish the ``value`` of a batch DataFrame to ``topic``, with ``key`` as message key."""
+    columns = ["value"] if key is None else [F.col(key).cast("string").alias("key"), "value"]
+    df.select(*columns).write.format("kafka").option("kafka.bootstrap.servers", servers).option(
+        "topic", topic
+    ).save()
 
 
 def read_topic(spark: SparkSession, servers: str, topic: str) -> DataFrame:

@@ -17,20 +17,28 @@ from pyspark.sql.streaming import StreamingQuery
 
 from sluice.operators.changelog import change_key, decode_changes
 from sluice.operators.parsing import split_readings
+from sluice.operators.running import detect_jumps, running_row_count
 from sluice.operators.transforms import threshold_alerts
 from sluice.operators.words import tokenize
 from sluice.plans.changes import SENSOR_ROW
 from sluice.session import new_work_dir
+from sluice.sources.files import dated_text_writer, read_text
 from sluice.streaming.runner import (
+    BATCH,
     batch_sink,
+    follow_order,
     latest_per_key,
     read_batches,
+    read_state,
     run_to_completion,
     table_stream,
+    with_last_rows,
     write_batch,
+    write_state,
 )
-from sluice.streaming.state import JUMP_SCHEMA, stream_jumps
 
+JUMP_ALERT = "seq bigint, id string, ts bigint, current int, previous int"
+LINES_PER_FILE = 20_000  # about 1 MiB of reading lines
 WORD_COUNT_TRIGGER = "5 seconds"
 
 
@@ -75,19 +83,27 @@ def sensor_totals_stream(spark: SparkSession, folder: str, root: str | None = No
 
 
 def jump_alerts_stream(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
-    """Level-jump alerts with each sensor's previous level in checkpointed state.
+    """Level-jump alerts, continued from each sensor's last reading in earlier micro-batches.
 
-    Alerts are appended through the exactly-once file sink.
+    Each micro-batch writes its alerts under its batch id. Readings that arrive
+    behind the order of ``seq`` are refused.
     """
     loc = _locations(spark, "jump_alerts", root)
+
+    def step(batch: DataFrame, batch_id: int) -> None:
+        before = follow_order(batch, "seq", loc.root, batch_id)
+        rows = batch.select("seq", "id", "ts", "vc").where("id is not null and vc is not null")
+        alerts = detect_jumps(with_last_rows(rows, "id", "seq", loc.root, batch_id), "id", "vc", "seq")
+        if before is not None:
+            alerts = alerts.where(F.col("seq") > before)
+        write_batch(alerts.select("seq", "id", "ts", "current", "previous"), loc.output(), batch_id)
+
     run_to_completion(
-        stream_jumps(table_stream(spark, folder, "water_readings"))
-        .writeStream.outputMode("append")
-        .format("parquet")
-        .option("path", loc.output())
-        .option("checkpointLocation", loc.checkpoint)
+        table_stream(spark, folder, "water_readings")
+        .writeStream.option("checkpointLocation", loc.checkpoint)
+        .foreachBatch(step)
     )
-    return spark.read.schema(JUMP_SCHEMA).parquet(loc.output())
+    return read_batches(spark, loc.output(), JUMP_ALERT).drop(BATCH)
 
 
 def threshold_alerts_stream(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
@@ -179,6 +195,38 @@ def change_log_apply_stream(
     return current.where(F.col("op") != "d").select("after.id", "after.ts", "after.vc", "pos")
 
 
+def resumable_row_count(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Number every reading line 1, 2, 3, ... in ``seq`` order, on from the last total after a restart.
+
+    Each micro-batch is numbered with the segmented scan and adds the total that
+    the previous one left.
+    """
+    loc = _locations(spark, "row_count", root)
+
+    def step(batch: DataFrame, batch_id: int) -> None:
+        follow_order(batch, "seq", loc.root, batch_id)
+        before = read_state(batch.sparkSession, loc.root, "total", batch_id, "total bigint").first()
+        total = before.total if before else 0
+        numbered = running_row_count(batch.select("seq"), "seq")
+        write_batch(numbered.select("seq", (F.col("n") + total).alias("n")), loc.output(), batch_id)
+        write_state(batch.agg((F.count("*") + total).alias("total")), loc.root, "total", batch_id)
+
+    run_to_completion(
+        table_stream(spark, folder, "reading_lines")
+        .writeStream.option("checkpointLocation", loc.checkpoint)
+        .foreachBatch(step)
+    )
+    return read_batches(spark, loc.output(), "seq bigint, n bigint").drop(BATCH)
+
+
+def lines_to_dated_files(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Archive every reading line as text in one folder per processing date, and read all folders back."""
+    loc = _locations(spark, "dated_lines", root)
+    lines_ = table_stream(spark, folder, "reading_lines")
+    run_to_completion(dated_text_writer(lines_, loc.output(), loc.checkpoint, max_records_per_file=LINES_PER_FILE))
+    return read_text(spark, loc.output()).select("value")
+
+
 def lines_to_topic(
     spark: SparkSession, folder: str, root: str | None = None,
     servers: str | None = None, topic: str | None = None,
@@ -211,10 +259,10 @@ def _readings_db_writer(
     spark: SparkSession, folder: str, loc: Locations, url: str | None, table: str,
     batch_size: int, retries: int,
 ):
-    from sluice.sources.jdbc import JdbcTarget
+    from sluice.sources.jdbc import JdbcTarget, embedded_database
 
-    target = JdbcTarget(url or f"jdbc:derby:{loc.output('db')};create=true", table)
-    target.create_if_missing(spark, "id VARCHAR(4000), ts BIGINT, vc INT, batch_id BIGINT")
+    target = JdbcTarget(url or embedded_database(spark, loc.output("db")), table)
+    target.create_if_missing(spark, "id CLOB, ts BIGINT, vc INT, batch_id BIGINT")
     quarantine = loc.output("quarantine")
 
     def sink(batch: DataFrame, batch_id: int) -> None:
@@ -275,27 +323,28 @@ def telemetry_to_database(
     root: str | None = None,
     batch_size: int = 10,
     retries: int = 3,
+    source: DataFrame | None = None,
 ) -> DataFrame:
     """Stream telemetry messages into a long database table, quarantining bad messages.
 
     Each micro-batch unpivots its valid messages, deletes any rows an earlier
     attempt of the same batch left, and inserts with JDBC batches of
     ``batch_size`` rows, retried up to ``retries`` times; the checkpoint makes
-    a restart continue after the last committed batch. Over Kafka, start the
-    source at given per-partition offsets with
-    :func:`sluice.sources.kafka.read_kafka`. Without ``url`` an embedded Derby
+    a restart continue after the last committed batch. Reads ``source``, a
+    stream with the topic's columns such as :func:`sluice.sources.kafka.read_kafka`
+    gives from chosen offsets, or else the stored table. Without ``url`` an embedded Derby
     database under the work folder is used (local mode only).
     """
     from sluice.operators.messages import parse_telemetry_messages, unpivot_metrics
     from sluice.plans.telemetry import TABLE_COLUMNS
-    from sluice.sources.jdbc import JdbcTarget
+    from sluice.sources.jdbc import JdbcTarget, embedded_database
 
     loc = _locations(spark, "telemetry_db", root)
-    target = JdbcTarget(url or f"jdbc:derby:{loc.output('db')};create=true", table)
+    target = JdbcTarget(url or embedded_database(spark, loc.output("db")), table)
     target.create_if_missing(
         spark,
-        "EqpLetter VARCHAR(4000), Puttime VARCHAR(4000), EqpId VARCHAR(4000), EqpBlk VARCHAR(4000), "
-        "EqpModel VARCHAR(4000), Col VARCHAR(4000), Value VARCHAR(32000), msg_offset BIGINT, batch_id BIGINT",
+        "EqpLetter CLOB, Puttime CLOB, EqpId CLOB, EqpBlk CLOB, EqpModel CLOB, Col CLOB, Value CLOB, "
+        "msg_offset BIGINT, batch_id BIGINT",
     )
     quarantine = loc.output("quarantine")
 
@@ -310,9 +359,9 @@ def telemetry_to_database(
         write_batch(parsed.where(~F.col("valid")).select("msg_offset", "kafka_partition", "value"), quarantine, batch_id)
         parsed.unpersist()
 
+    messages = table_stream(spark, folder, "telemetry_messages") if source is None else source
     run_to_completion(
-        table_stream(spark, folder, "telemetry_messages")
-        .writeStream.option("checkpointLocation", loc.checkpoint)
+        messages.writeStream.option("checkpointLocation", loc.checkpoint)
         .foreachBatch(sink)
     )
     return target.read(spark).select(

@@ -1,7 +1,9 @@
 """Stream sources, idempotent micro-batch sinks and running a query to completion.
 
-Sources are replayable file streams (a stored table read file by file, in
-file order) so a query can stop and resume from its checkpoint. Message-log
+Sources are replayable file streams, so a query can stop and resume from its
+checkpoint. A run takes all files that are there in one micro-batch, and jobs
+that follow arrival order sort it by their order column, so neither the number
+nor the times of the files matter. Message-log
 sources (Kafka) are in :mod:`sluice.sources.kafka` and plug into the same
 operators.
 
@@ -13,10 +15,9 @@ together with the checkpointed source offsets.
 
 from __future__ import annotations
 
-import os
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -26,21 +27,83 @@ BATCH = "batch"
 
 
 def table_stream(
-    spark: SparkSession, folder: str, name: str, max_files_per_trigger: int = 1
+    spark: SparkSession, folder: str, name: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """Read stored table ``name`` of ``folder`` as a stream, one file per micro-batch.
+    """Read stored table ``name`` of ``folder`` as a stream, all available files at once by default.
 
-    A table stored as a single Parquet file is picked out of ``folder`` with
-    a file-name filter; a table stored as a folder of files is streamed whole.
+    ``max_files_per_trigger`` limits a micro-batch; jobs that depend on arrival
+    order then need files that follow it, and raise where they do not. A table
+    stored as a single Parquet file is picked out of ``folder`` with a file-name
+    filter; a table stored as a folder of files is streamed whole.
     """
     path = table_path(folder, name)
-    schema = spark.read.parquet(path).schema
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger)
-    if os.path.isfile(path):
+    reader = spark.readStream.schema(spark.read.parquet(path).schema)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    location, files = _file_system(spark, path)
+    if files.getFileStatus(location).isFile():
         return reader.option("pathGlobFilter", f"{name}.parquet").parquet(folder)
     return reader.parquet(path)
 
 
+def _file_system(spark: SparkSession, path: str):
+    location = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return location, location.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def state_path(root: str, part: str, batch_id: int) -> str:
+    return f"{root}/state/{part}/{BATCH}={batch_id}"
+
+
+def read_state(spark: SparkSession, root: str, part: str, batch_id: int, schema) -> DataFrame:
+    """What the micro-batch before ``batch_id`` left under ``part``."""
+    if batch_id == 0:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(state_path(root, part, batch_id - 1))
+
+
+def write_state(df: DataFrame, root: str, part: str, batch_id: int) -> None:
+    df.write.mode("overwrite").parquet(state_path(root, part, batch_id))
+
+
+def last_batch(spark: SparkSession, root: str, part: str) -> int | None:
+    """The last micro-batch that left state under ``part``, which every batch must write."""
+    location, files = _file_system(spark, f"{root}/state/{part}")
+    if not files.exists(location):
+        return None
+    names = [status.getPath().getName() for status in files.listStatus(location)]
+    return max((int(n.removeprefix(f"{BATCH}=")) for n in names if n.startswith(f"{BATCH}=")), default=None)
+
+
+def follow_order(batch: DataFrame, order: str, root: str, batch_id: int) -> int | None:
+    """Check that a micro-batch continues after the previous one in ``order``.
+
+    Returns the greatest value of earlier batches, or None. Raises when a row is
+    at or below it, because results that depend on arrival order would be wrong.
+    """
+    spark = batch.sparkSession
+    before = read_state(spark, root, "position", batch_id, "last bigint").first()
+    before = before.last if before else None
+    low, high = batch.agg(F.min(order), F.max(order)).first()
+    if before is not None and low is not None and low <= before:
+        raise ValueError(f"{order} {low} arrived after {before}: the input does not follow its order")
+    last = before if high is None else high
+    write_state(spark.createDataFrame([(last,)], "last bigint"), root, "position", batch_id)
+    return before
+
+
+def with_last_rows(rows: DataFrame, key: str, order: str, root: str, batch_id: int) -> DataFrame:
+    """A micro-batch together with the last earlier row of every key.
+
+    Running values over the result continue where the previous batch stopped.
+    """
+    earlier = read_state(rows.sparkSession, root, "last_rows", batch_id, rows.schema)
+    together = earlier.unionByName(rows)
+    last = together.groupBy(key).agg(F.max_by(F.struct(*rows.columns), order).alias("row"))
+    write_state(last.select("row.*"), root, "last_rows", batch_id)
+    return together
+
+
 def write_batch(df: DataFrame, folder: str, batch_id: int, fmt: str = "parquet") -> None:
     """Write one micro-batch under ``folder/batch=<id>``, replacing a previous attempt."""
     df.write.mode("overwrite").format(fmt).save(f"{folder}/{BATCH}={batch_id}")
@@ -65,19 +128,14 @@ def read_batches(spark: SparkSession, folder: str, schema=None) -> DataFrame:
 
 def latest_per_key(updates: DataFrame, keys: list[str], order: str = BATCH) -> DataFrame:
     """The current table behind a log of keyed updates: each key's row with the greatest ``order``."""
-    rank = F.row_number().over(Window.partitionBy(*keys).orderBy(F.col(order).desc()))
-    return updates.withColumn("_r", rank).where(F.col("_r") == 1).drop("_r")
+    row = F.max_by(F.struct(*updates.columns), order).alias("row")
+    return updates.groupBy(*[F.col(k).alias(f"_{k}") for k in keys]).agg(row).select("row.*")
 
 
-def run_to_completion(writer: DataStreamWriter, timeout_seconds: int = 900) -> None:
-    """Process everything available now, then stop; raise if the query failed."""
+def run_to_completion(writer: DataStreamWriter) -> None:
+    """Process everything available now, however long it takes; raise if the query failed."""
     query = writer.trigger(availableNow=True).start()
     try:
-        finished = query.awaitTermination(timeout_seconds)
-        if not finished:
-            raise TimeoutError(f"streaming query {query.name} still running after {timeout_seconds} s")
+        query.awaitTermination()
     finally:
-        if query.isActive:
-            query.stop()
-    if query.exception() is not None:
-        raise RuntimeError(str(query.exception()))
+        query.stop()

@@ -1,118 +1,80 @@
 """Streaming status timeline and keyed "latest value" tables.
 
-The timeline keeps each equipment's last status and time in checkpointed
-keyed state (``applyInPandasWithState``); everything after the pairing (cut at
-08:00, JSON rewrite) is stateless and stays in the JVM. The latest-value
+Each micro-batch of the timeline is computed like the batch job, together with
+the last message of every equipment from earlier micro-batches. The latest-value
 tables are streaming aggregations in update mode: the state store holds the
 winning row per key, and each micro-batch writes the keys it changed.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-from pyspark.sql.types import LongType, StringType, StructField, StructType
 
-from sluice.functions.time import format_local_time, parse_local_time
-from sluice.operators.intervals import split_at_day_boundary
-from sluice.operators.messages import body_members, parse_status_messages, parse_telemetry_messages, rewrite_json, unpivot_metrics
-from sluice.plans.status import SHIFT_START_SECONDS
+from sluice.operators.messages import parse_status_messages, parse_telemetry_messages, unpivot_metrics
+from sluice.plans.status import timeline_pieces
 from sluice.session import new_work_dir
-from sluice.streaming.runner import batch_sink, latest_per_key, read_batches, run_to_completion, table_stream
-
-_PAIR = StructType(
-    [
-        StructField("msg_offset", LongType()),
-        StructField("EqpID", StringType()),
-        StructField("Status", StringType()),
-        StructField("start_text", StringType()),
-        StructField("end_text", StringType()),
-        StructField("value", StringType()),
-    ]
+from sluice.streaming.runner import (
+    BATCH,
+    batch_sink,
+    follow_order,
+    latest_per_key,
+    read_batches,
+    run_to_completion,
+    table_stream,
+    with_last_rows,
+    write_batch,
 )
-_LAST = StructType([StructField("status", StringType()), StructField("time", StringType())])
 
-
-def pair_with_previous(messages: DataFrame) -> DataFrame:
-    """Each valid status message with its equipment's previous status and time.
-
-    Rows of one equipment are sorted by ``msg_offset`` inside each
-    micro-batch and continue from the state of the previous one.
-    """
-
-    def step(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        rows = pd.concat(list(chunks), ignore_index=True).sort_values("msg_offset", kind="stable")
-        last_status, last_time = state.get if state.exists else (None, None)
-        statuses = [last_status] + rows["EqpStatus"].tolist()
-        times = [last_time] + rows["Puttime"].tolist()
-        out = pd.DataFrame({
-            "msg_offset": rows["msg_offset"].to_numpy(),
-            "EqpID": rows["EqpID"].to_numpy(),
-            "Status": statuses[:-1],
-            "start_text": times[:-1],
-            "end_text": times[1:],
-            "value": rows["value"].to_numpy(),
-        })
-        state.update((statuses[-1], times[-1]))
-        yield out[out["start_text"].notna()]
-
-    return (
-        messages.select("msg_offset", "EqpID", "EqpStatus", "Puttime", "value")
-        .groupBy("EqpID")
-        .applyInPandasWithState(step, _PAIR, _LAST, "append", GroupStateTimeout.NoTimeout)
-    )
+PIECE = (
+    "msg_offset bigint, piece int, EqpID string, Status string, "
+    "start_time timestamp_ntz, end_time timestamp_ntz, value string"
+)
 
 
 def status_timeline_stream(
-    spark: SparkSession, folder: str, root: str | None = None,
-    servers: str | None = None, topic: str | None = None,
+    spark: SparkSession, folder: str | None = None, root: str | None = None,
+    servers: str | None = None, topic: str | None = None, source: DataFrame | None = None,
 ) -> DataFrame:
     """The status timeline as a checkpointed stream over the status topic.
 
-    Pieces go to the exactly-once file sink; with ``servers`` and ``topic``
-    each piece's JSON is also published to that Kafka topic, keyed by
-    ``msg_offset:piece`` so consumers can drop repeats of the at-least-once
-    sink. Rejected messages go to a quarantine by a second query on the same
-    source. Restarting with the same ``root`` resumes without losing or
-    repeating a piece.
+    Reads ``source``, a stream with the topic's ``msg_offset``,
+    ``kafka_partition`` and ``value`` (see :func:`sluice.sources.kafka.read_kafka`),
+    or the stored table in ``folder``. Each micro-batch is paired with the last
+    message of every equipment from earlier ones, and writes its pieces and its
+    rejected messages under its batch id. With ``servers`` and ``topic`` each
+    piece's JSON is also published to that Kafka topic, keyed by
+    ``msg_offset:piece`` so consumers can drop repeats of the at-least-once sink.
+    Restarting with the same ``root`` resumes without losing or repeating a
+    piece; messages that arrive behind the offset order are refused.
     """
     root = root or new_work_dir(spark, "status_timeline")
-    parsed = parse_status_messages(table_stream(spark, folder, "status_messages"))
-    pairs = pair_with_previous(parsed.where("valid")).select(
-        "msg_offset", "EqpID", "Status", "value",
-        parse_local_time(F.col("start_text")).alias("start_time"),
-        parse_local_time(F.col("end_text")).alias("end_time"),
-    )
-    pieces = split_at_day_boundary(pairs, "start_time", "end_time", SHIFT_START_SECONDS)
-    value = rewrite_json(
-        body_members(F.col("value")),
-        drop=["Data", "Puttime"],
-        put={
-            "Status": F.col("Status"),
-            "start_time": format_local_time(F.col("start_time")),
-            "end_time": format_local_time(F.col("end_time")),
-        },
-    )
-    out = pieces.select("msg_offset", "piece", "EqpID", "Status", "start_time", "end_time", value.alias("value"))
-    run_to_completion(
-        out.writeStream.format("parquet").option("path", f"{root}/pieces")
-        .option("checkpointLocation", f"{root}/checkpoint")
-    )
-    if servers and topic:
-        from sluice.sources.kafka import kafka_writer
-
-        keyed = out.withColumn("_id", F.concat_ws(":", "msg_offset", "piece"))
-        run_to_completion(kafka_writer(keyed, servers, topic, f"{root}/checkpoint_topic", key="_id"))
-    run_to_completion(
-        parsed.where(~F.col("valid")).select("msg_offset", "kafka_partition", "value")
-        .writeStream.format("parquet").option("path", f"{root}/quarantine")
-        .option("checkpointLocation", f"{root}/checkpoint_quarantine")
-    )
-    return spark.read.schema(out.schema).parquet(f"{root}/pieces")
+    if source is None:
+        source = table_stream(spark, folder, "status_messages")
+
+    def step(batch: DataFrame, batch_id: int) -> None:
+        before = follow_order(batch, "msg_offset", root, batch_id)
+        parsed = parse_status_messages(batch.select("msg_offset", "kafka_partition", "value")).persist()
+        messages = with_last_rows(
+            parsed.where("valid").drop("kafka_partition"), "EqpID", "msg_offset", root, batch_id
+        )
+        pieces = timeline_pieces(messages)
+        if before is not None:
+            pieces = pieces.where(F.col("msg_offset") > before)
+        write_batch(pieces, f"{root}/pieces", batch_id)
+        rejected = parsed.where(~F.col("valid")).select("msg_offset", "kafka_partition", "value")
+        write_batch(rejected, f"{root}/quarantine", batch_id)
+        parsed.unpersist()
+        if servers and topic:
+            from sluice.sources.kafka import write_kafka
+
+            written = batch.sparkSession.read.parquet(f"{root}/pieces/{BATCH}={batch_id}")
+            write_kafka(written.withColumn("_id", F.concat_ws(":", "msg_offset", "piece")), servers, topic, key="_id")
+
+    run_to_completion(source.writeStream.option("checkpointLocation", f"{root}/checkpoint").foreachBatch(step))
+    return read_batches(spark, f"{root}/pieces", PIECE).drop(BATCH)
 
 
 def upsert_latest(

@@ -14,7 +14,7 @@ from collections.abc import Iterator
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
+from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle, StreamingQuery
 
 from sluice.session import new_work_dir
 from sluice.streaming.runner import table_stream
@@ -51,15 +51,27 @@ def timer_processor(after_ms: int) -> StatefulProcessor:
     return ProcessingTimeTimers()
 
 
+def _all_fired(query: StreamingQuery, after_seconds: float) -> bool:
+    """Whether a micro-batch without input has ended that began after the last timer was due.
+
+    A micro-batch takes all input there is, so one without input means that all
+    has been read. Timers count from the start of the batch that read their row.
+    """
+    begun = [(pd.Timestamp(p["timestamp"]), p["numInputRows"]) for p in query.recentProgress]
+    last_input = max((at for at, rows in begun if rows), default=begun[0][0] if begun else None)
+    due = pd.Timedelta(seconds=after_seconds + 1)
+    return any(not rows and at > last_input + due for at, rows in begun)
+
+
 def processing_time_timers(
     spark: SparkSession, folder: str, root: str | None = None, after_seconds: int = 5,
-    wait_seconds: int = 30,
+    deadline_seconds: float | None = None,
 ) -> DataFrame:
     """Per sensor, a processing-time timer ``after_seconds`` after its readings arrive.
 
     Firings are appended to a file sink. The query runs with a one-second
-    trigger until the input is consumed and every timer has fired (or
-    ``wait_seconds`` pass), then stops. Timers need the RocksDB state store,
+    trigger until all input is read and every timer has fired, then stops. With
+    ``deadline_seconds`` it raises if that takes longer. Timers need the RocksDB state store,
     which is selected for this query only.
     """
     root = root or new_work_dir(spark, "processing_time_timers")
@@ -86,17 +98,13 @@ def processing_time_timers(
         else:
             spark.conf.unset(STATE_STORE_CONF)
     try:
-        started = last_input = time.time()
-        seen_input = False
-        while time.time() - started < wait_seconds:
-            time.sleep(1)
+        started = time.monotonic()
+        while not _all_fired(query, after_seconds):
             if query.exception() is not None:
                 raise RuntimeError(str(query.exception()))
-            progress = query.lastProgress
-            if progress and progress.get("numInputRows", 0) > 0:
-                seen_input, last_input = True, time.time()
-            if seen_input and time.time() - last_input > after_seconds + 3:
-                break
+            if deadline_seconds is not None and time.monotonic() - started > deadline_seconds:
+                raise TimeoutError(f"timers still open after {deadline_seconds} s")
+            time.sleep(0.3)
     finally:
         query.stop()
     return spark.read.schema(FIRING_SCHEMA).parquet(f"{root}/firings")

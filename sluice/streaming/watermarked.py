@@ -16,8 +16,9 @@ the same state and rewrites its own outputs, so the job is exactly-once. Only
 rows that a future row can still match are buffered, which bounds the state
 by the watermark span rather than by the input.
 
-The two gate streams are unioned into one stream; their rows must reach the
-job in one arrival order (``seq``), as from a single topic.
+The two gate streams are unioned into one stream. Within a micro-batch rows are
+ordered by ``seq``; a micro-batch with rows that belong before those of an
+earlier one is refused.
 """
 
 from __future__ import annotations
@@ -30,28 +31,25 @@ from sluice.operators.joins import interval_join, window_join
 from sluice.operators.scan import Scan, running
 from sluice.operators.windows import sliding_starts, top_per_window, window_start
 from sluice.session import new_work_dir
-from sluice.streaming.runner import BATCH, read_batches, run_to_completion, table_stream, write_batch
+from sluice.streaming.runner import (
+    BATCH,
+    follow_order,
+    last_batch,
+    read_batches,
+    read_state,
+    run_to_completion,
+    state_path,
+    table_stream,
+    write_batch,
+    write_state,
+)
 
 GATE_ROW = "seq bigint, key string, ts int, v int, _side int"
 _MAXIMA = "ml bigint, mr bigint"
 
 
-def _state_path(root: str, part: str, batch_id: int) -> str:
-    return f"{root}/state/{part}/{BATCH}={batch_id}"
-
-
-def _read_state(spark: SparkSession, root: str, part: str, batch_id: int, schema: str) -> DataFrame:
-    if batch_id == 0:
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(_state_path(root, part, batch_id - 1))
-
-
-def _write_state(df: DataFrame, root: str, part: str, batch_id: int) -> None:
-    df.write.mode("overwrite").parquet(_state_path(root, part, batch_id))
-
-
 def _seed(spark: SparkSession, root: str, batch_id: int) -> tuple:
-    rows = _read_state(spark, root, "maxima", batch_id, _MAXIMA).collect()
+    rows = read_state(spark, root, "maxima", batch_id, _MAXIMA).collect()
     return (rows[0].ml, rows[0].mr) if rows else (None, None)
 
 
@@ -129,11 +127,12 @@ def interval_join_stream(
     out, late_out = f"{root}/pairs", f"{root}/late"
 
     def step(batch: DataFrame, batch_id: int) -> None:
+        follow_order(batch, "seq", root, batch_id)
         seed = _seed(spark, root, batch_id)
         marked = _mark(batch, seed).persist()
         late = _both_seen() & (F.col("ts") < F.least("ml", "mr") - F.lit(delay))
         write_batch(marked.where(late).select("seq", "key", "ts", "_side"), late_out, batch_id)
-        buffered = _read_state(spark, root, "rows", batch_id, GATE_ROW).withColumn("_new", F.lit(False))
+        buffered = read_state(spark, root, "rows", batch_id, GATE_ROW).withColumn("_new", F.lit(False))
         fresh = marked.where(~late).select("seq", "key", "ts", "v", "_side").withColumn("_new", F.lit(True))
         rows = buffered.unionByName(fresh)
         left, right = _split_sides(rows)
@@ -146,8 +145,8 @@ def interval_join_stream(
         keep = rows if wm is None else rows.where(
             F.col("ts") + F.lit(max(upper, -lower)) >= F.lit(wm - delay)
         )
-        _write_state(keep.select("seq", "key", "ts", "v", "_side"), root, "rows", batch_id)
-        _write_state(spark.createDataFrame([row], _MAXIMA), root, "maxima", batch_id)
+        write_state(keep.select("seq", "key", "ts", "v", "_side"), root, "rows", batch_id)
+        write_state(spark.createDataFrame([row], _MAXIMA), root, "maxima", batch_id)
         marked.unpersist()
 
     run_to_completion(
@@ -178,18 +177,19 @@ def window_join_stream(
         )
 
     def step(batch: DataFrame, batch_id: int) -> None:
+        follow_order(batch, "seq", root, batch_id)
         seed = _seed(spark, root, batch_id)
         marked = _mark(batch, seed).persist()
         end = window_start(F.col("ts"), size) + F.lit(size)
         dropped = _both_seen() & (F.least("ml", "mr") >= end)
-        buffered = _read_state(spark, root, "rows", batch_id, GATE_ROW)
+        buffered = read_state(spark, root, "rows", batch_id, GATE_ROW)
         rows = buffered.unionByName(marked.where(~dropped).select("seq", "key", "ts", "v", "_side"))
         row, wm = _joint_mark(_maxima_after(batch, seed))
         closed = F.lit(wm is not None) & (F.lit(wm) >= window_start(F.col("ts"), size) + F.lit(size))
         tagged = rows.withColumn("_closed", F.coalesce(closed, F.lit(False)))
         write_batch(pairs_of(tagged.where("_closed")), out, batch_id)
-        _write_state(tagged.where(~F.col("_closed")).select("seq", "key", "ts", "v", "_side"), root, "rows", batch_id)
-        _write_state(spark.createDataFrame([row], _MAXIMA), root, "maxima", batch_id)
+        write_state(tagged.where(~F.col("_closed")).select("seq", "key", "ts", "v", "_side"), root, "rows", batch_id)
+        write_state(spark.createDataFrame([row], _MAXIMA), root, "maxima", batch_id)
         marked.unpersist()
 
     query_root = f"{root}/checkpoint"
@@ -197,20 +197,12 @@ def window_join_stream(
     return read_batches(spark, out).drop(BATCH).unionByName(pairs_of(_open_rows(spark, root)))
 
 
-def _last_state_batch(spark: SparkSession, root: str, part: str) -> int | None:
-    try:
-        rows = spark.read.parquet(f"{root}/state/{part}").agg(F.max(BATCH).alias("b")).collect()
-    except Exception:  # no batch has run yet
-        return None
-    return rows[0].b
-
-
 def _open_rows(spark: SparkSession, root: str) -> DataFrame:
     """Rows still buffered after the last micro-batch: the windows flushed at end of input."""
-    last = _last_state_batch(spark, root, "rows")
+    last = last_batch(spark, root, "maxima")
     if last is None:
         return spark.createDataFrame([], GATE_ROW)
-    return spark.read.schema(GATE_ROW).parquet(_state_path(root, "rows", last))
+    return spark.read.schema(GATE_ROW).parquet(state_path(root, "rows", last))
 
 
 COUNT_ROW = "_ws bigint, vc int, count bigint"
@@ -239,7 +231,8 @@ def sliding_top_n_stream(
         )
 
     def step(batch: DataFrame, batch_id: int) -> None:
-        prev = _read_state(spark, root, "maxima", batch_id, "m bigint").collect()
+        follow_order(batch, "seq", root, batch_id)
+        prev = read_state(spark, root, "maxima", batch_id, "m bigint").collect()
         seed = prev[0].m if prev else None
         scanned = running(batch.select("seq", "ts", "vc"), [Scan("max", "ts", "_b", inclusive=False)], ["seq"])
         before = F.greatest(F.lit(seed).cast("bigint"), F.col("_b").cast("bigint"))
@@ -250,24 +243,26 @@ def sliding_top_n_stream(
             .groupBy("_ws", "vc").agg(F.count(F.lit(1)).alias("count"))
         )
         pending = (
-            _read_state(spark, root, "counts", batch_id, COUNT_ROW).unionByName(counted)
+            read_state(spark, root, "counts", batch_id, COUNT_ROW).unionByName(counted)
             .groupBy("_ws", "vc").agg(F.sum("count").alias("count"))
         )
+        pending = pending.persist()
         new_max = batch.agg(F.greatest(F.lit(seed).cast("bigint"), F.max("ts").cast("bigint")).alias("m"))
         m = new_max.collect()[0].m
         new_max = spark.createDataFrame([(m,)], "m bigint")
         closed = F.lit(m is not None) & (F.col("_ws") + F.lit(size + delay) <= F.lit(m))
         write_batch(rank(pending.where(closed)), out, batch_id)
-        _write_state(pending.where(~closed), root, "counts", batch_id)
-        _write_state(new_max, root, "maxima", batch_id)
+        write_state(pending.where(~closed), root, "counts", batch_id)
+        write_state(new_max, root, "maxima", batch_id)
+        pending.unpersist()
 
     run_to_completion(
         table_stream(spark, folder, "water_readings").writeStream
         .option("checkpointLocation", f"{root}/checkpoint").foreachBatch(step)
     )
-    last = _last_state_batch(spark, root, "counts")
+    last = last_batch(spark, root, "maxima")
     still_open = (
-        spark.read.schema(COUNT_ROW).parquet(_state_path(root, "counts", last))
+        spark.read.schema(COUNT_ROW).parquet(state_path(root, "counts", last))
         if last is not None else spark.createDataFrame([], COUNT_ROW)
     )
     return read_batches(spark, out).drop(BATCH).unionByName(rank(still_open))
@@ -303,7 +298,8 @@ def windows_with_lateness_stream(
         )
 
     def step(batch: DataFrame, batch_id: int) -> None:
-        prev = _read_state(spark, root, "maxima", batch_id, "m bigint").collect()
+        follow_order(batch, "seq", root, batch_id)
+        prev = read_state(spark, root, "maxima", batch_id, "m bigint").collect()
         seed = prev[0].m if prev else None
         rows = batch.select("seq", "id", "ts", "vc")
         scanned = running(rows, [Scan("max", "ts", "_b", inclusive=False)], ["seq"])
@@ -324,13 +320,14 @@ def windows_with_lateness_stream(
         m = batch.agg(F.greatest(F.lit(seed).cast("bigint"), F.max("ts").cast("bigint")).alias("m")).collect()[0].m
         kept = marked.where((F.col("class") != "late") & F.col("id").isNotNull())
         pending = (
-            _read_state(spark, root, "pending", batch_id, PENDING_ROW)
+            read_state(spark, root, "pending", batch_id, PENDING_ROW)
             .unionByName(kept.where(F.col("class") == "on_time").groupBy("id", "_ws").agg(F.count(F.lit(1)).alias("base")))
             .groupBy("id", "_ws").agg(F.sum("base").alias("base"))
+            .persist()
         )
         fires = F.lit(m is not None) & (F.col("_ws") + F.lit(size + delay) <= F.lit(m))
         newly_fired = pending.where(fires)
-        fired = _read_state(spark, root, "fired", batch_id, FIRED_ROW).unionByName(
+        fired = read_state(spark, root, "fired", batch_id, FIRED_ROW).unionByName(
             newly_fired.withColumn("refires", F.lit(0).cast("long"))
         )
         first = newly_fired.where(F.col("base") > 0).select(
@@ -359,19 +356,20 @@ def windows_with_lateness_stream(
             .agg(F.max("base").alias("base"), F.max("refires").alias("refires"))
             .where(~closed)
         )
-        _write_state(pending.where(~fires), root, "pending", batch_id)
-        _write_state(fired_after, root, "fired", batch_id)
-        _write_state(spark.createDataFrame([(m,)], "m bigint"), root, "maxima", batch_id)
+        write_state(pending.where(~fires), root, "pending", batch_id)
+        write_state(fired_after, root, "fired", batch_id)
+        write_state(spark.createDataFrame([(m,)], "m bigint"), root, "maxima", batch_id)
         refires.unpersist()
+        pending.unpersist()
         marked.unpersist()
 
     run_to_completion(
         table_stream(spark, folder, "water_readings").writeStream
         .option("checkpointLocation", f"{root}/checkpoint").foreachBatch(step)
     )
-    last = _last_state_batch(spark, root, "pending")
+    last = last_batch(spark, root, "maxima")
     waiting = (
-        spark.read.schema(PENDING_ROW).parquet(_state_path(root, "pending", last))
+        spark.read.schema(PENDING_ROW).parquet(state_path(root, "pending", last))
         if last is not None else spark.createDataFrame([], PENDING_ROW)
     )
     flushed = firing_rows(
