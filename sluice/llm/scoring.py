@@ -179,7 +179,7 @@ def _score(docs: DataFrame, ranks: dict[bytes, int], weights: np.ndarray, model:
             ):
                 words = _ranked(text, ranks, -1)
                 missing = np.flatnonzero(words < 0)
-                tokens = split_words(text) if len(missing) else []
+                tokens = [*split_words(text), END] if len(missing) else []
                 held.append((row, doc_id, out, words, [_hash(tokens[k]) for k in missing]))
                 size += len(words)
                 if size >= _BUFFER:
