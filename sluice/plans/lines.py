@@ -68,3 +68,5 @@ UNION ALL SELECT 'reading_lines', seq, value FROM reading_lines
 READINGS_TABLE_SQL = f"SELECT id, ts, vc FROM {_ACCEPTED}"
 PUBLISHED_LINES_SQL = "SELECT value FROM reading_lines"
 SENSOR_LINE_QUARANTINE_SQL = f"SELECT seq, value FROM reading_lines WHERE seq NOT IN (SELECT seq FROM {_ACCEPTED})"
+NUMBERED_LINES_SQL = "SELECT seq, row_number() OVER (ORDER BY seq) AS n FROM reading_lines"
+ARCHIVED_LINES_SQL = "SELECT unnest(string_split(value, chr(10))) AS value FROM reading_lines"
