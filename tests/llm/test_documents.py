@@ -167,17 +167,17 @@ def test_line_tokens_add_up(docs, empty):
 def test_language_is_told_for_held_out_texts(spark, empty):
     letters = {"aa": "abcde", "bb": "vwxyz", "cc": "klmno"}
     picked = random.Random(2)
+    known = {lang: list(map("".join, zip(words(0, 50, of), words(1, 50, of)))) for lang, of in letters.items()}
     rows = [
-        (k, " ".join(picked.choices(words(0, 50, of), k=60)), lang)
-        for lang, of in letters.items()
-        for k in range(40)
+        (k, " ".join(picked.choices(known[lang], k=60)), lang) for lang in letters for k in range(40)
     ]
     samples = language.language_samples(spark.createDataFrame(rows[::2], "doc_id long, text string, lang string"))
     odd = [(1, None, None), (2, "12 34!", None), (3, "", "aa")]
     found = language.identify_language(spark.createDataFrame(rows[1::2] + odd, "doc_id long, text string, lang string"), samples)
     rows = found.collect()
     told = [r for r in rows if r.lang_pred != "und"]
-    assert len(told) == 60 and all(r.lang == r.lang_pred and r.lang_sure and 0 < r.score <= 1 for r in told)
+    assert len(told) == 60
+    assert [r for r in told if not (r.lang == r.lang_pred and r.lang_sure and 0 < r.score <= 1)] == []
     assert all(r.score == 0 and not r.lang_sure for r in rows if r.lang_pred == "und")
     assert language.language_samples(empty) == {}
     assert language.identify_language(found, {}).where("lang_pred <> 'und'").count() == 0
