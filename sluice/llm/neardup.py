@@ -13,7 +13,8 @@ with probability 0.0001.
 
 Links are confirmed on the full sets. Buckets are not expanded into all pairs:
 members are first compared with one leader of the bucket, which settles most of
-a large group, and then only pairs that are not yet connected are compared.
+a large group. Of the pairs that are not connected then, only those are compared
+that share one of their rarer shingles, as every similar pair must.
 """
 
 from __future__ import annotations
@@ -153,15 +154,10 @@ def _member_sets(docs: DataFrame, members: DataFrame, width: int) -> DataFrame:
 
 def _links(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Confirmed links that connect the same sets as all links within buckets do."""
+    placed = members.withColumn("group", F.col("rep")).withColumn("nearness", F.lit(0.0))
     links = None
-    for turn in range(LEADER_ROUNDS + 1):
-        placed = members.withColumn("group", F.col("rep"))
-        if links is not None:
-            labels = connected_components(links)
-            placed = members.join(labels, F.col("rep") == F.col("node"), "left").select(
-                "bucket", "rep", F.coalesce("component", "rep").alias("group")
-            )
-        rank = F.struct(F.xxhash64("rep", F.lit(turn)), "rep", "group")
+    for turn in range(LEADER_ROUNDS):
+        rank = F.struct(-F.col("nearness"), F.xxhash64("rep", F.lit(turn)), "rep", "group")
         split = (
             placed.groupBy("bucket")
             .agg(F.min(rank).alias("first"), F.min("group").alias("low"), F.max("group").alias("high"))
@@ -169,45 +165,118 @@ def _links(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
             .select("bucket", F.col("first.rep").alias("leader"), F.col("first.group").alias("main"))
         )
         apart = placed.join(split, "bucket").where("group <> main")
-        if turn == LEADER_ROUNDS:
-            others = placed.toDF("bucket", "leader", "main")
-            apart = (
-                apart.select("bucket", "rep", "group").join(others, "bucket").where("group <> main")
-            )
-        pairs = stored(
-            apart.select(F.least("rep", "leader").alias("a"), F.greatest("rep", "leader").alias("b"))
-            .distinct(),
-            "pairs",
-        )
-        found = _confirmed(pairs, sets, percent)
+        found = _confirmed(_pairs(apart, "rep", "leader"), sets, percent)
         links = stored(found if links is None else links.union(found), "links")
-    return links
+        placed = _placed(members, links)
+    return links.union(_confirmed(_close_pairs(placed, sets, percent), sets, percent))
+
+
+def _pairs(df: DataFrame, one: str, other: str) -> DataFrame:
+    ends = F.least(one, other).alias("a"), F.greatest(one, other).alias("b")
+    return stored(df.select(*ends).distinct(), "pairs")
+
+
+def _placed(members: DataFrame, links: DataFrame) -> DataFrame:
+    """Members with their group so far and their mean similarity to what they are linked with.
+
+    In a group of edited copies of one text, the copy with the fewest edits is the
+    nearest to any other, which makes it the best leader.
+    """
+    ends = links.select("a", "nearness").union(links.select("b", "nearness"))
+    nearness = ends.groupBy(F.col("a").alias("node")).agg(F.avg("nearness").alias("nearness"))
+    known = stored(connected_components(links).join(nearness, "node"), "groups")
+    return members.join(known, F.col("rep") == F.col("node"), "left").select(
+        "bucket",
+        "rep",
+        F.coalesce("component", "rep").alias("group"),
+        F.coalesce("nearness", F.lit(0.0)).alias("nearness"),
+    )
+
+
+def _close_pairs(placed: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Pairs among the members of unsettled buckets that can be similar enough.
+
+    Every set is listed from its rarest shingle to its most common one. Two sets
+    that are similar enough have a shingle in common near the start of both
+    lists. Copies of one text that differ by many edits of their own start with
+    these edits, so they do not meet at all, however large their group is.
+    """
+    split = (
+        placed.groupBy("bucket")
+        .agg(F.min("group").alias("low"), F.max("group").alias("high"), F.count("*").alias("size"))
+        .where("low <> high and size > 2")  # a leader has met the only other member
+        .select("bucket")
+    )
+    inside = placed.join(split, "bucket", "left_semi").select("rep", "group").distinct()
+    shingles = stored(
+        inside.join(sets, "rep").mapInArrow(_unpack, "rep long, group long, size long, shingle long"),
+        "shingles",
+    )
+    repeated = shingles.groupBy("shingle").count().where("count > 1")
+    # Shingles of one set only come first in its list and cannot be in common.
+    ranked = (
+        shingles.join(repeated, "shingle")
+        .groupBy("rep", "group", "size")
+        .agg(F.sort_array(F.collect_list(F.struct("count", "shingle"))).alias("list"))
+        .select("rep", "group", "size", F.size("list").alias("length"), F.posexplode("list"))
+        .select("rep", "group", "size", "col.shingle", (F.col("length") - F.col("pos")).alias("left"))
+    )
+    starts = stored(ranked.where(100 * F.col("left") >= percent * F.col("size")), "starts")
+    apart = (
+        starts.groupBy("shingle", "group")
+        .count()
+        .groupBy("shingle")
+        .agg(F.count("*").alias("groups"), F.max(F.struct("count", "group")).alias("most"))
+        .where("groups > 1")
+        .select("shingle", F.col("most.group").alias("main"))
+    )
+    x = starts.join(apart, "shingle").where("group <> main").alias("x")
+    enough = F.least("x.left", "y.left") * (100 + percent) >= percent * (F.col("x.size") + F.col("y.size"))
+    same = F.col("x.shingle") == F.col("y.shingle")
+    met = x.join(starts.alias("y"), same & (F.col("x.group") != F.col("y.group")) & enough)
+    return _pairs(met, "x.rep", "y.rep")
+
+
+def _unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A row for each shingle of the packed sets."""
+    for batch in batches:
+        for rep, group, packed in zip(*(column.to_pylist() for column in batch.columns)):
+            shingles = np.frombuffer(packed, np.int64)
+            fixed = (np.full(len(shingles), value) for value in (rep, group, len(shingles)))
+            yield pa.RecordBatch.from_arrays(
+                [*map(pa.array, fixed), pa.array(shingles)], ["rep", "group", "size", "shingle"]
+            )
 
 
 def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs whose full sets are similar enough."""
+    """The pairs whose full sets are similar enough, with their similarity."""
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keep = [
-                _similar(np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64), percent)
+            near = [
+                _similarity(np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64), percent)
                 for x, y in zip(batch.column(2).to_pylist(), batch.column(3).to_pylist())
             ]
-            yield batch.select([0, 1]).filter(pa.array(keep, pa.bool_()))
+            found = pa.RecordBatch.from_arrays(
+                [batch.column(0), batch.column(1), pa.array(near, pa.float64())], ["a", "b", "nearness"]
+            )
+            yield found.filter(found.column(2).is_valid())
 
     return (
         pairs.join(sets.toDF("a", "set_a"), "a")
         .join(sets.toDF("b", "set_b"), "b")
         .select("a", "b", "set_a", "set_b")
-        .mapInArrow(compare, "a long, b long")
+        .mapInArrow(compare, "a long, b long, nearness double")
     )
 
 
-def _similar(x: np.ndarray, y: np.ndarray, percent: int) -> bool:
+def _similarity(x: np.ndarray, y: np.ndarray, percent: int) -> float | None:
+    """Jaccard similarity of two sorted sets, None below ``percent`` percent."""
     small, large = sorted((x, y), key=len)
     if 100 * len(small) < percent * len(large):
-        return False
+        return None
     at = np.searchsorted(large, small)
     at[at == len(large)] = 0
     common = int((large[at] == small).sum())
-    return 100 * common >= percent * (len(x) + len(y) - common)
+    union = len(x) + len(y) - common
+    return common / union if 100 * common >= percent * union else None
