@@ -72,6 +72,18 @@ def test_near_duplicates(docs, empty):
     assert neardup.near_duplicates(empty).count() == 0
 
 
+def linked_groups(texts):
+    """The smallest text number each text reaches, from all pairs."""
+    sets = [shingles(t, 2) for t in texts]
+    group = list(range(len(texts)))
+    for i in range(len(texts)):
+        for j in range(i):
+            if 100 * len(sets[i] & sets[j]) >= 80 * len(sets[i] | sets[j]) and group[i] != group[j]:
+                low, high = sorted((group[i], group[j]))
+                group = [low if g == high else g for g in group]
+    return group
+
+
 def test_large_groups_of_near_copies_match_brute_force(spark):
     base = words(5, 100)
     picked = random.Random(6)
@@ -81,17 +93,26 @@ def test_large_groups_of_near_copies_match_brute_force(spark):
         for at in picked.sample(range(100), picked.randint(1, 9)):
             text[at] = "".join(picked.choices("xyz", k=6))
         texts.append(" ".join(text))
-    sets = [shingles(t, 2) for t in texts]
-    group = list(range(60))
-    for i in range(60):
-        for j in range(i):
-            if 100 * len(sets[i] & sets[j]) >= 80 * len(sets[i] | sets[j]) and group[i] != group[j]:
-                low, high = sorted((group[i], group[j]))
-                group = [low if g == high else g for g in group]
+    group = linked_groups(texts)
     found = neardup.near_duplicates(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), 2)
     assert [r.component_id for r in found.orderBy("doc_id").collect()] == group
 
 
+def test_rare_shingles_lose_no_link(spark, monkeypatch):
+    """With one leader round more is left to the comparison by rare shingles."""
+    monkeypatch.setattr(neardup, "LEADER_ROUNDS", 1)
+    base = words(7, 100)
+    picked = random.Random(8)
+    texts = []
+    for _ in range(80):
+        text = base[: picked.randint(75, 100)]
+        for at in picked.sample(range(75), picked.randint(2, 8)):
+            text[at] = picked.choice(["left", "right", "".join(picked.choices("xyz", k=6))])
+        texts.append(" ".join(text))
+    found = neardup.near_duplicates(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), 2)
+    assert [r.component_id for r in found.orderBy("doc_id").collect()] == linked_groups(texts)
+
+
 def test_fingerprints_estimate_similarity(docs, empty):
     rows = docs.select("doc_id", "text", fingerprints.fingerprint(F.col("text")).alias("print"))
     pairs = rows.alias("a").crossJoin(rows.alias("b")).select(
