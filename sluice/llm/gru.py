@@ -18,6 +18,7 @@ BLOCK = 64
 HIDDEN = 24
 WINDOW = 32
 RATE = 0.01
+ROWS = 4096
 
 Weights = dict[str, np.ndarray]
 
@@ -37,6 +38,9 @@ def initial_weights(counts: np.ndarray, rest: float) -> Weights:
         "words": (HIDDEN, len(counts)),
     }
     weights = {k: random.normal(0, 0.1, s).astype(np.float32) for k, s in shape.items()}
+    weights["words"] = np.ascontiguousarray(
+        weights["words"].reshape(HIDDEN, -1, BLOCK).transpose(1, 0, 2)
+    )
     weights["class_bias"] = np.log(np.maximum(classes, 1e-30)).astype(np.float32)
     weights["word_bias"] = np.log(np.maximum(counts, 1e-30)).astype(np.float32)
     return weights
@@ -66,7 +70,10 @@ def lanes(texts: list[np.ndarray], least: int = 64, most: int = 1024) -> tuple[n
 
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:
-    return 1 / (1 + np.exp(-x))
+    x = np.negative(x)
+    np.exp(x, out=x)
+    x += 1
+    return np.reciprocal(x, out=x)
 
 
 def _windows(weights: Weights, words: np.ndarray, owner: np.ndarray) -> Iterator[tuple]:
@@ -91,12 +98,14 @@ def _windows(weights: Weights, words: np.ndarray, owner: np.ndarray) -> Iterator
         yield start, end, np.stack(before), gates
 
 
-def _softmax(logits: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Probabilities and the logarithm of their denominator."""
+def _softmax(logits: np.ndarray) -> np.ndarray:
+    """Turn logits into probabilities in place; returns the logarithms of their denominators."""
     top = logits.max(axis=1, keepdims=True)
-    powers = np.exp(logits - top)
-    total = powers.sum(axis=1, keepdims=True)
-    return powers / total, (top + np.log(total))[:, 0]
+    logits -= top
+    np.exp(logits, out=logits)
+    total = logits.sum(axis=1, keepdims=True)
+    logits /= total
+    return (top + np.log(total))[:, 0]
 
 
 def _predict(weights: Weights, states: np.ndarray, words: np.ndarray, grads: Weights | None = None):
@@ -104,32 +113,46 @@ def _predict(weights: Weights, states: np.ndarray, words: np.ndarray, grads: Wei
 
     For a word beyond the vocabulary it is the probability of its class.
     """
+    order = np.argsort(words // BLOCK, kind="stable")
+    states, words = states[order], words[order]
     classes = words // BLOCK
-    logits = states @ weights["classes"] + weights["class_bias"]
-    shares, total = _softmax(logits)
+    shares = states @ weights["classes"]
+    shares += weights["class_bias"]
     at = np.arange(len(words))
-    result = (logits[at, classes] - total).astype(np.float64)
+    found = shares[at, classes]
+    found -= _softmax(shares)
     back = None
     if grads is not None:
         shares[at, classes] -= 1
         grads["classes"] += states.T @ shares
         grads["class_bias"] += shares.sum(axis=0)
         back = shares @ weights["classes"].T
-    order = np.argsort(classes, kind="stable")
-    bounds = np.searchsorted(classes[order], np.arange(len(weights["class_bias"])))
-    for block, (low, high) in enumerate(zip(bounds, bounds[1:])):
-        if low == high:
-            continue
-        rows, span = order[low:high], slice(block * BLOCK, (block + 1) * BLOCK)
-        logits = states[rows] @ weights["words"][:, span] + weights["word_bias"][span]
-        shares, total = _softmax(logits)
-        at, own = np.arange(len(rows)), words[rows] - block * BLOCK
-        result[rows] += logits[at, own] - total
+    bounds = np.searchsorted(classes, np.arange(len(weights["class_bias"]))).tolist()
+    inside = [(k, low, high) for k, (low, high) in enumerate(zip(bounds, bounds[1:])) if low < high]
+    # the blocks of some classes at a time, so that their logits stay in the cache
+    while inside:
+        first = inside[0][1]
+        count = max(1, sum(high - first <= ROWS for _, _, high in inside))
+        some, inside = inside[:count], inside[count:]
+        last = some[-1][2]
+        own = classes[first:last]
+        shares = weights["word_bias"].reshape(-1, BLOCK)[own]
+        for k, low, high in some:
+            shares[low - first : high - first] += states[low:high] @ weights["words"][k]
+        at, own = np.arange(last - first), words[first:last] - own * BLOCK
+        found[first:last] += shares[at, own]
+        found[first:last] -= _softmax(shares)
         if grads is not None:
             shares[at, own] -= 1
-            grads["words"][:, span] += states[rows].T @ shares
-            grads["word_bias"][span] += shares.sum(axis=0)
-            back[rows] += shares @ weights["words"][:, span].T
+            for k, low, high in some:
+                part = shares[low - first : high - first]
+                grads["words"][k] += states[low:high].T @ part
+                grads["word_bias"][k * BLOCK : (k + 1) * BLOCK] += part.sum(axis=0)
+                back[low:high] += part @ weights["words"][k].T
+    result = np.empty(len(words))
+    result[order] = found
+    if back is not None:
+        back[order] = back.copy()
     return result, back
 
 
@@ -146,46 +169,75 @@ def log_likelihood(weights: Weights, texts: list[np.ndarray]) -> np.ndarray:
     return scores
 
 
+def packed(weights: Weights) -> np.ndarray:
+    """All weights in one row."""
+    return np.concatenate([v.ravel() for v in weights.values()])
+
+
+def unpacked(row: np.ndarray, like: Weights) -> Weights:
+    """The parts of ``row`` in the shapes of ``like``."""
+    ends = np.cumsum([v.size for v in like.values()])
+    return {k: row[end - v.size : end].reshape(v.shape) for end, (k, v) in zip(ends, like.items())}
+
+
 def train(weights: Weights, texts: list[np.ndarray]) -> Weights:
     """One pass over ``texts`` by truncated backpropagation through each window, with Adam steps."""
-    weights = {k: v.copy() for k, v in weights.items()}
+    values = packed(weights)
+    weights = unpacked(values, weights)
     if not texts:
         return weights
     words, owner = lanes(texts, least=32, most=64)
-    first = {k: np.zeros_like(v) for k, v in weights.items()}
-    second = {k: np.zeros_like(v) for k, v in weights.items()}
+    grad, first, second, size = (np.zeros_like(values) for _ in range(4))
+    grads = unpacked(grad, weights)
     for step, (start, end, before, gates) in enumerate(_windows(weights, words, owner), 1):
-        grads = {k: np.zeros_like(v) for k, v in weights.items()}
+        grad[:] = 0
         used = owner[start:end] >= 0
         _, back = _predict(weights, before[used], words[start:end][used], grads)
         errors = np.zeros_like(before)
         errors[used] = back
         _through_time(weights, grads, errors, before, gates, words[start:end], owner[start:end])
-        for k, grad in grads.items():
-            grad /= max(1, used.sum())
-            first[k] += 0.1 * (grad - first[k])
-            second[k] += 0.01 * (grad * grad - second[k])
-            size = np.sqrt(second[k] / (1 - 0.99**step)) + 1e-6
-            weights[k] -= RATE / (1 - 0.9**step) * first[k] / size
+        grad *= 0.1 / max(1, used.sum())
+        first *= 0.9
+        first += grad
+        grad *= grad
+        second *= 0.99
+        second += grad  # a hundredth of the squared gradient
+        np.multiply(second, 1 / (1 - 0.99**step), out=size)
+        np.sqrt(size, out=size)
+        size += 1e-6
+        np.divide(first, size, out=size)
+        size *= RATE / (1 - 0.9**step)
+        values -= size
     return weights
 
 
 def _through_time(weights, grads, errors, before, gates, words, owner) -> None:
     """Carry the errors of a window's states back to its first word."""
     rest = len(weights["inputs"]) - 1
+    keep, reset, new, carried = (np.stack(x) for x in zip(*gates))
+    to_new = (1 - keep) * (1 - new * new)
+    to_keep = (before - new) * keep * (1 - keep)
+    to_reset = to_new * carried * reset * (1 - reset)
+    to_carried = to_new * reset
+    # errors by what they reach: both gates and the candidate state, then its carried part
     error = np.zeros_like(before[0])
-    inputs = []
+    moved = np.empty((*before.shape[:2], 3 * HIDDEN), np.float32)
+    inner = np.empty_like(before)
+    back = np.ascontiguousarray(weights["state"].T)
     for t in range(len(words) - 1, -1, -1):
-        keep, reset, new, carried = gates[t]
-        state = before[t]
-        inner = error * (1 - keep) * (1 - new * new)
-        gate = error * (state - new) * keep * (1 - keep)
-        clear = inner * carried * reset * (1 - reset)
-        inputs.append(np.concatenate([gate, clear, inner], axis=1))
-        moved = np.concatenate([gate, clear, inner * reset], axis=1)
-        grads["state"] += state.T @ moved
-        error = error * keep + moved @ weights["state"].T + errors[t]
-        if t and len(owner) > 1:
+        np.multiply(error, to_keep[t], out=moved[t, :, :HIDDEN])
+        np.multiply(error, to_reset[t], out=moved[t, :, HIDDEN : 2 * HIDDEN])
+        np.multiply(error, to_carried[t], out=moved[t, :, 2 * HIDDEN :])
+        np.multiply(error, to_new[t], out=inner[t])
+        error = error * keep[t]
+        error += moved[t] @ back
+        error += errors[t]
+        if t:
             error[owner[t] != owner[t - 1]] = 0
-    seen = np.where(words < 0, rest, words)[::-1].ravel()
-    np.add.at(grads["inputs"], seen, np.concatenate(inputs))
+    moved = moved.reshape(-1, 3 * HIDDEN)
+    grads["state"] += before.reshape(-1, HIDDEN).T @ moved
+    moved[:, 2 * HIDDEN :] = inner.reshape(-1, HIDDEN)
+    seen = np.where(words < 0, rest, words).ravel()
+    order = np.argsort(seen, kind="stable")
+    starts = np.flatnonzero(np.diff(seen[order], prepend=-1))
+    grads["inputs"][seen[order[starts]]] += np.add.reduceat(moved[order], starts)

@@ -6,9 +6,10 @@ join on 64-bit hashes of the words. The recurrent model predicts the
 ``VOCABULARY`` most frequent words and the class of all others, which then keep
 their unigram share of that class, so any text has a probability.
 
-The model is trained on about ``TRAINING_DOCS`` training documents, chosen by
-hash. In each of ``ROUNDS`` rounds every task trains a copy on its share of them,
-and the copies are averaged.
+The model learns from every training document once. Hashes deal the documents to
+``ROUNDS`` rounds. In each round every task trains a copy of the model on the
+documents it reads, and the mean of the copies starts the next round. The number
+of copies grows with the documents.
 """
 
 from __future__ import annotations
@@ -28,12 +29,13 @@ from sluice.llm.words import as_bytes, split_words
 
 VOCABULARY = 4096
 CARRIED_WORDS = 1 << 18
-TRAINING_DOCS = 2048
 ROUNDS = 4
-REPLICAS = 8
+COPY_WORDS = 1 << 18  # a round has at most one copy for so many words
 END = b""  # the token after the last word; no word is empty
 _FLUSH = 1 << 19
 _BUFFER = 1 << 21
+_STRETCH = 1 << 14  # longer texts are learned in stretches of so many words
+_PART = 1 << 12
 
 
 def score_documents(docs: DataFrame, held_out: str = "held_out") -> DataFrame:
@@ -127,38 +129,55 @@ def _train(docs: DataFrame, ranks: dict[bytes, int], weights: np.ndarray, rest:
     padded = np.zeros(VOCABULARY)
     padded[: len(weights[:VOCABULARY])] = weights[:VOCABULARY]
     model = gru.initial_weights(padded, rest)
-    share = F.pmod(F.xxhash64("doc_id", F.lit("train")), F.lit(1 << 30)) / (1 << 30)
-    sample = stored(
-        docs.where(share < TRAINING_DOCS / max(1, docs.count()))
-        .select("text", F.pmod(F.xxhash64("doc_id"), F.lit(REPLICAS)).alias("replica"))
-        .repartition(REPLICAS, "replica"),
-        "sample",
-    )
     vocabulary = {word: rank for word, rank in ranks.items() if rank < VOCABULARY}
-    for _ in range(ROUNDS):
-
-        def replica(batches: Iterator[pa.RecordBatch], start: gru.Weights = model):
-            texts = [
-                _ranked(text, vocabulary, VOCABULARY)
-                for batch in batches
-                for text in as_bytes(batch.column(0))
-            ]
-            if texts:
-                trained = gru.train(start, texts)
-                names = list(trained)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(names), pa.array([trained[k].tobytes() for k in names], pa.binary())],
-                    ["name", "value"],
-                )
-
-        found: dict[str, list[np.ndarray]] = {}
-        for row in sample.select("text").mapInArrow(replica, "name string, value binary").collect():
-            found.setdefault(row.name, []).append(np.frombuffer(row.value, np.float32))
+    turn = F.pmod(F.xxhash64("doc_id", F.lit("train")), F.lit(ROUNDS))
+    copies = 1 + int((padded.sum() + rest) / ROUNDS / COPY_WORDS)
+    for k in range(ROUNDS):
+        texts = docs.where(turn == k).select("text").coalesce(copies)
+        trained = texts.mapInArrow(_copy(model, vocabulary), "part int, words long, value binary")
+        means = stored(trained.groupBy("part").applyInArrow(_mean, "part int, value binary"), "model")
+        found = sorted(means.collect())
         if found:
-            model = {k: np.mean(v, axis=0).reshape(model[k].shape) for k, v in found.items()}
+            row = np.concatenate([np.frombuffer(r.value, np.float32) for r in found])
+            model = gru.unpacked(row, model)
     return model
 
 
+def _copy(model: gru.Weights, vocabulary: dict[bytes, int]):
+    """A task that trains a copy of ``model``; returns it in parts, with the number of words learned."""
+
+    def copy(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        trained, held, size, words = model, [], 0, 0
+        for batch in batches:
+            for text in as_bytes(batch.column(0)):
+                ranked = _ranked(text, vocabulary, VOCABULARY)
+                held += np.split(ranked, range(_STRETCH, len(ranked), _STRETCH))
+                size += len(ranked)
+                if size >= _BUFFER:
+                    trained = gru.train(trained, held)
+                    held, size, words = [], 0, words + size
+        if words + size:
+            row = gru.packed(gru.train(trained, held))
+            parts = [row[k : k + _PART].tobytes() for k in range(0, len(row), _PART)]
+            yield pa.RecordBatch.from_arrays(
+                [
+                    pa.array(range(len(parts)), pa.int32()),
+                    pa.array([words + size] * len(parts), pa.int64()),
+                    pa.array(parts, pa.binary()),
+                ],
+                ["part", "words", "value"],
+            )
+
+    return copy
+
+
+def _mean(copies: pa.Table) -> pa.Table:
+    """The mean of one part of all copies, weighted by the words they learned."""
+    values = np.stack([np.frombuffer(v, np.float32) for v in copies["value"].to_pylist()])
+    mean = np.average(values, axis=0, weights=copies["words"].to_numpy()).astype(np.float32)
+    return pa.table({"part": copies["part"][:1], "value": pa.array([mean.tobytes()], pa.binary())})
+
+
 def _ranked(text: bytes | None, ranks: dict[bytes, int], missing: int) -> np.ndarray:
     words = [*split_words(text), END]
     return np.fromiter((ranks.get(w, missing) for w in words), np.int32, len(words))

@@ -228,6 +228,21 @@ def test_scores_match_counts_and_beat_unigrams(spark, empty, monkeypatch):
     assert scoring.score_documents(empty.withColumn("held_out", F.lit(False))).count() == 0
 
 
+def test_every_training_document_shapes_the_model(spark):
+    texts = [" ".join(words(k, 12, "ab")) for k in range(9000)]
+
+    def scores(changed):
+        # another order of the same words leaves all counts as they are
+        rows = [(k, " ".join(reversed(t.split())) if k == changed else t, k < 20) for k, t in enumerate(texts)]
+        docs = spark.createDataFrame(rows, "doc_id long, text string, held_out boolean").coalesce(1)
+        found = scoring.score_documents(docs).where("held_out").orderBy("doc_id")
+        return [r.score for r in found.collect()]
+
+    before = scores(None)
+    assert before == scores(None)
+    assert before != scores(8999)
+
+
 def test_notices_are_found_in_long_texts(spark, docs, empty):
     known = spark.sql(f"SELECT * FROM {licenses.NOTICES}")
     filler = " ".join(words(9, 700))
