@@ -33,17 +33,28 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> D
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep one document of every group that shares at least 80 % of its five-word shingles.
 
-    Of rows that repeat a ``doc_id`` one stays; rows without one all stay.
+    The one with the smallest ``doc_id`` stays. Rows are judged by their texts: of
+    rows that repeat a ``doc_id`` those with different texts stay, and of equal ones
+    one. Rows without a ``doc_id`` all stay.
     """
-    groups = near_duplicates(docs, shingle_words=5, percent=80)
-    dropped = stored(groups.where("not kept").select("doc_id").distinct(), "dropped")
-    kept = join_narrow(docs, dropped, "doc_id", "left_anti")
-    repeated = stored(
-        docs.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").select("doc_id"),
-        "repeated",
+    # a name for each pair of id and text, the same whenever the table is read
+    named = docs.withColumn("_row", F.when(F.col("doc_id").isNotNull(), F.xxhash64("doc_id", "text")))
+    groups = near_duplicates(named.select(F.col("_row").alias("doc_id"), "text"), shingle_words=5, percent=80)
+    rows = stored(named.where("_row is not null").groupBy("_row", "doc_id").count(), "rows")
+    members = stored(
+        groups.where("doc_id is not null")
+        .select(F.col("doc_id").alias("_row"), F.col("component_id").alias("_group"))
+        .distinct()
+        .join(rows, "_row"),
+        "members",
     )
-    once = join_narrow(kept, repeated, "doc_id", "left_anti")
-    return once.union(join_narrow(kept, repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"]))
+    first = members.groupBy("_group").agg(F.min(F.struct("doc_id", "_row")).alias("first"))
+    dropped = stored(members.join(first.select("first._row"), "_row", "left_anti").select("_row"), "dropped")
+    kept = join_narrow(named, dropped, "_row", "left_anti")
+    repeated = stored(rows.where("count > 1").select("_row"), "repeated")
+    once = join_narrow(kept, repeated, "_row", "left_anti")
+    again = join_narrow(kept, repeated, "_row", "left_semi").dropDuplicates(["_row"])
+    return once.union(again).select(docs.columns)
 
 
 def mix_by_source(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

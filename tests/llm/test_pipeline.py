@@ -22,3 +22,11 @@ def test_pipeline_packs_what_the_stages_keep(spark, tmp_path):
     for _, apply in corpus_pipeline.STAGES:
         empty = apply(spark, empty, str(tmp_path))
         assert empty.count() == 0
+
+
+def test_rows_that_share_an_id_are_judged_by_their_texts(spark, tmp_path):
+    a, b, c = (" ".join(words(k, 60)) for k in (1, 2, 3))
+    rows = [(7, a), (5, a), (7, b), (8, c), (8, c), (9, a + " end"), (None, a), (None, a)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = corpus_pipeline.drop_near_duplicates(spark, docs, str(tmp_path)).collect()
+    assert sorted(map(tuple, found), key=str) == sorted([(5, a), (7, b), (8, c), (None, a), (None, a)], key=str)
