@@ -3,7 +3,7 @@
 For unit vectors cosine and Euclidean distance order pairs alike, so vectors
 are hashed with quantised random projections: ``PROJECTIONS`` of them make the
 bucket of a vector in each of ``TABLES`` tables. A pair at cosine 0.9 shares a
-bucket with probability 0.95, a pair at 0.95 with more than 0.999, unrelated
+bucket with probability 0.99, a pair at 0.92 with more than 0.999, unrelated
 vectors almost never. Pairs within a bucket are checked by their exact cosine.
 
 Equal vectors are compared once. Buckets of several vectors are cut into blocks
@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from sluice.llm.components import connected_components
 from sluice.llm.tables import join_narrow, stored
 
-TABLES = 160
+TABLES = 256
 PROJECTIONS = 20
 WIDTH = 2.0
 BLOCK = 512

@@ -34,6 +34,18 @@ def test_embedding_links_match_brute_force(spark, monkeypatch):
     assert embeddings.embedding_groups(table.limit(0)).count() == 0
 
 
+def test_pairs_just_above_the_threshold_share_a_bucket():
+    random = np.random.default_rng(2)
+    one, other = random.standard_normal((2, 4000, 64))
+    one /= np.linalg.norm(one, axis=1, keepdims=True)
+    other -= (one * other).sum(axis=1, keepdims=True) * one
+    other /= np.linalg.norm(other, axis=1, keepdims=True)
+    cosine = random.uniform(0.9, 0.92, (4000, 1))
+    other = cosine * one + np.sqrt(1 - cosine**2) * other
+    shared = (embeddings._bucket_keys(one) == embeddings._bucket_keys(other)).any(axis=1)
+    assert shared.mean() > 0.99
+
+
 RULES = [("net", "/", "block"), ("a.net", "/x", "allow"), ("b.a.net", "/", "block"), ("com", "/x/y", "block"),
          ("net", "/x", "allow"), (None, "/", "block")]
 URLS = ["http://a.net/x/1?q", "http://c.b.a.net/x", "HTTPS://A.NET", "http://a-b.net/#f", "http://xa.net/x", "x.com/x/y",
