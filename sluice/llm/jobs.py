@@ -7,6 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sluice.llm.compression import compress_vectors
 from sluice.llm.embeddings import embedding_groups
 from sluice.llm.fingerprints import (
     fingerprint,
@@ -23,6 +24,7 @@ from sluice.llm.scoring import score_documents
 from sluice.llm.tables import stored
 from sluice.llm.token_counts import line_token_counts
 from sluice.llm.urls import apply_url_rules
+from sluice.llm.whitening import whiten_vectors
 from sluice.llm.words import word_count
 from sluice.sources.tables import read_table
 
@@ -140,3 +142,14 @@ def document_line_tokens(
     """Tokens of every line of every document; ``tokenizers`` is TOKENIZER_DIR by default."""
     docs = read_table(spark, folder, "documents")
     return line_token_counts(docs, tokenizers or os.environ["TOKENIZER_DIR"], name)
+
+
+def embedding_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding vector as eight codebook entries, with the error that this leaves."""
+    return compress_vectors(read_table(spark, folder, "embeddings"))
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding vector along the first sixteen principal components, with unit variance."""
+    whitened = whiten_vectors(read_table(spark, folder, "embeddings"))
+    return whitened.withColumn("deviation", F.col("deviation").try_cast("long"))
