@@ -14,6 +14,9 @@ embeddings or page addresses:
 * ``neardup``       - groups of near-identical documents
 * ``scoring``       - log-likelihood of documents under a recurrent language model
 * ``language``      - the language of documents
+* ``compression``   - embedding vectors as codebook entries
+* ``whitening``     - embedding vectors along their principal components
+* ``chat``          - chat records of many layouts as training text with a loss mask
 * ``jobs``          - the operators applied to a folder of tables
 
 Functions that run inside Spark tasks travel with the task, so executors need

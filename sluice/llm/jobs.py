@@ -7,6 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sluice.llm.chat import digest_conversations, format_turns
 from sluice.llm.compression import compress_vectors
 from sluice.llm.embeddings import embedding_groups
 from sluice.llm.fingerprints import (
@@ -153,3 +154,9 @@ def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """Every embedding vector along the first sixteen principal components, with unit variance."""
     whitened = whiten_vectors(read_table(spark, folder, "embeddings"))
     return whitened.withColumn("deviation", F.col("deviation").try_cast("long"))
+
+
+def conversation_digests(conversations: DataFrame) -> DataFrame:
+    """Format conversations stored as one row per turn, and digest what can be read back of each."""
+    records = conversations.select("conv_id", "turn", F.to_variant_object(F.struct("role", "text")).alias("record"))
+    return digest_conversations(format_turns(records), "conv_id", ["turn", "place"])
