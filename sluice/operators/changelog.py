@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from sluice.operators.scan import Scan, running
+
 SOURCE_SCHEMA = "struct<connector:string,name:string,ts_ms:bigint,snapshot:string,db:string,table:string,server_id:bigint,pos:bigint>"
 
 
@@ -70,6 +72,22 @@ def apply_changes(changes: DataFrame, key: str) -> DataFrame:
     return last.where(F.col("_last.op") != "d").select("_last.after.*", "_last.pos")
 
 
+def row_versions(changes: DataFrame, key: str) -> DataFrame:
+    """Every version that each row of the table has had, with the change that ended it.
+
+    Each event but a delete starts a version, even if it alters nothing, and the key's
+    next event ends it. Events that share a ``pos`` are copies of one change. Result
+    columns: the fields of ``after``, ``pos`` and ``since_ms`` of the change that started
+    the version, ``next_pos`` and ``until_ms`` of the one that ended it, null for versions
+    still in place. Those versions are what :func:`apply_changes` returns.
+    """
+    rows = changes.select(change_key(key).alias("_k"), "pos", "op", "after", F.col("source_ts_ms").alias("since_ms"))
+    copies = running(rows, [Scan("prev", "pos", "_before")], ["pos"], ["_k"])
+    once = copies.where(F.col("_before").isNull() | (F.col("_before") != F.col("pos"))).drop("_before")
+    ended = running(once, [Scan("next", "pos", "next_pos"), Scan("next", "since_ms", "until_ms")], ["pos"], ["_k"])
+    return ended.where(F.col("op") != "d").select("after.*", "pos", "since_ms", "next_pos", "until_ms")
+
+
 def snapshot_as_changes(
     snapshot: DataFrame, row_columns: list[str], pos: int = 0, ts_ms: int | None = None
 ) -> DataFrame:

@@ -1,10 +1,13 @@
-"""Status intervals and cutting intervals at a daily boundary."""
+"""Status intervals and periods, cutting intervals at a daily boundary, and their overlap."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from sluice.functions.time import local_epoch_seconds
 from sluice.operators.scan import Scan, Segmentation, running
 
 
@@ -89,3 +92,61 @@ def split_at_day_boundary(
         F.col("_p.s").alias(start),
         F.col("_p.e").alias(end),
     )
+
+
+def status_periods(
+    df: DataFrame,
+    key: str,
+    status: str,
+    time: str,
+    order: str,
+    segments: Segmentation | None = None,
+    start: str = "start_time",
+    end: str = "end_time",
+) -> DataFrame:
+    """Merge runs of equal ``status`` into periods that neither overlap nor leave gaps.
+
+    Rows of a ``key`` follow the integral column ``order``, in which no value repeats.
+    A period lasts from the ``time`` of its first row (``start``) to that of the next
+    period (``end``), which is null for the last. Returns ``key``, ``order``, ``status``
+    and both times. Rows without ``key`` are dropped; ``status`` must not be null.
+    """
+    rows = df.select(key, order, status, F.col(time).alias(start))
+    seen = running(rows, [Scan("prev", status, "_before")], [order], [key], segments)
+    changes = seen.where(F.col("_before").isNull() | (F.col("_before") != F.col(status))).drop("_before")
+    return running(changes, [Scan("next", start, end)], [order], [key], segments)
+
+
+def peak_overlap(df: DataFrame, keys: Sequence[str], start: str, end: str) -> DataFrame:
+    """The greatest number of intervals of each group that hold the same moment.
+
+    Intervals reach from ``start`` up to, not including, ``end``, both TIMESTAMP_NTZ in
+    whole seconds. Returns ``keys``, ``peak``, ``peak_start`` (the first moment with that
+    many) and ``peak_seconds`` (how long there were that many in all). Groups of empty
+    intervals are left out.
+
+    Starts and ends are first added up by moment, so a group is never larger than the
+    seconds it spans, however many intervals it has.
+    """
+    edges = F.array(
+        F.struct(F.col(start).alias("at"), F.lit(1).alias("change")),
+        F.struct(F.col(end).alias("at"), F.lit(-1).alias("change")),
+    )
+    moments = (
+        df.select(*keys, F.explode(edges).alias("edge"))
+        .groupBy(*keys, F.col("edge.at").alias("at"))
+        .agg(F.sum("edge.change").alias("change"))
+    )
+    in_time = Window.partitionBy(*keys).orderBy("at")
+    seconds = local_epoch_seconds(F.lead("at").over(in_time)) - local_epoch_seconds(F.col("at"))
+    levels = moments.select(
+        *keys, "at", F.sum("change").over(in_time).alias("level"), seconds.alias("seconds")
+    )
+    by_level = levels.groupBy(*keys, "level").agg(F.min("at").alias("first"), F.sum("seconds").alias("seconds"))
+    peak = by_level.groupBy(*keys).agg(F.max(F.struct("level", "first", "seconds")).alias("peak"))
+    return peak.where("peak.level > 0").select(
+        *keys,
+        F.col("peak.level").alias("peak"),
+        F.col("peak.first").alias("peak_start"),
+        F.col("peak.seconds").alias("peak_seconds"),
+    )

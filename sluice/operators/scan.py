@@ -96,8 +96,9 @@ class Scan:
     ``kind`` is ``sum``, ``count``, ``max`` or ``min`` (over the rows up to and
     including the current one, or strictly before it when ``inclusive`` is
     false; ``count`` with no column counts rows), ``prev`` (the value of the
-    row just before, null for the first row of a key) or ``first`` (the value
-    of the key's first row).
+    row just before, null for the first row of a key), ``next`` (that of the row
+    just after, null for the last), ``last`` (the latest value that is not null, up
+    to and including the current row) or ``first`` (the value of the key's first row).
     """
 
     kind: str
@@ -114,6 +115,8 @@ def _summary(scan: Scan, order_key: Column, name: str) -> Column:
         "max": F.max(c),
         "min": F.min(c),
         "prev": F.max_by(c, order_key),
+        "next": F.min_by(c, order_key),
+        "last": F.max_by(c, F.when(c.isNotNull(), order_key)),
         "first": F.min_by(c, order_key),
     }[scan.kind]
     return agg.alias(name)
@@ -128,6 +131,8 @@ def _carry(scan: Scan, name: str, by_segment: Window) -> Column:
         "max": F.max(c).over(before),
         "min": F.min(c).over(before),
         "prev": F.lag(c).over(by_segment),
+        "next": F.lead(c).over(by_segment),
+        "last": F.last(c, ignorenulls=True).over(before),
         "first": F.first(c).over(before),
     }[scan.kind].alias(name)
 
@@ -148,6 +153,10 @@ def _combine(scan: Scan, carry: Column, has_earlier: Column, group: Window) -> C
         return F.least(carry, F.min(c).over(frame))
     if scan.kind == "prev":
         return F.when(F.row_number().over(group) == 1, carry).otherwise(F.lag(c).over(group))
+    if scan.kind == "next":
+        return F.when(F.lead(F.lit(1)).over(group).isNull(), carry).otherwise(F.lead(c).over(group))
+    if scan.kind == "last":
+        return F.coalesce(F.last(c, ignorenulls=True).over(frame), carry)
     if scan.kind == "first":
         whole = group.rowsBetween(Window.unboundedPreceding, Window.currentRow)
         return F.when(has_earlier, carry).otherwise(F.first(c).over(whole))

@@ -112,3 +112,25 @@ def level_stats(df: DataFrame, keys: Sequence[str], time: str, size: int, value:
         .withColumn("window_start", to_instant(F.col("_ws")))
         .drop("_ws")
     )
+
+
+def silences(df: DataFrame, key: str, time: str, gap: int, latest: Column) -> DataFrame:
+    """Stretches of more than ``gap`` seconds between neighbouring rows of a ``key``.
+
+    Returns ``key``, ``last_ts``, ``next_ts`` and ``seconds``. A key whose last row is more
+    than ``gap`` before ``latest`` gives one more row with a null ``next_ts``. Rows without
+    ``key`` are left out; order and repeats don't matter.
+
+    Rows in one ``gap``-wide bucket of time are never too far apart, so the first and last
+    time of each bucket say all. They come from a partial aggregate, and the busiest key
+    has one row for each bucket left to compare.
+    """
+    spans = (
+        df.where(F.col(key).isNotNull())
+        .groupBy(key, floor_to(F.col(time), gap).alias("_bucket"))
+        .agg(F.min(time).alias("_first"), F.max(time).alias("last_ts"))
+    )
+    in_time = Window.partitionBy(key).orderBy("_bucket")
+    found = spans.select(key, "last_ts", F.lead("_first").over(in_time).alias("next_ts"))
+    seconds = F.coalesce("next_ts", latest) - F.col("last_ts")
+    return found.withColumn("seconds", seconds).where(F.col("seconds") > gap)

@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from sluice.operators.changelog import apply_changes, decode_changes
-from sluice.sources.tables import read_table
+from sluice.operators.changelog import apply_changes, decode_changes, row_versions
+from sluice.sources.tables import read_table, written
 
 SENSOR_ROW = "struct<id:string,ts:bigint,vc:int>"
 
@@ -29,6 +30,22 @@ def change_log_apply(
     )
 
 
+def change_log_history(
+    spark: SparkSession, folder: str, db: str = "plant", table: str = "water_sensor"
+) -> DataFrame:
+    """Every version of every row of ``db.table`` with the time it was valid.
+
+    The table as of any moment is the rows with ``valid_from`` at or before it and
+    ``valid_to`` after it or null. Decoded changes are written once, as cutting the log
+    into segments and following it both need them.
+    """
+    changes = change_log_decode(spark, folder, db, table).select("op", "before", "after", "pos", "source_ts_ms")
+    return row_versions(written(changes, "changes"), "id").select(
+        "id", "ts", "vc", "pos", "next_pos",
+        F.timestamp_millis("since_ms").alias("valid_from"), F.timestamp_millis("until_ms").alias("valid_to"),
+    )
+
+
 # DuckDB statements of the change-log jobs, for tests.
 CHANGE_LOG_DECODE_SQL = """
 SELECT event_seq, value->>'$.op' AS op,
@@ -46,3 +63,13 @@ SELECT after.id AS id, after.ts AS ts, after.vc AS vc, pos FROM (
                                ORDER BY pos DESC) AS rn
   FROM ({CHANGE_LOG_DECODE_SQL})) WHERE rn = 1 AND op <> 'd'
 """
+CHANGE_LOG_HISTORY_SQL = f"""
+SELECT after.id AS id, after.ts AS ts, after.vc AS vc, pos, next_pos,
+       make_timestamptz(source_ts_ms * 1000) AS valid_from, make_timestamptz(until_ms * 1000) AS valid_to
+FROM (SELECT *, lead(pos) OVER w AS next_pos, lead(source_ts_ms) OVER w AS until_ms FROM (
+    SELECT DISTINCT ON (key, pos) * FROM (
+      SELECT *, CASE WHEN op = 'd' THEN before.id ELSE after.id END AS key FROM ({CHANGE_LOG_DECODE_SQL}))
+    WHERE key IS NOT NULL)
+  WINDOW w AS (PARTITION BY key ORDER BY pos))
+WHERE op <> 'd'
+"""

@@ -7,12 +7,14 @@ form one arrival order by ``seq``, openings first on equal ``seq``.
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sluice.functions.time import floor_to, to_instant
 from sluice.operators import joins as J
-from sluice.operators.scan import Segmentation, segment
+from sluice.operators.scan import Scan, Segmentation, running, segment
 from sluice.sources.tables import read_table
 
 WINDOW_SECONDS = 5
@@ -111,6 +113,40 @@ def gate_join_hourly(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def gate_opening_volumes(spark: SparkSession, folder: str) -> DataFrame:
+    """Flows and volume of every gate opening until the gate opened again.
+
+    A flow belongs to the latest opening at or before it, however long ago. Repeated
+    deliveries count once, arrival order doesn't matter, and openings without a flow stay.
+    Flows are added up by second first; openings and flows then form one feed in time, on
+    which each flow meets the opening that the segmented scan carries along.
+    """
+    left, right = _sides(spark, folder)
+    segments = segment(left.select("ts").unionByName(right.select("ts")), "ts")
+    openings = left.select("key", "ts").distinct().withColumn("opened_ts", F.col("ts"))
+    flows = (
+        right.select("key", "ts", "v")
+        .distinct()
+        .groupBy("key", "ts")
+        .agg(F.count("*").alias("flows"), F.sum(F.col("v").cast("long")).alias("volume"))
+    )
+    feed = openings.unionByName(flows, allowMissingColumns=True).withColumn("_flow", F.col("opened_ts").isNull())
+    # openings come first within a second
+    owned = running(feed, [Scan("last", "opened_ts", "_opening")], ["ts", "_flow"], ["key"], segments)
+    volumes = (
+        owned.where("_opening is not null")
+        .groupBy("key", F.col("_opening").alias("opened_ts"))
+        .agg(
+            F.coalesce(F.sum("flows"), F.lit(0)).alias("flows"),
+            F.coalesce(F.sum("volume"), F.lit(0)).alias("volume"),
+        )
+    )
+    by_opening = replace(segments, column="opened_ts")
+    return running(volumes, [Scan("next", "opened_ts", "next_ts")], ["opened_ts"], ["key"], by_opening).select(
+        "key", "opened_ts", "next_ts", "flows", "volume"
+    )
+
+
 # DuckDB statements of the gate jobs, for tests.
 WINDOW_JOIN_SQL = """
 SELECT l.seq AS left_seq, r.seq AS right_seq, l.key, l.ts AS left_ts, r.ts AS right_ts, r.v,
@@ -152,3 +188,11 @@ SELECT key, to_timestamp(left_ts - left_ts % 3600) AS hour, count(*) AS pairs,
        count(DISTINCT left_seq) AS openings, CAST(sum(v) AS BIGINT) AS volume
 FROM ({INTERVAL_JOIN_SQL}) GROUP BY ALL
 """
+GATE_OPENING_VOLUMES_SQL = """
+WITH o AS (SELECT key, ts, lead(ts) OVER (PARTITION BY key ORDER BY ts) AS next_ts
+           FROM (SELECT DISTINCT key, ts FROM gate_openings WHERE key IS NOT NULL)),
+f AS (SELECT DISTINCT key, ts, v FROM gate_flows)
+SELECT o.key, o.ts AS opened_ts, o.next_ts, count(f.ts) AS flows, CAST(coalesce(sum(f.v), 0) AS BIGINT) AS volume
+FROM o LEFT JOIN f ON f.key = o.key AND f.ts >= o.ts AND (o.next_ts IS NULL OR f.ts < o.next_ts)
+GROUP BY ALL
+"""

@@ -33,11 +33,15 @@ def readings(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "water_readings")
 
 
+def _complete(spark: SparkSession, folder: str) -> DataFrame:
+    """Readings with an id and a level."""
+    rows = readings(spark, folder).select("seq", "id", "ts", "vc")
+    return rows.where(F.col("id").isNotNull() & F.col("vc").isNotNull())
+
+
 def _keyed(spark: SparkSession, folder: str) -> tuple[DataFrame, Segmentation]:
     """Readings with an id and a level, and a segmentation of their arrival order."""
-    raw = readings(spark, folder)
-    rows = raw.select("seq", "id", "ts", "vc").where(F.col("id").isNotNull() & F.col("vc").isNotNull())
-    return rows, segment(raw, "seq")
+    return _complete(spark, folder), segment(readings(spark, folder), "seq")
 
 
 def project_sensor_id(spark: SparkSession, folder: str) -> DataFrame:
@@ -149,15 +153,25 @@ def sensor_latest_reading(spark: SparkSession, folder: str) -> DataFrame:
 
 def sensor_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Per sensor: number of readings and the 64-bit total of their levels."""
-    rows, _ = _keyed(spark, folder)
+    rows = _complete(spark, folder)
     return rows.groupBy("id").agg(
         F.count(F.lit(1)).alias("readings"), F.sum(F.col("vc").cast("long")).alias("total")
     )
 
 
+def sensor_outages(spark: SparkSession, folder: str, gap: int = 86400) -> DataFrame:
+    """Stretches of more than ``gap`` seconds in which a sensor sent nothing.
+
+    A sensor that has been silent for longer than that at the latest time of the whole
+    table gets a row without ``next_ts``.
+    """
+    rows = readings(spark, folder)
+    return W.silences(rows, "id", "ts", gap, latest=rows.agg(F.max("ts")).scalar())
+
+
 def sensor_hourly_levels(spark: SparkSession, folder: str) -> DataFrame:
     """Per sensor and UTC hour: count, min, max and mean level."""
-    rows, _ = _keyed(spark, folder)
+    rows = _complete(spark, folder)
     return W.level_stats(rows, ["id"], "ts", 3600, "vc").select(
         "id", "window_start", "n", "min_vc", "max_vc", "avg_vc"
     )
@@ -300,7 +314,7 @@ def approx_level_quantiles_daily(
     ``percentile_approx`` returns values that occur in the data, within a rank
     error of ``n / accuracy``, from a mergeable sketch per group.
     """
-    rows, _ = _keyed(spark, folder)
+    rows = _complete(spark, folder)
     return (
         rows.groupBy("id", utc_day(F.col("ts")).alias("day"))
         .agg(
@@ -460,3 +474,9 @@ SLIDING_TOP_N_SQL = _ranked_sql(
     "count DESC, vc ASC",
     2,
 )
+SENSOR_OUTAGES_SQL = """
+SELECT id, ts AS last_ts, next_ts, coalesce(next_ts, (SELECT max(ts) FROM water_readings)) - ts AS seconds
+FROM (SELECT id, ts, lead(ts) OVER (PARTITION BY id ORDER BY ts) AS next_ts
+      FROM (SELECT DISTINCT id, ts FROM water_readings WHERE id IS NOT NULL))
+WHERE coalesce(next_ts, (SELECT max(ts) FROM water_readings)) - ts > 86400
+"""

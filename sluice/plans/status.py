@@ -23,8 +23,8 @@ from sluice.sources.tables import read_table
 SHIFT_START_SECONDS = 8 * 3600  # the daily shift boundary, 08:00:00
 
 
-
-def _shift_start() -> Column:
+def shift_start() -> Column:
+    """How long after midnight a shift day starts."""
     return F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), F.lit(SHIFT_START_SECONDS))
 
 
@@ -104,13 +104,13 @@ def equipment_status_timeline_as_of(
     Such an interval is cut at every 08:00 inside it, on any day; all other
     intervals stay whole.
     """
-    boundary = F.lit(as_of_date).cast("timestamp_ntz") + _shift_start()
+    boundary = F.lit(as_of_date).cast("timestamp_ntz") + shift_start()
     return _timeline(spark, folder, _spans(boundary))
 
 
 def equipment_status_timeline_live(spark: SparkSession, folder: str) -> DataFrame:
     """The timeline guarded by today's date: only intervals spanning 08:00 today are cut."""
-    boundary = F.current_date().cast("timestamp_ntz") + _shift_start()
+    boundary = F.current_date().cast("timestamp_ntz") + shift_start()
     return _timeline(spark, folder, _spans(boundary))
 
 
@@ -124,7 +124,7 @@ def status_time_by_shift_day(spark: SparkSession, folder: str) -> DataFrame:
         F.col("start_time") < F.col("end_time")
     )
     return (
-        pieces.withColumn("shift_day", (F.col("start_time") - _shift_start()).cast("date"))
+        pieces.withColumn("shift_day", (F.col("start_time") - shift_start()).cast("date"))
         .groupBy("EqpID", "shift_day", "Status")
         .agg(
             F.sum(local_epoch_seconds(F.col("end_time")) - local_epoch_seconds(F.col("start_time"))).alias("seconds"),

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from sluice.session import new_work_dir
+
 
 def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
@@ -16,3 +18,14 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     should select and filter right after reading and let Catalyst do the rest.
     """
     return spark.read.parquet(table_path(folder, name))
+
+
+def written(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` to a new folder under the shared work folder and read it back.
+
+    For rows that a job needs more than once and that are costly to make, such as
+    parsed messages.
+    """
+    path = new_work_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

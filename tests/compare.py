@@ -67,10 +67,29 @@ def duck_rows(con, sql: str, columns, json_cols=()) -> Counter:
     return out
 
 
+def _close(a, b) -> bool:
+    """Equal, or floats that the same sum in another order can give."""
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(map(_close, a, b))
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=2e-9)
+    return a == b
+
+
+def _drop_close(missing: Counter, extra: Counter) -> None:
+    """Remove rows that differ only because rounding fell to either side of a half."""
+    for row in list(missing):
+        twin = next((other for other in extra if missing[row] == extra[other] and _close(row, other)), None)
+        if twin is not None:
+            del missing[row], extra[twin]
+
+
 def assert_same(df: DataFrame, con, sql: str, json_cols=()):
     a = spark_rows(df, json_cols)
     b = duck_rows(con, sql, df.columns, json_cols)
     missing, extra = b - a, a - b
+    if len(missing) == len(extra) < 100:
+        _drop_close(missing, extra)
     assert not missing and not extra, (
         f"{sum(a.values())} spark rows vs {sum(b.values())} duckdb rows; "
         f"missing {list(missing.items())[:3]}; extra {list(extra.items())[:3]}"

@@ -17,7 +17,8 @@ from sluice.operators import joins as J
 from sluice.operators import lateness as L
 from sluice.operators import running as R
 from sluice.operators import windows as W
-from sluice.operators.intervals import split_at_day_boundary, status_intervals
+from sluice.operators.asof import join_latest
+from sluice.operators.intervals import peak_overlap, split_at_day_boundary, status_intervals
 from sluice.operators.messages import (
     body_members,
     parse_status_messages,
@@ -250,3 +251,42 @@ def test_segments_resist_outlying_order_values(spark):
         acc[k] = acc.get(k, 0) + v
         expected[s] = acc[k]
     assert out == expected
+
+
+@pytest.mark.parametrize("rows_per_segment", [1, 3, 1000])
+def test_scan_of_next_and_last_values(spark, rows_per_segment):
+    rows = [("a", 1, None), ("a", 2, 5), ("a", 3, None), ("a", 9, None), ("a", 10, 7), ("b", 4, None), (None, 5, 1)]
+    df = spark.createDataFrame(rows, "k string, t long, v int")
+    out = running(df, [Scan("next", "t", "after"), Scan("last", "v", "seen")], ["t"], ["k"], rows_per_segment=rows_per_segment)
+    assert sorted((r.k, r.t, r.after, r.seen) for r in out.collect()) == [
+        ("a", 1, 2, None), ("a", 2, 3, 5), ("a", 3, 9, 5), ("a", 9, 10, 5), ("a", 10, None, 7), ("b", 4, None, None)
+    ]
+
+
+@pytest.mark.parametrize("rows_per_segment", [1, 1000])
+def test_join_latest_takes_the_latest_row_of_any_age(spark, rows_per_segment):
+    left = spark.createDataFrame([(1, "a", 5), (2, "a", 500), (3, "a", 4), (4, "b", 9), (5, None, 9)], "n int, k string, t long")
+    right = spark.createDataFrame([("a", 5, 1, "old"), ("a", 5, 2, "new"), ("a", 6, 0, None), ("c", 1, 1, "c")], "k string, t long, o int, v string")
+    spark.conf.set("sluice.scan.rowsPerSegment", str(rows_per_segment))
+    try:
+        found = join_latest(left, right, "k", "t", ["v"], tie="o").collect()
+    finally:
+        spark.conf.unset("sluice.scan.rowsPerSegment")
+    assert sorted((r.n, r.v) for r in found) == [(1, "new"), (2, None), (3, None), (4, None)]
+
+
+def test_peak_overlap_counts_moments_not_ends(spark):
+    def at(minute):
+        return T(2024, 4, 2, 9, minute)
+
+    rows = [("x", at(0), at(10)), ("x", at(10), at(20)), ("x", at(5), at(15)), ("x", at(30), at(31)), ("x", at(30), at(31)),
+            ("y", at(7), at(7))]
+    found = peak_overlap(spark.createDataFrame(rows, "k string, s timestamp_ntz, e timestamp_ntz"), ["k"], "s", "e")
+    assert [tuple(r) for r in found.collect()] == [("x", 2, at(5), 660)]
+
+
+def test_silences_exclude_exactly_the_gap(spark):
+    rows = [("a", 0), ("a", 10), ("a", 21), ("a", 21), ("b", 30), ("c", 19), (None, 40)]
+    df = spark.createDataFrame(rows, "k string, t long")
+    found = W.silences(df, "k", "t", 10, latest=F.lit(31))
+    assert sorted(tuple(r) for r in found.collect()) == [("a", 10, 21, 11), ("c", 19, None, 12)]

@@ -13,7 +13,7 @@ import re
 
 import pytest
 
-from sluice.plans import changes, gates, lines, logs, readings, status, telemetry
+from sluice.plans import changes, gates, lines, logs, periods, readings, status, telemetry
 
 BATCH_JOBS = [
     status.equipment_status_timeline, status.equipment_status_timeline_as_of, status.status_message_quarantine,
@@ -31,6 +31,9 @@ BATCH_JOBS = [
     readings.tumbling_summary, readings.window_top_n, readings.approx_distinct_sensors_hourly,
     readings.approx_level_quantiles_daily, readings.approx_top_levels, readings.sensor_latest_reading,
     logs.word_count, logs.running_word_count,
+    periods.equipment_status_history, periods.equipment_stoppages, periods.line_peak_stops,
+    periods.telemetry_by_status, telemetry.telemetry_outliers, changes.change_log_history,
+    gates.gate_opening_volumes, readings.sensor_outages,
 ]
 
 FORBIDDEN = ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin", "PythonUDF")
