@@ -55,6 +55,13 @@ def change_key(key: str):
     return F.when(F.col("op") == "d", F.col(f"before.{key}")).otherwise(F.col(f"after.{key}"))
 
 
+def keyed_changes(changes: DataFrame, key: str) -> DataFrame:
+    """Changes as ``_k`` (the row key) and ``event`` (``op``, ``after`` and ``pos``); those without a key are dropped."""
+    return changes.select(change_key(key).alias("_k"), F.struct("op", "after", "pos").alias("event")).where(
+        F.col("_k").isNotNull()
+    )
+
+
 def apply_changes(changes: DataFrame, key: str) -> DataFrame:
     """The table after all changes: per key, the event with the greatest ``pos`` decides.
 

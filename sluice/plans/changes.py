@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sluice.operators.changelog import apply_changes, decode_changes, row_versions
+from sluice.operators.changelog import decode_changes, keyed_changes, row_versions
+from sluice.session import new_work_dir
+from sluice.sources.keyed import KeyedTable
 from sluice.sources.tables import read_table, written
 
 SENSOR_ROW = "struct<id:string,ts:bigint,vc:int>"
@@ -21,13 +23,29 @@ def change_log_decode(
     )
 
 
+def table_copy(folder: str) -> KeyedTable:
+    """A stored copy of a table: for each row key the event with the greatest log position.
+
+    Deletes stay as such, so that an older event that arrives later can't bring a row back.
+    """
+    return KeyedTable(folder, ["_k"], [F.max_by("event", F.col("event.pos")).alias("event")])
+
+
+def present_rows(copy: DataFrame) -> DataFrame:
+    """The rows that a :func:`table_copy` has now."""
+    return copy.where("event.op <> 'd'").select("event.after.id", "event.after.ts", "event.after.vc", "event.pos")
+
+
 def change_log_apply(
-    spark: SparkSession, folder: str, db: str = "plant", table: str = "water_sensor"
+    spark: SparkSession, folder: str, db: str = "plant", table: str = "water_sensor", root: str | None = None
 ) -> DataFrame:
-    """The table ``db.table`` as of the end of the log: one row per present id."""
-    return apply_changes(change_log_decode(spark, folder, db, table), "id").select(
-        "id", "ts", "vc", "pos"
-    )
+    """Merge the change log into a stored copy of ``db.table`` and return its present rows.
+
+    The copy in ``root`` is created if missing. Merging the same events again changes nothing.
+    """
+    copy = table_copy(f"{root or new_work_dir(spark, 'change_log_apply')}/table")
+    copy.merge(keyed_changes(change_log_decode(spark, folder, db, table), "id"), copy.next_version(spark))
+    return present_rows(copy.read(spark))
 
 
 def change_log_history(

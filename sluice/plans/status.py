@@ -10,6 +10,7 @@ time reports and a current-status table.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -55,8 +56,13 @@ def _timeline(spark: SparkSession, folder: str, cut_when) -> DataFrame:
     return timeline_pieces(messages, segments, cut_when)
 
 
-def timeline_pieces(messages: DataFrame, segments=None, cut_when=None) -> DataFrame:
-    """The timeline of valid parsed ``messages``, one row per piece of an interval."""
+def timeline_pieces(
+    messages: DataFrame, segments=None, cut_when=None, keep: Sequence[str] = ()
+) -> DataFrame:
+    """The timeline of valid parsed ``messages``, one row per piece of an interval.
+
+    ``keep`` names further columns of the closing message to return.
+    """
     intervals = status_intervals(
         messages, key="EqpID", status="EqpStatus", time="put_time",
         order="msg_offset", segments=segments,
@@ -76,7 +82,7 @@ def timeline_pieces(messages: DataFrame, segments=None, cut_when=None) -> DataFr
     )
     return pieces.select(
         "msg_offset", "piece", "EqpID", "Status", "start_time", "end_time",
-        value.alias("value"),
+        value.alias("value"), *keep,
     )
 
 

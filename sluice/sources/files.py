@@ -78,3 +78,29 @@ def write_dated_text(
     """Keep archiving a stream with :func:`dated_text_writer`, in new files every ``trigger_seconds``."""
     writer = dated_text_writer(stream, path, checkpoint, date, max_records_per_file)
     return writer.trigger(processingTime=f"{trigger_seconds} seconds").start()
+
+
+def file_system(spark: SparkSession, path: str):
+    """The Hadoop path and file system of ``path``, which may be in any store that Spark reads."""
+    location = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return location, location.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def child_numbers(spark: SparkSession, folder: str, prefix: str, complete: bool = False) -> list[int]:
+    """Numbers of the folders ``<prefix><number>`` in ``folder``, with ``complete`` only of finished writes."""
+    location, files = file_system(spark, folder)
+    if not files.exists(location):
+        return []
+    found = []
+    for child in files.listStatus(location):
+        name = child.getPath().getName()
+        done = not complete or files.exists(file_system(spark, f"{folder}/{name}/_SUCCESS")[0])
+        if name.startswith(prefix) and done:
+            found.append(int(name.removeprefix(prefix)))
+    return found
+
+
+def delete_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the caller made in this run."""
+    location, files = file_system(spark, path)
+    files.delete(location, True)

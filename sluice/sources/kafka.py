@@ -15,28 +15,41 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+EARLIEST = -2  # how the connector writes "from the first message" for one partition
+
+
+def starting_offsets(topic: str, start: str | Mapping[int, int], partitions: int | None = None) -> str:
+    """The connector's start position: ``start`` as it is, or JSON with an offset for every partition.
+
+    The connector refuses a mapping that leaves partitions out, so those start from their
+    first message.
+    """
+    if isinstance(start, str):
+        return start
+    if partitions is None or any(not 0 <= p < partitions for p in start):
+        raise ValueError("start offsets need the number of partitions of the topic, and partitions below it")
+    return json.dumps({topic: {str(p): int(start.get(p, EARLIEST)) for p in range(partitions)}})
+
+
 def read_kafka(
     spark: SparkSession,
     servers: str,
     topic: str,
     start: str | Mapping[int, int] = "earliest",
     options: Mapping[str, str] | None = None,
+    partitions: int | None = None,
 ) -> DataFrame:
     """Stream ``topic`` as ``kafka_partition, msg_offset, msg_key, value, kafka_ts``.
 
     ``start`` is ``earliest``, ``latest`` or a mapping from partition to a
-    start offset; partitions missing from the mapping start from the earliest
-    offset (``-2``), so list every partition of the topic.
+    start offset; with a mapping give the topic's number of ``partitions``, as those left
+    out start from their first message.
     """
-    if isinstance(start, Mapping):
-        starting = json.dumps({topic: {str(p): int(o) for p, o in start.items()}})
-    else:
-        starting = start
     reader = (
         spark.readStream.format("kafka")
         .option("kafka.bootstrap.servers", servers)
         .option("subscribe", topic)
-        .option("startingOffsets", starting)
+        .option("startingOffsets", starting_offsets(topic, start, partitions))
         .option("failOnDataLoss", "true")
     )
     for k, v in (options or {}).items():
@@ -50,11 +63,6 @@ def read_kafka(
     )
 
 
-def partition_offsets(topic_partitions: int, given: Mapping[int, int]) -> dict[int, int]:
-    """Start offsets for every partition: the given ones, ``-2`` (earliest) for the rest."""
-    return {p: int(given.get(p, -2)) for p in range(topic_partitions)}
-
-
 def kafka_writer(df: DataFrame, servers: str, topic: str, checkpoint: str, key: str | None = None):
     """A stream writer publishing ``value`` (and optionally ``key``) to ``topic``.
 

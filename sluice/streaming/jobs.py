@@ -15,19 +15,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from sluice.operators.changelog import change_key, decode_changes
+from sluice.operators.changelog import decode_changes, keyed_changes
 from sluice.operators.parsing import split_readings
 from sluice.operators.running import detect_jumps, running_row_count
 from sluice.operators.transforms import threshold_alerts
 from sluice.operators.words import tokenize
-from sluice.plans.changes import SENSOR_ROW
+from sluice.plans.changes import SENSOR_ROW, present_rows, table_copy
 from sluice.session import new_work_dir
 from sluice.sources.files import dated_text_writer, read_text
+from sluice.sources.keyed import CHANGED_BY, KeyedTable
 from sluice.streaming.runner import (
     BATCH,
-    batch_sink,
     follow_order,
-    latest_per_key,
+    merging,
     read_batches,
     read_state,
     run_to_completion,
@@ -61,25 +61,13 @@ def _locations(spark: SparkSession, name: str, root: str | None) -> Locations:
 
 
 def sensor_totals_stream(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
-    """Per-sensor reading count and level total, updated per micro-batch.
-
-    A streaming aggregation in update mode keeps the totals in the state
-    store; every micro-batch writes the changed sensors, and the table is
-    each sensor's latest update.
-    """
+    """Per-sensor reading count and level total in a keyed table, updated per micro-batch."""
     loc = _locations(spark, "sensor_totals", root)
-    totals = (
-        table_stream(spark, folder, "water_readings")
-        .where(F.col("id").isNotNull() & F.col("vc").isNotNull())
-        .groupBy("id")
-        .agg(F.count(F.lit(1)).alias("readings"), F.sum(F.col("vc").cast("long")).alias("total"))
-    )
-    run_to_completion(
-        totals.writeStream.outputMode("update")
-        .option("checkpointLocation", loc.checkpoint)
-        .foreachBatch(batch_sink(loc.output()))
-    )
-    return latest_per_key(read_batches(spark, loc.output()), ["id"]).select("id", "readings", "total")
+    rows = table_stream(spark, folder, "water_readings").where("id is not null and vc is not null")
+    counted = rows.select("id", F.lit(1).cast("long").alias("readings"), F.col("vc").cast("long").alias("total"))
+    table = KeyedTable(loc.output(), ["id"], [F.sum("readings").alias("readings"), F.sum("total").alias("total")])
+    run_to_completion(merging(counted, table, loc.checkpoint))
+    return table.read(spark).drop(CHANGED_BY)
 
 
 def jump_alerts_stream(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
@@ -91,12 +79,12 @@ def jump_alerts_stream(spark: SparkSession, folder: str, root: str | None = None
     loc = _locations(spark, "jump_alerts", root)
 
     def step(batch: DataFrame, batch_id: int) -> None:
-        before = follow_order(batch, "seq", loc.root, batch_id)
-        rows = batch.select("seq", "id", "ts", "vc").where("id is not null and vc is not null")
-        alerts = detect_jumps(with_last_rows(rows, "id", "seq", loc.root, batch_id), "id", "vc", "seq")
-        if before is not None:
-            alerts = alerts.where(F.col("seq") > before)
+        batch = batch.select("seq", "id", "ts", "vc").persist()
+        follow_order(batch, "seq", loc.root, batch_id)
+        rows = batch.where("id is not null and vc is not null")
+        alerts = detect_jumps(with_last_rows(rows, "id", "seq", loc.root, batch_id), "id", "vc", "seq").where("_new")
         write_batch(alerts.select("seq", "id", "ts", "current", "previous"), loc.output(), batch_id)
+        batch.unpersist()
 
     run_to_completion(
         table_stream(spark, folder, "water_readings")
@@ -128,24 +116,20 @@ def threshold_alerts_stream(spark: SparkSession, folder: str, root: str | None =
     return read_batches(spark, alerts_out).select("seq", "id", "ts", "vc", "message")
 
 
+def _word_counts(root: str) -> KeyedTable:
+    return KeyedTable(Locations(root).output(), ["word"], [F.sum("count").alias("count")])
+
+
 def _word_count_writer(spark: SparkSession, folder: str, loc: Locations):
-    counts = (
-        tokenize(table_stream(spark, folder, "log_lines"))
-        .groupBy("word")
-        .agg(F.count(F.lit(1)).alias("count"))
-    )
-    return (
-        counts.writeStream.outputMode("update")
-        .option("checkpointLocation", loc.checkpoint)
-        .foreachBatch(batch_sink(loc.output()))
-    )
+    words = tokenize(table_stream(spark, folder, "log_lines")).select("word", F.lit(1).cast("long").alias("count"))
+    return merging(words, _word_counts(loc.root), loc.checkpoint)
 
 
 def resumable_word_count(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
-    """Word counts over a stream of log lines, with totals kept in the checkpoint.
+    """Word counts over a stream of log lines, with totals in a keyed table.
 
     Processes the available input and stops; restarting on the same ``root``
-    restores totals and position, so no line counts twice or is skipped.
+    continues from totals and position, so no line counts twice or is skipped.
     """
     loc = _locations(spark, "word_count", root)
     run_to_completion(_word_count_writer(spark, folder, loc))
@@ -155,14 +139,13 @@ def resumable_word_count(spark: SparkSession, folder: str, root: str | None = No
 def start_word_count(
     spark: SparkSession, folder: str, root: str, trigger: str = WORD_COUNT_TRIGGER
 ) -> StreamingQuery:
-    """Run the word count continuously, checkpointing and emitting every ``trigger``."""
+    """Run the word count continuously, checkpointing and updating the table every ``trigger``."""
     return _word_count_writer(spark, folder, Locations(root)).trigger(processingTime=trigger).start()
 
 
 def word_count_table(spark: SparkSession, root: str) -> DataFrame:
-    """The current word counts written by a word-count job under ``root``."""
-    loc = Locations(root)
-    return latest_per_key(read_batches(spark, loc.output()), ["word"]).select("word", "count")
+    """The current word counts of a word-count job under ``root``."""
+    return _word_counts(root).read(spark).drop(CHANGED_BY)
 
 
 def change_log_apply_stream(
@@ -171,28 +154,13 @@ def change_log_apply_stream(
 ) -> DataFrame:
     """Keep a copy of ``db.table`` current by merging the change log per micro-batch.
 
-    The state store keeps, per key, the event with the greatest log position
-    seen so far (deletes included), so an older event never overwrites a
-    newer one and a delete stays applied. Each micro-batch writes the keys it
-    changed; the table is each key's latest state, without deleted keys.
+    See :func:`sluice.plans.changes.table_copy` for what the copy holds.
     """
     loc = _locations(spark, "change_log_apply", root)
     events = table_stream(spark, folder, "cdc_events").select("event_seq", "value")
-    last = (
-        decode_changes(events, SENSOR_ROW, db, table)
-        .withColumn("_k", change_key("id"))
-        .where(F.col("_k").isNotNull())
-        .groupBy("_k")
-        .agg(F.max_by(F.struct("op", "after", "pos"), F.col("pos")).alias("e"))
-        .select("_k", "e.op", "e.after", "e.pos")
-    )
-    run_to_completion(
-        last.writeStream.outputMode("update")
-        .option("checkpointLocation", loc.checkpoint)
-        .foreachBatch(batch_sink(loc.output()))
-    )
-    current = latest_per_key(read_batches(spark, loc.output()), ["_k"], order="pos")
-    return current.where(F.col("op") != "d").select("after.id", "after.ts", "after.vc", "pos")
+    copy = table_copy(loc.output())
+    run_to_completion(merging(keyed_changes(decode_changes(events, SENSOR_ROW, db, table), "id"), copy, loc.checkpoint))
+    return present_rows(copy.read(spark))
 
 
 def resumable_row_count(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:

@@ -21,9 +21,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from sluice.sources.files import child_numbers, delete_folder, file_system
+from sluice.sources.keyed import KeyedTable
 from sluice.sources.tables import table_path
 
 BATCH = "batch"
+_made: set[str] = set()  # state folders that this process wrote
 
 
 def table_stream(
@@ -40,17 +43,12 @@ def table_stream(
     reader = spark.readStream.schema(spark.read.parquet(path).schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    location, files = _file_system(spark, path)
+    location, files = file_system(spark, path)
     if files.getFileStatus(location).isFile():
         return reader.option("pathGlobFilter", f"{name}.parquet").parquet(folder)
     return reader.parquet(path)
 
 
-def _file_system(spark: SparkSession, path: str):
-    location = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    return location, location.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-
-
 def state_path(root: str, part: str, batch_id: int) -> str:
     return f"{root}/state/{part}/{BATCH}={batch_id}"
 
@@ -63,45 +61,60 @@ def read_state(spark: SparkSession, root: str, part: str, batch_id: int, schema)
 
 
 def write_state(df: DataFrame, root: str, part: str, batch_id: int) -> None:
-    df.write.mode("overwrite").parquet(state_path(root, part, batch_id))
+    """Leave state for the next micro-batch.
+
+    The state before stays, as this micro-batch may be tried again; older state that this
+    process wrote is deleted.
+    """
+    path = state_path(root, part, batch_id)
+    df.write.mode("overwrite").parquet(path)
+    _made.add(path)
+    old = state_path(root, part, batch_id - 2)
+    if old in _made:
+        delete_folder(df.sparkSession, old)
+        _made.remove(old)
 
 
 def last_batch(spark: SparkSession, root: str, part: str) -> int | None:
     """The last micro-batch that left state under ``part``, which every batch must write."""
-    location, files = _file_system(spark, f"{root}/state/{part}")
-    if not files.exists(location):
-        return None
-    names = [status.getPath().getName() for status in files.listStatus(location)]
-    return max((int(n.removeprefix(f"{BATCH}=")) for n in names if n.startswith(f"{BATCH}=")), default=None)
+    return max(child_numbers(spark, f"{root}/state/{part}", f"{BATCH}="), default=None)
 
 
-def follow_order(batch: DataFrame, order: str, root: str, batch_id: int) -> int | None:
+def follow_order(
+    batch: DataFrame, order: str, root: str, batch_id: int, partition: str | None = None
+) -> int | None:
     """Check that a micro-batch continues after the previous one in ``order``.
 
-    Returns the greatest value of earlier batches, or None. Raises when a row is
-    at or below it, because results that depend on arrival order would be wrong.
+    With ``partition`` each input partition has positions of its own, as in a message log.
+    Returns the greatest value of earlier batches, or None. Raises when a row is at or
+    below the last one of its partition, because results that depend on arrival order would
+    be wrong.
     """
     spark = batch.sparkSession
-    before = read_state(spark, root, "position", batch_id, "last bigint").first()
-    before = before.last if before else None
-    low, high = batch.agg(F.min(order), F.max(order)).first()
-    if before is not None and low is not None and low <= before:
-        raise ValueError(f"{order} {low} arrived after {before}: the input does not follow its order")
-    last = before if high is None else high
-    write_state(spark.createDataFrame([(last,)], "last bigint"), root, "position", batch_id)
+    own = F.col(partition) if partition else F.lit(0)
+    last = {r.part: r.last for r in read_state(spark, root, "position", batch_id, "part int, last bigint").collect()}
+    before = max(last.values(), default=None)
+    found = batch.groupBy(own.cast("int").alias("part")).agg(F.min(order).alias("low"), F.max(order).alias("high"))
+    for part, low, high in found.where("low is not null").collect():
+        if part in last and low <= last[part]:
+            where = f" in partition {part}" if partition else ""
+            raise ValueError(f"{order} {low} arrived after {last[part]}{where}: the input does not follow its order")
+        last[part] = high
+    write_state(spark.createDataFrame(list(last.items()), "part int, last bigint"), root, "position", batch_id)
     return before
 
 
 def with_last_rows(rows: DataFrame, key: str, order: str, root: str, batch_id: int) -> DataFrame:
     """A micro-batch together with the last earlier row of every key.
 
-    Running values over the result continue where the previous batch stopped.
+    Running values over the result continue where the previous batch stopped. ``_new``
+    tells the batch's own rows from earlier ones.
     """
     earlier = read_state(rows.sparkSession, root, "last_rows", batch_id, rows.schema)
     together = earlier.unionByName(rows)
     last = together.groupBy(key).agg(F.max_by(F.struct(*rows.columns), order).alias("row"))
     write_state(last.select("row.*"), root, "last_rows", batch_id)
-    return together
+    return earlier.withColumn("_new", F.lit(False)).unionByName(rows.withColumn("_new", F.lit(True)))
 
 
 def write_batch(df: DataFrame, folder: str, batch_id: int, fmt: str = "parquet") -> None:
@@ -126,10 +139,14 @@ def read_batches(spark: SparkSession, folder: str, schema=None) -> DataFrame:
     return reader.parquet(folder)
 
 
-def latest_per_key(updates: DataFrame, keys: list[str], order: str = BATCH) -> DataFrame:
-    """The current table behind a log of keyed updates: each key's row with the greatest ``order``."""
-    row = F.max_by(F.struct(*updates.columns), order).alias("row")
-    return updates.groupBy(*[F.col(k).alias(f"_{k}") for k in keys]).agg(row).select("row.*")
+def merging(stream: DataFrame, table: KeyedTable, checkpoint: str) -> DataStreamWriter:
+    """A writer that merges every micro-batch of ``stream`` into ``table``.
+
+    The table is all the state there is: a micro-batch that is tried again after a stop
+    starts from the version before it. Rows with the greatest ``changed_by`` are what the
+    last micro-batch changed.
+    """
+    return stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(table.merge)
 
 
 def run_to_completion(writer: DataStreamWriter) -> None:

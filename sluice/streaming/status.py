@@ -2,8 +2,7 @@
 
 Each micro-batch of the timeline is computed like the batch job, together with
 the last message of every equipment from earlier micro-batches. The latest-value
-tables are streaming aggregations in update mode: the state store holds the
-winning row per key, and each micro-batch writes the keys it changed.
+tables hold the winning row per key, and each micro-batch is merged into them.
 """
 
 from __future__ import annotations
@@ -17,11 +16,11 @@ from sluice.functions.time import parse_local_time
 from sluice.operators.messages import parse_status_messages, parse_telemetry_messages, unpivot_metrics
 from sluice.plans.status import timeline_pieces
 from sluice.session import new_work_dir
+from sluice.sources.keyed import KeyedTable
 from sluice.streaming.runner import (
     BATCH,
-    batch_sink,
     follow_order,
-    latest_per_key,
+    merging,
     read_batches,
     run_to_completion,
     table_stream,
@@ -47,23 +46,23 @@ def status_timeline_stream(
     message of every equipment from earlier ones, and writes its pieces and its
     rejected messages under its batch id. With ``servers`` and ``topic`` each
     piece's JSON is also published to that Kafka topic, keyed by
-    ``msg_offset:piece`` so consumers can drop repeats of the at-least-once sink.
-    Restarting with the same ``root`` resumes without losing or repeating a
-    piece; messages that arrive behind the offset order are refused.
+    ``kafka_partition:msg_offset:piece`` so consumers can drop repeats of the
+    at-least-once sink. Restarting with the same ``root`` resumes without losing or
+    repeating a piece. Every partition of the topic has positions of its own, and one
+    equipment's messages lie in one partition; those that arrive behind the order of
+    their partition are refused.
     """
     root = root or new_work_dir(spark, "status_timeline")
     if source is None:
         source = table_stream(spark, folder, "status_messages")
 
     def step(batch: DataFrame, batch_id: int) -> None:
-        before = follow_order(batch, "msg_offset", root, batch_id)
+        follow_order(batch, "msg_offset", root, batch_id, partition="kafka_partition")
         parsed = parse_status_messages(batch.select("msg_offset", "kafka_partition", "value")).persist()
         messages = with_last_rows(
-            parsed.where("valid").drop("kafka_partition"), "EqpID", "msg_offset", root, batch_id
+            parsed.where("valid"), "EqpID", "msg_offset", root, batch_id
         )
-        pieces = timeline_pieces(messages)
-        if before is not None:
-            pieces = pieces.where(F.col("msg_offset") > before)
+        pieces = timeline_pieces(messages, keep=["kafka_partition", "_new"]).where("_new").drop("_new")
         write_batch(pieces, f"{root}/pieces", batch_id)
         rejected = parsed.where(~F.col("valid")).select("msg_offset", "kafka_partition", "value")
         write_batch(rejected, f"{root}/quarantine", batch_id)
@@ -72,29 +71,24 @@ def status_timeline_stream(
             from sluice.sources.kafka import write_kafka
 
             written = batch.sparkSession.read.parquet(f"{root}/pieces/{BATCH}={batch_id}")
-            write_kafka(written.withColumn("_id", F.concat_ws(":", "msg_offset", "piece")), servers, topic, key="_id")
+            write_kafka(written.withColumn("_id", F.concat_ws(":", "kafka_partition", "msg_offset", "piece")), servers, topic, key="_id")
 
     run_to_completion(source.writeStream.option("checkpointLocation", f"{root}/checkpoint").foreachBatch(step))
     return read_batches(spark, f"{root}/pieces", PIECE).drop(BATCH)
 
 
 def upsert_latest(
-    stream: DataFrame, keys: Sequence[str], fields: Sequence[Column], order: Column, root: str
+    stream: DataFrame, keys: Sequence[str], fields: Sequence[Column], order: Sequence[str], root: str
 ) -> DataFrame:
-    """Maintain a table with one row per key: the fields of the row with the greatest ``order``.
+    """Maintain a table with one row per key: the ``fields`` of the row with the greatest ``order``.
 
-    Returns the table after the available input is processed. The state
-    store keeps the winning row per key; each micro-batch writes the keys it
-    changed under its batch id, and the table is each key's latest write.
+    ``order`` names some of the fields. Returns the table after the available input is
+    processed.
     """
-    latest = stream.groupBy(*keys).agg(F.max_by(F.struct(*fields), order).alias("_row"))
-    run_to_completion(
-        latest.writeStream.outputMode("update")
-        .option("checkpointLocation", f"{root}/checkpoint")
-        .foreachBatch(batch_sink(f"{root}/table"))
-    )
-    spark = stream.sparkSession
-    return latest_per_key(read_batches(spark, f"{root}/table"), list(keys)).select(*keys, "_row.*")
+    position = F.struct(*[F.col(f"row.{name}") for name in order])
+    table = KeyedTable(f"{root}/table", keys, [F.max_by("row", position).alias("row")])
+    run_to_completion(merging(stream.select(*keys, F.struct(*fields).alias("row")), table, f"{root}/checkpoint"))
+    return table.read(stream.sparkSession).select(*keys, "row.*")
 
 
 def equipment_last_status_stream(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
@@ -103,7 +97,7 @@ def equipment_last_status_stream(spark: SparkSession, folder: str, root: str | N
     return upsert_latest(
         parsed, ["EqpID"],
         [F.col("EqpStatus").alias("Status"), F.col("put_time").alias("since"), F.col("msg_offset")],
-        F.col("msg_offset"), root or new_work_dir(spark, "equipment_last_status"),
+        ["msg_offset"], root or new_work_dir(spark, "equipment_last_status"),
     )
 
 
@@ -111,7 +105,7 @@ def sensor_latest_reading_stream(spark: SparkSession, folder: str, root: str | N
     """Latest-arrived reading per sensor, upserted from the reading stream."""
     rows = table_stream(spark, folder, "water_readings").where(F.col("id").isNotNull())
     return upsert_latest(
-        rows, ["id"], [F.col("seq"), F.col("ts"), F.col("vc")], F.col("seq"),
+        rows, ["id"], [F.col("seq"), F.col("ts"), F.col("vc")], ["seq"],
         root or new_work_dir(spark, "sensor_latest_reading"),
     )
 
@@ -132,5 +126,5 @@ def telemetry_latest_metric_stream(spark: SparkSession, folder: str, root: str |
     return upsert_latest(
         rows, ["EqpId", "Col"],
         [F.col("Value"), F.col("put_time").alias("Puttime"), F.col("msg_offset")],
-        F.struct("put_time", "msg_offset"), root or new_work_dir(spark, "telemetry_latest_metric"),
+        ["Puttime", "msg_offset"], root or new_work_dir(spark, "telemetry_latest_metric"),
     )
