@@ -17,7 +17,8 @@ import numpy as np
 BLOCK = 64
 HIDDEN = 24
 WINDOW = 32
-RATE = 0.01
+RATE = 0.02
+LANES = 256  # read side by side in training; more are faster but take fewer steps
 ROWS = 4096
 
 Weights = dict[str, np.ndarray]
@@ -98,13 +99,14 @@ def _windows(weights: Weights, words: np.ndarray, owner: np.ndarray) -> Iterator
         yield start, end, np.stack(before), gates
 
 
-def _softmax(logits: np.ndarray) -> np.ndarray:
-    """Turn logits into probabilities in place; returns the logarithms of their denominators."""
+def _softmax(logits: np.ndarray, finish: bool) -> np.ndarray:
+    """The logarithms of the softmax denominators; with ``finish`` logits become probabilities in place."""
     top = logits.max(axis=1, keepdims=True)
     logits -= top
     np.exp(logits, out=logits)
     total = logits.sum(axis=1, keepdims=True)
-    logits /= total
+    if finish:
+        logits /= total
     return (top + np.log(total))[:, 0]
 
 
@@ -120,7 +122,7 @@ def _predict(weights: Weights, states: np.ndarray, words: np.ndarray, grads: Wei
     shares += weights["class_bias"]
     at = np.arange(len(words))
     found = shares[at, classes]
-    found -= _softmax(shares)
+    found -= _softmax(shares, grads is not None)
     back = None
     if grads is not None:
         shares[at, classes] -= 1
@@ -141,7 +143,7 @@ def _predict(weights: Weights, states: np.ndarray, words: np.ndarray, grads: Wei
             shares[low - first : high - first] += states[low:high] @ weights["words"][k]
         at, own = np.arange(last - first), words[first:last] - own * BLOCK
         found[first:last] += shares[at, own]
-        found[first:last] -= _softmax(shares)
+        found[first:last] -= _softmax(shares, grads is not None)
         if grads is not None:
             shares[at, own] -= 1
             for k, low, high in some:
@@ -186,7 +188,7 @@ def train(weights: Weights, texts: list[np.ndarray]) -> Weights:
     weights = unpacked(values, weights)
     if not texts:
         return weights
-    words, owner = lanes(texts, least=32, most=64)
+    words, owner = lanes(texts, least=32, most=LANES)
     grad, first, second, size = (np.zeros_like(values) for _ in range(4))
     grads = unpacked(grad, weights)
     for step, (start, end, before, gates) in enumerate(_windows(weights, words, owner), 1):

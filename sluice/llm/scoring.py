@@ -16,6 +16,8 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterator
+from itertools import repeat
+from math import isqrt
 
 import numpy as np
 import pyarrow as pa
@@ -30,12 +32,13 @@ from sluice.llm.words import as_bytes, split_words
 VOCABULARY = 4096
 CARRIED_WORDS = 1 << 18
 ROUNDS = 4
-COPY_WORDS = 1 << 18  # a round has at most one copy for so many words
+COPY_WORDS = 1 << 19  # a round has at most one copy for so many words
 END = b""  # the token after the last word; no word is empty
 _FLUSH = 1 << 19
 _BUFFER = 1 << 21
-_STRETCH = 1 << 14  # longer texts are learned in stretches of so many words
+_STRETCH = 1 << 11  # longer texts are learned in stretches of so many words, which fill the lanes evenly
 _PART = 1 << 12
+PART = "part int, words long, value binary"
 
 
 def score_documents(docs: DataFrame, held_out: str = "held_out") -> DataFrame:
@@ -134,9 +137,11 @@ def _train(docs: DataFrame, ranks: dict[bytes, int], weights: np.ndarray, rest:
     copies = 1 + int((padded.sum() + rest) / ROUNDS / COPY_WORDS)
     for k in range(ROUNDS):
         texts = docs.where(turn == k).select("text").coalesce(copies)
-        trained = texts.mapInArrow(_copy(model, vocabulary), "part int, words long, value binary")
-        means = stored(trained.groupBy("part").applyInArrow(_mean, "part int, value binary"), "model")
-        found = sorted(means.collect())
+        trained = texts.mapInArrow(_copy(model, vocabulary), PART)
+        # in two steps, so that no task needs one part of every copy
+        group = F.spark_partition_id() % (isqrt(copies) + 1)
+        some = trained.groupBy("part", group.alias("group")).applyInArrow(_mean, PART)
+        found = sorted(stored(some.groupBy("part").applyInArrow(_mean, PART), "model").collect())
         if found:
             row = np.concatenate([np.frombuffer(r.value, np.float32) for r in found])
             model = gru.unpacked(row, model)
@@ -150,7 +155,7 @@ def _copy(model: gru.Weights, vocabulary: dict[bytes, int]):
         trained, held, size, words = model, [], 0, 0
         for batch in batches:
             for text in as_bytes(batch.column(0)):
-                ranked = _ranked(text, vocabulary, VOCABULARY)
+                ranked = _ranked([*split_words(text), END], vocabulary, VOCABULARY)
                 held += np.split(ranked, range(_STRETCH, len(ranked), _STRETCH))
                 size += len(ranked)
                 if size >= _BUFFER:
@@ -172,15 +177,17 @@ def _copy(model: gru.Weights, vocabulary: dict[bytes, int]):
 
 
 def _mean(copies: pa.Table) -> pa.Table:
-    """The mean of one part of all copies, weighted by the words they learned."""
+    """The mean of one part of some copies, weighted by the words they learned."""
     values = np.stack([np.frombuffer(v, np.float32) for v in copies["value"].to_pylist()])
-    mean = np.average(values, axis=0, weights=copies["words"].to_numpy()).astype(np.float32)
-    return pa.table({"part": copies["part"][:1], "value": pa.array([mean.tobytes()], pa.binary())})
+    words = copies["words"].to_numpy()
+    mean = np.average(values, axis=0, weights=words).astype(np.float32)
+    return pa.table(
+        {"part": copies["part"][:1], "words": pa.array([words.sum()]), "value": pa.array([mean.tobytes()], pa.binary())}
+    )
 
 
-def _ranked(text: bytes | None, ranks: dict[bytes, int], missing: int) -> np.ndarray:
-    words = [*split_words(text), END]
-    return np.fromiter((ranks.get(w, missing) for w in words), np.int32, len(words))
+def _ranked(words: list[bytes], ranks: dict[bytes, int], missing: int) -> np.ndarray:
+    return np.fromiter(map(ranks.get, words, repeat(missing)), np.int32, len(words))
 
 
 def _score(docs: DataFrame, ranks: dict[bytes, int], weights: np.ndarray, model: gru.Weights) -> DataFrame:
@@ -196,10 +203,9 @@ def _score(docs: DataFrame, ranks: dict[bytes, int], weights: np.ndarray, model:
                 batch.column(2).to_pylist(),
                 as_bytes(batch.column(3)),
             ):
-                words = _ranked(text, ranks, -1)
-                missing = np.flatnonzero(words < 0)
-                tokens = [*split_words(text), END] if len(missing) else []
-                held.append((row, doc_id, out, words, [_hash(tokens[k]) for k in missing]))
+                tokens = [*split_words(text), END]
+                words = _ranked(tokens, ranks, -1)
+                held.append((row, doc_id, out, words, [_hash(tokens[k]) for k in np.flatnonzero(words < 0)]))
                 size += len(words)
                 if size >= _BUFFER:
                     yield finished(held)
