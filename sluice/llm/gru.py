@@ -20,6 +20,7 @@ WINDOW = 32
 RATE = 0.02
 LANES = 256  # read side by side in training; more are faster but take fewer steps
 ROWS = 4096
+STEEP = 60.0  # exp of this times any number of words is a 32-bit number, as is its inverse
 
 Weights = dict[str, np.ndarray]
 
@@ -99,15 +100,21 @@ def _windows(weights: Weights, words: np.ndarray, owner: np.ndarray) -> Iterator
         yield start, end, np.stack(before), gates
 
 
-def _softmax(logits: np.ndarray, finish: bool) -> np.ndarray:
-    """The logarithms of the softmax denominators; with ``finish`` logits become probabilities in place."""
-    top = logits.max(axis=1, keepdims=True)
-    logits -= top
+def _softmax(logits: np.ndarray, steep: bool, finish: bool) -> np.ndarray:
+    """The logarithms of the softmax denominators; with ``finish`` logits become probabilities in place.
+
+    ``steep`` logits could leave the range of exp and are lowered by the greatest of their
+    row, which takes longer than everything else.
+    """
+    top = 0
+    if steep:
+        top = logits.max(axis=1)
+        logits -= top[:, None]
     np.exp(logits, out=logits)
-    total = logits.sum(axis=1, keepdims=True)
+    total = logits @ np.ones(logits.shape[1], logits.dtype)  # several times as fast as a sum along short rows
     if finish:
-        logits /= total
-    return (top + np.log(total))[:, 0]
+        logits *= np.reciprocal(total)[:, None]
+    return top + np.log(total)
 
 
 def _predict(weights: Weights, states: np.ndarray, words: np.ndarray, grads: Weights | None = None):
@@ -118,11 +125,16 @@ def _predict(weights: Weights, states: np.ndarray, words: np.ndarray, grads: Wei
     order = np.argsort(words // BLOCK, kind="stable")
     states, words = states[order], words[order]
     classes = words // BLOCK
+    # with the greatest bias at 0, logits are at most as large as states can make them
+    class_bias = weights["class_bias"] - weights["class_bias"].max()
+    word_bias = weights["word_bias"].reshape(-1, BLOCK)
+    word_bias = word_bias - word_bias.max(axis=1, keepdims=True)
+    steep = max(np.abs(weights[k]).sum(axis=-2).max() for k in ("classes", "words")) > STEEP
     shares = states @ weights["classes"]
-    shares += weights["class_bias"]
+    shares += class_bias
     at = np.arange(len(words))
     found = shares[at, classes]
-    found -= _softmax(shares, grads is not None)
+    found -= _softmax(shares, steep, grads is not None)
     back = None
     if grads is not None:
         shares[at, classes] -= 1
@@ -138,18 +150,18 @@ def _predict(weights: Weights, states: np.ndarray, words: np.ndarray, grads: Wei
         some, inside = inside[:count], inside[count:]
         last = some[-1][2]
         own = classes[first:last]
-        shares = weights["word_bias"].reshape(-1, BLOCK)[own]
+        shares = word_bias[own]
         for k, low, high in some:
             shares[low - first : high - first] += states[low:high] @ weights["words"][k]
         at, own = np.arange(last - first), words[first:last] - own * BLOCK
         found[first:last] += shares[at, own]
-        found[first:last] -= _softmax(shares, grads is not None)
+        found[first:last] -= _softmax(shares, steep, grads is not None)
         if grads is not None:
             shares[at, own] -= 1
             for k, low, high in some:
                 part = shares[low - first : high - first]
                 grads["words"][k] += states[low:high].T @ part
-                grads["word_bias"][k * BLOCK : (k + 1) * BLOCK] += part.sum(axis=0)
+                grads["word_bias"][k * BLOCK : (k + 1) * BLOCK] += np.ones(len(part), part.dtype) @ part
                 back[low:high] += part @ weights["words"][k].T
     result = np.empty(len(words))
     result[order] = found
