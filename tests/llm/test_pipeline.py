@@ -30,3 +30,18 @@ def test_rows_that_share_an_id_are_judged_by_their_texts(spark, tmp_path):
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     found = corpus_pipeline.drop_near_duplicates(spark, docs, str(tmp_path)).collect()
     assert sorted(map(tuple, found), key=str) == sorted([(5, a), (7, b), (8, c), (None, a), (None, a)], key=str)
+
+
+def test_columns_that_operators_also_make_come_through(spark, tmp_path):
+    own = ["score", "lang_pred", "lang_sure", "target", "copies", "source_size", "_words", "_row", "size"]
+    rows = [(k, " ".join(words(k, 80, "abcde" if k % 2 else "vwxyz")), "a" if k % 2 else "b", f"s{k % 2}") for k in range(30)]
+    docs = spark.createDataFrame(
+        [(*r, *[f"{c} {r[0]}" for c in own]) for r in rows],
+        "doc_id long, text string, lang string, source string, " + ", ".join(f"{c} string" for c in own),
+    )
+    found = docs
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        found = stage(spark, found, str(tmp_path))
+        assert found.columns == docs.columns
+        assert all(r[c] == f"{c} {r.doc_id}" for r in found.collect() for c in own)
+    assert found.count() >= 30
