@@ -24,10 +24,16 @@ from sluice.llm.words import word_count
 from sluice.sources.tables import read_table
 
 
+def _set_aside(docs: DataFrame, needed: list[str]) -> DataFrame:
+    """``docs`` with all but the ``needed`` columns renamed, so that an operator's own columns can't replace them."""
+    return docs.toDF(*[c if c in needed else f"_own_{c}" for c in docs.columns])
+
+
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents whose text is null, has no letter or fits two languages about equally well."""
-    judged = identify_language(docs.select("*", F.lit(True).alias("_input")), language_samples(docs))
-    return judged.where("lang_sure").select(docs.columns)
+    aside = _set_aside(docs, ["text"])
+    judged = identify_language(aside, language_samples(docs))
+    return judged.where("lang_sure").select(aside.columns).toDF(*docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -38,7 +44,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
     one. Rows without a ``doc_id`` all stay.
     """
     # a name for each pair of id and text, the same whenever the table is read
-    named = docs.withColumn("_row", F.when(F.col("doc_id").isNotNull(), F.xxhash64("doc_id", "text")))
+    aside = _set_aside(docs, ["doc_id", "text"])
+    named = aside.withColumn("_row", F.when(F.col("doc_id").isNotNull(), F.xxhash64("doc_id", "text")))
     groups = near_duplicates(named.select(F.col("_row").alias("doc_id"), "text"), shingle_words=5, percent=80)
     rows = stored(named.where("_row is not null").groupBy("_row", "doc_id").count(), "rows")
     members = stored(
@@ -54,7 +61,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
     repeated = stored(rows.where("count > 1").select("_row"), "repeated")
     once = join_narrow(kept, repeated, "_row", "left_anti")
     again = join_narrow(kept, repeated, "_row", "left_semi").dropDuplicates(["_row"])
-    return once.union(again).select(docs.columns)
+    return once.union(again).select(aside.columns).toDF(*docs.columns)
 
 
 def mix_by_source(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -62,9 +69,10 @@ def mix_by_source(spark: SparkSession, docs: DataFrame, folder: str) -> DataFram
 
     A document taken twice is returned twice.
     """
-    sized = docs.withColumn("_words", word_count("text"))
-    mixed = mix_sources(sized, "_words").where("copies > 0")
-    return mixed.withColumn("_copy", F.explode(F.sequence(F.lit(1), "copies"))).select(docs.columns)
+    aside = _set_aside(docs, ["doc_id", "source", "text"])
+    mixed = mix_sources(aside.withColumn("_words", word_count("text")), "_words").where("copies > 0")
+    taken = mixed.withColumn("_copy", F.explode(F.sequence(F.lit(1), "copies")))
+    return taken.select(aside.columns).toDF(*docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
