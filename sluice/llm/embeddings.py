@@ -6,11 +6,12 @@ bucket of a vector in each of ``TABLES`` tables. A pair at cosine 0.9 shares a
 bucket with probability 0.99, a pair at 0.92 with more than 0.999, unrelated
 vectors almost never. Pairs within a bucket are checked by their exact cosine.
 
-Equal vectors are compared once. Buckets of several vectors are cut into blocks
-of about ``BLOCK`` vectors, and every pair of blocks is a unit of work, so the
-largest bucket is spread over many tasks. A pair that shares several buckets is
-counted in the first table only, and a block reports numbers of links and a
-spanning forest instead of pairs: no step makes a row for each pair.
+Equal vectors are compared once, and so are buckets of different tables that hold the
+same vectors. Buckets are cut into blocks of about ``BLOCK`` vectors, and every pair of
+blocks is a unit of work, so the largest bucket is spread over many tasks. A pair that
+shares several buckets is counted in the first table only, and a block reports numbers
+of links and a spanning forest instead of pairs: no step makes a row for each pair. A
+vector travels with the buckets that it shares with others, a small part of all.
 """
 
 from __future__ import annotations
@@ -30,6 +31,7 @@ PROJECTIONS = 20
 WIDTH = 2.0
 BLOCK = 512
 SEED = 11
+NUMPY = {"float": np.float32, "double": np.float64}
 
 
 def embedding_groups(vectors: DataFrame, cosine: float = 0.9) -> DataFrame:
@@ -43,9 +45,11 @@ def embedding_groups(vectors: DataFrame, cosine: float = 0.9) -> DataFrame:
     link. A row without ``vec_id`` is returned with its links, a null
     ``component_id`` and ``kept`` true.
     """
+    # single precision travels as such; all arithmetic is in double precision
+    kind = "float" if dict(vectors.dtypes)["embedding"] == "array<float>" else "double"
     rows = vectors.select(
         F.col("vec_id").cast("long").alias("vec_id"),
-        F.col("embedding").cast("array<double>").alias("embedding"),
+        F.col("embedding").cast(f"array<{kind}>").alias("embedding"),
     )
     usable = F.coalesce(
         F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
@@ -53,7 +57,7 @@ def embedding_groups(vectors: DataFrame, cosine: float = 0.9) -> DataFrame:
         F.lit(False),
     )
     # -0.0 and 0.0 are one value
-    value = F.when(usable, F.transform("embedding", lambda x: x + F.lit(0.0)))
+    value = F.when(usable, F.transform("embedding", lambda x: (x + F.lit(0.0)).cast(kind)))
     valued = rows.select("vec_id", value.alias("embedding"))
     classes = stored(
         valued.where("embedding is not null")
@@ -64,11 +68,11 @@ def embedding_groups(vectors: DataFrame, cosine: float = 0.9) -> DataFrame:
     )
     hashed = stored(
         classes.select("class", "embedding", "copies").mapInArrow(
-            _hash, "class long, copies long, unit binary, keys array<int>"
+            _hash(kind), "class long, copies long, vector binary, keys array<int>"
         ),
         "hashed",
     )
-    found = stored(_compare(_blocks(hashed), cosine), "links")
+    found = stored(_compare(_blocks(hashed), cosine, kind), "links")
     links = found.where("b is null").groupBy(F.col("a").alias("class")).agg(F.sum("links").alias("links"))
     labels = connected_components(found.where("b is not null").select("a", "b"))
     grouped = classes.select("class", "low", "copies").join(
@@ -107,46 +111,62 @@ def _bucket_keys(vectors: np.ndarray) -> np.ndarray:
     return keys
 
 
-def _hash(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Unit vectors and their buckets, both packed into bytes."""
-    for batch in batches:
-        rows = batch.column(1).to_pylist()
-        units, packed = [None] * len(rows), [None] * len(rows)
-        for size in {len(r) for r in rows}:
-            at = [k for k, r in enumerate(rows) if len(r) == size]
-            matrix = np.array([rows[k] for k in at], np.float64)
-            matrix /= np.abs(matrix).max(axis=1, keepdims=True)
-            matrix /= np.linalg.norm(matrix, axis=1, keepdims=True)
-            keys = _bucket_keys(matrix)
-            for k, unit, key in zip(at, matrix, keys):
-                units[k], packed[k] = unit.tobytes(), key.tolist()
-        yield pa.RecordBatch.from_arrays(
-            [batch.column(0), batch.column(2), pa.array(units, pa.binary()), pa.array(packed, pa.list_(pa.int32()))],
-            ["class", "copies", "unit", "keys"],
-        )
+def _units(vectors: np.ndarray) -> np.ndarray:
+    """The rows of a matrix in double precision at length 1."""
+    vectors = vectors.astype(np.float64)
+    vectors /= np.abs(vectors).max(axis=1, keepdims=True)
+    return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+
+
+def _hash(kind: str):
+    """A task that packs vectors into bytes of type ``kind`` and finds their buckets."""
+
+    def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = batch.column(1).to_pylist()
+            packed, keys = [None] * len(rows), [None] * len(rows)
+            for size in {len(r) for r in rows}:
+                at = [k for k, r in enumerate(rows) if len(r) == size]
+                matrix = np.array([rows[k] for k in at], NUMPY[kind])
+                for k, vector, key in zip(at, matrix, _bucket_keys(_units(matrix))):
+                    packed[k], keys[k] = vector.tobytes(), key.tolist()
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0), batch.column(2), pa.array(packed, pa.binary()), pa.array(keys, pa.list_(pa.int32()))],
+                ["class", "copies", "vector", "keys"],
+            )
+
+    return hashed
 
 
 def _blocks(hashed: DataFrame) -> DataFrame:
-    """The members of shared buckets, one row for each pair of blocks they belong to."""
+    """The members of shared buckets, one row for each pair of blocks they belong to.
+
+    ``keys`` are all buckets that a member shares, each with its table in the upper half.
+    Of buckets with the same members, told by two hashes over all of them, the one of the
+    first table stands for all. It is also the first that any two of them share.
+    """
     keys = hashed.select("class", F.posexplode("keys").alias("table", "bucket"))
-    shared = stored(keys.groupBy("table", "bucket").count().where("count > 1"), "buckets")
+    members = [F.bit_xor(F.xxhash64("class", F.lit(k))).alias(f"members{k}") for k in range(2)]
+    shared = keys.groupBy("table", "bucket").agg(F.count("*").alias("count"), *members).where("count > 1")
+    first = shared.groupBy("count", "members0", "members1").agg(F.min(F.struct("table", "bucket")).alias("first"))
+    shared = stored(first.select("first.*", "count"), "buckets")
+    key = F.shiftleft(F.col("table").cast("long"), 32) + F.col("bucket").cast("long").bitwiseAND(F.lit(0xFFFFFFFF))
+    found = stored(join_narrow(keys, shared, ["table", "bucket"]).withColumn("key", key), "members")
     blocks = F.ceil(F.col("count") / BLOCK)
     own = F.pmod(F.xxhash64("class", "table"), blocks)
-    members = join_narrow(keys, shared, ["table", "bucket"]).select(
-        "table",
-        "bucket",
+    work = F.xxhash64("key", F.least("own", "other"), F.greatest("own", "other"))
+    placed = found.select(
         "class",
+        "table",
+        "key",
         own.alias("own"),
         F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1)).alias("other"),
-    )
-    work = F.xxhash64("table", "bucket", F.least("own", "other"), F.greatest("own", "other"))
-    mixed = F.col("own") != F.col("other")
-    return members.select("class", "table", "own", mixed.alias("mixed"), work.alias("work")).join(
-        hashed, "class"
-    )
+    ).select("class", "table", "own", (F.col("own") != F.col("other")).alias("mixed"), work.alias("work"))
+    lists = found.groupBy("class").agg(F.collect_list("key").alias("keys"))
+    return placed.join(hashed.drop("keys").join(lists, "class"), "class")
 
 
-def _compare(members: DataFrame, cosine: float) -> DataFrame:
+def _compare(members: DataFrame, cosine: float, kind: str) -> DataFrame:
     """Numbers of links (``a``, ``links``) and connecting edges (``a``, ``b``) of every block pair."""
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -157,43 +177,49 @@ def _compare(members: DataFrame, cosine: float) -> DataFrame:
             edges = np.flatnonzero(np.diff(rows["work"].to_numpy())) + 1
             last = int(edges[-1]) if len(edges) else 0
             held = rows.slice(last)
-            yield from _linked(rows.slice(0, last), edges[:-1], cosine)
+            yield from _linked(rows.slice(0, last), edges[:-1], cosine, kind)
         if held is not None:
-            yield from _linked(held, [], cosine)
+            yield from _linked(held, [], cosine, kind)
 
     return (
-        members.select("work", "table", "own", "mixed", "class", "copies", "unit", "keys")
+        members.select("work", "table", "own", "mixed", "class", "copies", "vector", "keys")
         .repartition("work")
         .sortWithinPartitions("work")
         .mapInArrow(compare, "a long, b long, links long")
     )
 
 
-def _linked(rows: pa.Table, edges, cosine: float) -> Iterator[pa.RecordBatch]:
+def _by_table(keys: pa.Array) -> np.ndarray:
+    """The shared bucket of each row in each table; a number of the row's own where there is none."""
+    buckets = np.repeat(-1 - np.arange(len(keys))[:, None], TABLES, axis=1)
+    sizes = np.diff(keys.offsets.to_numpy())
+    listed = keys.flatten().to_numpy()
+    buckets[np.repeat(np.arange(len(keys)), sizes), listed >> 32] = listed & 0xFFFFFFFF
+    return buckets
+
+
+def _linked(rows: pa.Table, edges, cosine: float, kind: str) -> Iterator[pa.RecordBatch]:
     if not len(rows):
         return
     table, own, mixed, name, copies = (
         rows[c].to_numpy() for c in ("table", "own", "mixed", "class", "copies")
     )
-    keys = rows["keys"].combine_chunks().flatten().to_numpy().reshape(-1, TABLES)
-    units = rows["unit"].to_pylist()
+    keys = rows["keys"].combine_chunks()
+    vectors = rows["vector"].to_pylist()
     a, b, links = [], [], []
     bounds = [0, *edges, len(rows)]
     for start, end in zip(bounds, bounds[1:]):
-        if len({len(u) for u in units[start:end]}) > 1:
-            sizes = np.array([len(u) for u in units[start:end]])
-            parts = [np.flatnonzero(sizes == n) + start for n in np.unique(sizes)]
-        else:
-            parts = [np.arange(start, end)]
-        for at in parts:
-            matrix = np.frombuffer(b"".join(units[k] for k in at)).reshape(len(at), -1)
+        sizes = np.array([len(v) for v in vectors[start:end]])
+        for size in np.unique(sizes):
+            at = np.flatnonzero(sizes == size) + start
+            matrix = _units(np.frombuffer(b"".join(vectors[k] for k in at), NUMPY[kind]).reshape(len(at), -1))
             near = np.triu(matrix @ matrix.T >= cosine, 1)
             if mixed[start]:
                 near &= own[at][:, None] != own[at]
             i, j = np.nonzero(near)
             if not len(i):
                 continue
-            first = _first_common(keys[at], i, j) == table[start]
+            first = _first_common(_by_table(keys.take(pa.array(at))), i, j) == table[start]
             i, j = i[first], j[first]
             count = np.bincount(i, copies[at][j], len(at)) + np.bincount(j, copies[at][i], len(at))
             some = np.flatnonzero(count)
