@@ -177,9 +177,9 @@ def _compare(members: DataFrame, cosine: float, kind: str) -> DataFrame:
             edges = np.flatnonzero(np.diff(rows["work"].to_numpy())) + 1
             last = int(edges[-1]) if len(edges) else 0
             held = rows.slice(last)
-            yield from _linked(rows.slice(0, last), edges[:-1], cosine, kind)
+            yield from _linked(rows.slice(0, last), cosine, kind)
         if held is not None:
-            yield from _linked(held, [], cosine, kind)
+            yield from _linked(held, cosine, kind)
 
     return (
         members.select("work", "table", "own", "mixed", "class", "copies", "vector", "keys")
@@ -198,37 +198,39 @@ def _by_table(keys: pa.Array) -> np.ndarray:
     return buckets
 
 
-def _linked(rows: pa.Table, edges, cosine: float, kind: str) -> Iterator[pa.RecordBatch]:
+def _linked(rows: pa.Table, cosine: float, kind: str) -> Iterator[pa.RecordBatch]:
+    """Compare the rows of each unit of work; preparations are made for all rows at once."""
     if not len(rows):
         return
-    table, own, mixed, name, copies = (
-        rows[c].to_numpy() for c in ("table", "own", "mixed", "class", "copies")
-    )
-    keys = rows["keys"].combine_chunks()
-    vectors = rows["vector"].to_pylist()
+    packed = rows["vector"].to_pylist()
+    sizes = np.fromiter(map(len, packed), np.int64, len(packed))
     a, b, links = [], [], []
-    bounds = [0, *edges, len(rows)]
-    for start, end in zip(bounds, bounds[1:]):
-        sizes = np.array([len(v) for v in vectors[start:end]])
-        for size in np.unique(sizes):
-            at = np.flatnonzero(sizes == size) + start
-            matrix = _units(np.frombuffer(b"".join(vectors[k] for k in at), NUMPY[kind]).reshape(len(at), -1))
-            near = np.triu(matrix @ matrix.T >= cosine, 1)
+    for size in np.unique(sizes):
+        same = np.flatnonzero(sizes == size)
+        work, table, own, mixed, name, copies = (
+            rows[c].to_numpy()[same] for c in ("work", "table", "own", "mixed", "class", "copies")
+        )
+        vectors = _units(np.frombuffer(b"".join(packed[k] for k in same), NUMPY[kind]).reshape(len(same), -1))
+        buckets = _by_table(rows["keys"].combine_chunks().take(pa.array(same)))
+        bounds = [0, *(np.flatnonzero(np.diff(work)) + 1).tolist(), len(work)]
+        for start, end in zip(bounds, bounds[1:]):
+            near = vectors[start:end] @ vectors[start:end].T >= cosine
             if mixed[start]:
-                near &= own[at][:, None] != own[at]
+                near &= own[start:end, None] != own[start:end]
             i, j = np.nonzero(near)
+            i, j = i[i < j] + start, j[i < j] + start
             if not len(i):
                 continue
-            first = _first_common(_by_table(keys.take(pa.array(at))), i, j) == table[start]
+            first = _new_pairs(buckets[:, : table[start]], i, j)
             i, j = i[first], j[first]
-            count = np.bincount(i, copies[at][j], len(at)) + np.bincount(j, copies[at][i], len(at))
+            count = np.bincount(i - start, copies[j], end - start) + np.bincount(j - start, copies[i], end - start)
             some = np.flatnonzero(count)
-            a += name[at][some].tolist()
+            a += name[start + some].tolist()
             b += [None] * len(some)
             links += count[some].astype(int).tolist()
-            for root, node in _forest(len(at), i, j):
-                a.append(int(name[at[root]]))
-                b.append(int(name[at[node]]))
+            for root, node in _forest(end - start, i - start, j - start):
+                a.append(int(name[start + root]))
+                b.append(int(name[start + node]))
                 links.append(None)
     yield pa.RecordBatch.from_arrays(
         [pa.array(a, pa.int64()), pa.array(b, pa.int64()), pa.array(links, pa.int64())],
@@ -236,12 +238,11 @@ def _linked(rows: pa.Table, edges, cosine: float, kind: str) -> Iterator[pa.Reco
     )
 
 
-def _first_common(keys: np.ndarray, i: np.ndarray, j: np.ndarray) -> np.ndarray:
-    """The first table in which each pair shares a bucket."""
+def _new_pairs(earlier: np.ndarray, i: np.ndarray, j: np.ndarray) -> np.ndarray:
+    """Which pairs share no bucket of the ``earlier`` tables."""
     step = 1 << 16
     parts = [
-        (keys[i[k : k + step]] == keys[j[k : k + step]]).argmax(axis=1)
-        for k in range(0, len(i), step)
+        ~(earlier[i[k : k + step]] == earlier[j[k : k + step]]).any(axis=1) for k in range(0, len(i), step)
     ]
     return np.concatenate(parts)
 
