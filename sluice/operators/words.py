@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sluice.functions.text import split_keep_leading
@@ -36,3 +36,18 @@ def running_word_count(
     task.
     """
     return running(tokens, [Scan("count", None, "count")], [line, "pos"], ["word"], segments)
+
+
+def file_index(tokens: DataFrame, files: Column, file: str = "file", line: str = "line_no") -> DataFrame:
+    """For each word and file: ``n`` occurrences, the ``lines`` that hold it and its ``weight`` there.
+
+    The weight is n * ln(files / files with the word): 0 for a word that every file holds.
+    ``files`` is the number of all files. Occurrences are added up by line first, so a
+    frequent word is combined before it is shuffled, and no task holds all its files.
+    """
+    by_line = tokens.groupBy("word", file, line).agg(F.count("*").alias("n"))
+    by_file = by_line.groupBy("word", file).agg(F.sum("n").alias("n"), F.sort_array(F.collect_list(line)).alias("lines"))
+    spread = tokens.select("word", file).distinct().groupBy("word").agg(F.count("*").alias("_holding"))
+    return by_file.join(spread, "word").select(
+        "word", file, "n", "lines", (F.col("n") * F.ln(files / F.col("_holding"))).alias("weight")
+    )

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from sluice.operators import words as Wd
 from sluice.operators.scan import segment
@@ -31,6 +32,13 @@ def running_word_count(spark: SparkSession, folder: str) -> DataFrame:
     ).select("line_id", "pos", "word", "count")
 
 
+def log_search_index(spark: SparkSession, folder: str) -> DataFrame:
+    """Which files and lines hold each word, and how much the word says about each file."""
+    raw = _lines(spark, folder)
+    tokens = Wd.tokenize(raw, keep=("file", "line_no")).where("word != ''")
+    return Wd.file_index(tokens, raw.agg(F.count_distinct("file")).scalar())
+
+
 # DuckDB statements of the word jobs, for tests.
 TOKENIZE_LINES_SQL = """
 WITH t AS (
@@ -44,3 +52,8 @@ RUNNING_WORD_COUNT_SQL = f"""
 SELECT line_id, pos, word, count(*) OVER (PARTITION BY word ORDER BY line_id, pos
   ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS count FROM ({TOKENIZE_LINES_SQL})
 """
+LOG_SEARCH_INDEX_SQL = f"""
+SELECT word, file, count(*) AS n, list_sort(list(DISTINCT line_no)) AS lines,
+       count(*) * ln((SELECT count(DISTINCT file) FROM log_lines) / count(*) OVER (PARTITION BY word)) AS weight
+FROM ({TOKENIZE_LINES_SQL}) JOIN log_lines USING (line_id) WHERE word <> '' GROUP BY word, file
+"""
