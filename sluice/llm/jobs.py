@@ -18,10 +18,12 @@ from sluice.llm.fingerprints import (
 )
 from sluice.llm.language import identify_language, language_samples
 from sluice.llm.licenses import NOTICES, find_notices
+from sluice.llm.line_tokens import line_tokens
 from sluice.llm.mixing import mix_sources
 from sluice.llm.neardup import near_duplicates
 from sluice.llm.packing import pack, token_pieces
 from sluice.llm.scoring import score_documents
+from sluice.llm.stated_licences import stated_notices
 from sluice.llm.tables import stored
 from sluice.llm.token_counts import line_token_counts
 from sluice.llm.urls import apply_url_rules
@@ -145,6 +147,16 @@ def document_line_tokens(
     return line_token_counts(docs, tokenizers or os.environ["TOKENIZER_DIR"], name)
 
 
+def manual_licences(spark: SparkSession, folder: str) -> DataFrame:
+    """The licence notices that each manual states, versions told apart."""
+    return stated_notices(read_table(spark, folder, "manuals"), read_table(spark, folder, "notice_texts"))
+
+
+def merged_line_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """The tokens of every line of every document under the stored merges."""
+    return line_tokens(read_table(spark, folder, "documents"), read_table(spark, folder, "token_merges"))
+
+
 def embedding_codes(spark: SparkSession, folder: str) -> DataFrame:
     """Every embedding vector as eight codebook entries, with the error that this leaves."""
     return compress_vectors(read_table(spark, folder, "embeddings"))
