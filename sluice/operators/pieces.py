@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -25,31 +25,28 @@ def with_cut_days(pieces: DataFrame, start: str, end: str, at_seconds: int = 8 *
     return pieces.withColumn("_opens", days(start)).withColumn("_closes", days(end))
 
 
-def _linked_days(key: Sequence[str]):
-    """For one key: the first day of the chain that each set of cut days belongs to."""
+def _chains(sets: Sequence[dict]) -> list[int | None]:
+    """For every set of cut days of one key: the first day of the chain that it belongs to."""
+    opened = {day for days in sets for day in days["_opens"]}
+    closed = {day for days in sets for day in days["_closes"]}
+    first = {day: day for day in opened & closed}
 
-    def chains(sets: pd.DataFrame) -> pd.DataFrame:
-        opened = {day for days in sets["_opens"] for day in days}
-        closed = {day for days in sets["_closes"] for day in days}
-        first = {day: day for day in opened & closed}
+    def root(day: int) -> int:
+        while first[day] != day:
+            first[day] = first[first[day]]
+            day = first[day]
+        return day
 
-        def root(day):
-            while first[day] != day:
-                first[day] = first[first[day]]
-                day = first[day]
-            return day
+    linked = [[day for day in (*days["_opens"], *days["_closes"]) if day in first] for days in sets]
+    for days in linked:
+        for day in days[1:]:
+            low, high = sorted((root(days[0]), root(day)))
+            first[high] = low
+    return [root(days[0]) if days else None for days in linked]
 
-        joined = [
-            [day for day in (*opens, *closes) if day in first] for opens, closes in zip(sets["_opens"], sets["_closes"])
-        ]
-        for days in joined:
-            for day in days[1:]:
-                low, high = sorted((root(days[0]), root(day)))
-                first[high] = low
-        chain = pd.array([root(days[0]) if days else None for days in joined], dtype="Int32")
-        return sets[[*key, *CUT_DAYS]].assign(_chain=chain)
 
-    return chains
+def _chains_of_keys(keys: pa.Array) -> pa.Array:
+    return pa.array([_chains(sets) for sets in keys.to_pylist()], pa.list_(pa.int32()))
 
 
 def join_cut_pieces(pieces: DataFrame, key: Sequence[str], start: str, end: str) -> DataFrame:
@@ -59,14 +56,20 @@ def join_cut_pieces(pieces: DataFrame, key: Sequence[str], start: str, end: str)
     intervals can be joined again with pieces that come later, in any order and any number
     of times. Columns other than these are dropped, and repeated pieces count once.
 
-    Chains are found on days instead of pieces: a key sends each distinct set of cut days
-    to one task, which grows with the calendar and not with the number of pieces.
+    Chains are found on days instead of pieces: a key gathers each distinct set of cut days
+    once, which grows with the calendar and not with the number of pieces.
     """
     key = list(key)
     pieces = pieces.select(*key, start, end, *CUT_DAYS)
-    sets = pieces.where("size(_opens) + size(_closes) > 0").select(*key, *CUT_DAYS).distinct()
-    schema = sets.withColumn("_chain", F.lit(None).cast("int")).schema
-    chains = sets.groupBy(*key).applyInPandas(_linked_days(key), schema)
+    sets = (
+        pieces.where("size(_opens) + size(_closes) > 0")
+        .groupBy(*key)
+        .agg(F.collect_set(F.struct(*CUT_DAYS)).alias("_sets"))
+    )
+    chain = F.arrow_udf(_chains_of_keys, "array<int>")
+    chains = sets.select(*key, F.inline(F.arrays_zip("_sets", chain("_sets").alias("_chain")))).select(
+        *key, "_sets.*", "_chain"
+    )
     alone = F.when(F.col("_chain").isNull(), F.struct(start, end))
     return (
         pieces.join(chains, [*key, *CUT_DAYS], "left")
