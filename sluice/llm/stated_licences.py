@@ -82,10 +82,16 @@ def stated_notices(docs: DataFrame, notices: DataFrame, least: float = 0.75) ->
         .where("size(wanted) > 0")
     )
     known = stored(known, "notices")
-    wanted = known.select("notice_id", "notice_words", F.explode("wanted").alias("triple"))
+    wanted = known.select(
+        "notice_id", "notice_words", F.size("wanted").alias("notice_triples"), F.explode("wanted").alias("triple")
+    )
     texts = docs.where("text is not null").select("doc_id", F.xxhash64("text").alias("_text"), _words(F.col("text")).alias("words"))
     places = texts.select(*DOCUMENT, F.size("words").alias("text_words"), F.posexplode(_triples("words")).alias("at", "triple"))
-    hits = stored(join_narrow(places, wanted, "triple").distinct(), "notice_hits")
+    hits = join_narrow(places, wanted, "triple").repartition(*PAIR).distinct()
+    # A stretch holds no more triples than the whole text, so most notices are out here.
+    in_text = F.size(F.collect_set("triple").over(Window.partitionBy(*PAIR)))
+    hits = hits.withColumn("_share", in_text / F.col("notice_triples")).where(F.col("_share") >= least)
+    hits = stored(hits.drop("_share", "notice_triples"), "notice_hits")
 
     fitting = join_narrow(_best_stretch(hits), known, "notice_id").where(F.col("held") / F.size("wanted") >= least)
     same = [F.col(f"h.{c}").eqNullSafe(F.col(f"f.{c}")) for c in PAIR]
