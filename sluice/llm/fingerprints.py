@@ -23,6 +23,7 @@ SHINGLE_WORDS = 5
 BINS = 256
 ATTEMPTS = 8
 SEGMENT_ROWS = 2048
+QUANTILES = 1024
 
 _SPACE = " \t\n\x0b\f\r"
 _REST = (1 << 56) - 1  # the bits of a hash below its bin
@@ -136,22 +137,43 @@ def fingerprint_text(packed: Column) -> Column:
     return F.lower(F.array_join(F.transform(packed, lambda v: F.lpad(F.hex(v), 16, "0")), ""))
 
 
+def _id_range(placed: DataFrame) -> Column:
+    """A number for ranges of ``_place`` that hold about ``SEGMENT_ROWS`` rows each, in ascending order.
+
+    Quantiles, at most ``QUANTILES``, follow the distribution of ids, so distant
+    clusters of ids do not share a range. Between two of them ranges have equal widths.
+    """
+    ranges = placed.count() // SEGMENT_ROWS + 1
+    steps = min(QUANTILES, 1 << (ranges - 1).bit_length())
+    parts = -(-ranges // steps)
+    shares = [k / steps for k in range(steps + 1)]
+    bounds = placed.agg(F.percentile_approx("_place", shares, 10 * QUANTILES)).first()[0] or [0] * (steps + 1)
+    edges, place = F.lit(bounds).cast("array<bigint>"), F.col("_place")
+    # binary search for the last quantile that is not above the place
+    halves = F.lit([steps >> k for k in range(1, steps.bit_length())]).cast("array<int>")
+    found = F.aggregate(
+        halves, F.lit(0), lambda at, half: F.when(F.get(edges, at + half) <= place, at + half).otherwise(at)
+    )
+
+    def within(at: Column) -> Column:
+        low, high = (F.get(edges, at + k).cast("decimal(19, 0)") for k in (0, 1))
+        above, width = ((end.cast("decimal(19, 0)") - low).cast("double") for end in (place, high))
+        part = F.floor(F.try_divide(above, width) * parts)
+        return at * F.lit(parts).cast("long") + F.greatest(F.lit(0), F.least(F.coalesce(part, F.lit(0)), F.lit(parts - 1)))
+
+    return _let(found, within)
+
+
 def with_next_document(docs: DataFrame, columns: list[str]) -> DataFrame:
     """Add ``next_<column>`` from the document with the next smaller ``doc_id``.
 
     The smallest is followed by the greatest; rows without ``doc_id`` come last
     and equal ids are ordered by text. Documents are split into ranges of ids of
     about ``SEGMENT_ROWS`` rows, and the first document of each range is copied to the end of
-    the range before it, so a sort within ranges is enough. Ranges have equal
-    widths, taken from the middle 98 % of ids; very uneven ids make ranges of
-    uneven size.
+    the range before it, so a sort within ranges is enough.
     """
-    place = F.coalesce(F.col("doc_id"), F.lit(-(2**63)))
-    low, high, count = docs.agg(
-        F.percentile_approx("doc_id", 0.01), F.percentile_approx("doc_id", 0.99), F.count("*")
-    ).first()
-    width = max(1, ((high or 0) - (low or 0)) * SEGMENT_ROWS // max(1, count))
-    placed = docs.withColumn("_place", place).withColumn("_range", F.expr(f"_place div {width}L"))
+    placed = docs.withColumn("_place", F.coalesce(F.col("doc_id"), F.lit(-(2**63))))
+    placed = placed.withColumn("_range", _id_range(placed))
     ranges = placed.groupBy("_range").agg(F.max("_place").alias("_place"))
     above = F.lead("_range").over(Window.orderBy("_range"))
     lowest = F.min("_range").over(Window.partitionBy())

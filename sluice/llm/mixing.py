@@ -18,9 +18,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sluice.llm.tables import stored
-
-SLICE_BITS = 10
+from sluice.llm.tables import slice_bits, stored
 
 
 def source_targets(
@@ -79,8 +77,10 @@ def mix_sources(
     of its own, a null size counts as 0, and rows that repeat a ``doc_id`` queue
     one after the other.
     """
-    queued = _queued(docs, size, weights, share, most, seed)
-    last = _last_finish(_queued(docs.select("doc_id", "source", size), size, weights, share, most, seed), most)
+    bits = slice_bits(docs.count())
+    queued = _queued(docs, size, weights, share, most, seed, bits)
+    narrow = docs.select("doc_id", "source", size)
+    last = _last_finish(_queued(narrow, size, weights, share, most, seed, bits), most, bits)
     copies = sum(F.when(f <= last, 1).otherwise(0) for f in _finish_times(most))
     return queued.withColumn("copies", copies).drop("_queue", "_slice", "_place", "_words", "_upto")
 
@@ -93,14 +93,14 @@ def _finish_times(most: int) -> list[Column]:
     ]
 
 
-def _queued(docs, size, weights, share, most, seed) -> DataFrame:
+def _queued(docs, size, weights, share, most, seed, bits) -> DataFrame:
     """Documents with ``_upto``, the words of their source up to and including them."""
     place = F.xxhash64("doc_id", F.lit(seed))
     docs = docs.drop("source_size", "target", "copies").withColumns(
         {
             "_queue": F.coalesce(F.concat(F.lit("="), "source"), F.lit("")),
             "_place": place,
-            "_slice": F.shiftright(place, 64 - SLICE_BITS),
+            "_slice": F.shiftright(place, 64 - bits),
             "_words": F.coalesce(F.col(size), F.lit(0)).cast("long"),
         }
     )
@@ -120,7 +120,7 @@ def _queued(docs, size, weights, share, most, seed) -> DataFrame:
     )
 
 
-def _last_finish(queued: DataFrame, most: int) -> float:
+def _last_finish(queued: DataFrame, most: int, bits: int) -> float:
     """The finish time at which the documents taken so far use up the budget.
 
     Orders all copies by finish time and cuts them off at the budget: totals of
@@ -129,7 +129,7 @@ def _last_finish(queued: DataFrame, most: int) -> float:
     copies = stored(
         queued.select("_words", F.explode(F.array(*_finish_times(most))).alias("finish"))
         .where("_words > 0")
-        .withColumn("span", F.floor(F.col("finish") * (1 << SLICE_BITS))),
+        .withColumn("span", F.floor(F.col("finish") * (1 << bits))),
         "copies",
     )
     budget = queued.select("_queue", "target").distinct().agg(F.sum("target")).first()[0] or 0.0
@@ -142,4 +142,4 @@ def _last_finish(queued: DataFrame, most: int) -> float:
     upto = F.lit(cut.upto - cut.words) + F.sum("_words").over(order)
     inside = copies.where(F.col("span") == cut.span).withColumn("upto", upto)
     last = inside.where(F.col("upto") <= budget).agg(F.max("finish")).first()[0]
-    return cut.span / (1 << SLICE_BITS) if last is None else last
+    return cut.span / (1 << bits) if last is None else last

@@ -26,11 +26,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
+from sluice.llm.tables import slice_bits
 from sluice.llm.tokens import Encoder
 
 STEPS = 1200
 STRIDE = 0.5
-RANK_SLICES = 64
 END_ID = 0
 
 
@@ -70,13 +70,14 @@ def pack(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
     """Place every piece in a sequence of at most ``capacity`` tokens.
 
     ``pieces`` has ``doc_id``, ``piece`` and ``length`` (1 to ``capacity``) and
-    should be a stored table, as it is read three times. Adds ``sequence_id`` and
+    should be a stored table, as it is read four times. Adds ``sequence_id`` and
     ``offset``; the pieces of a sequence follow each other without gaps. Other
     columns are kept, and columns named like the new ones are replaced.
     """
-    pieces = pieces.drop("sequence_id", "offset").withColumn(
-        "_slice", F.pmod(F.xxhash64("doc_id", "piece"), F.lit(RANK_SLICES))
-    )
+    pieces = pieces.drop("sequence_id", "offset")
+    columns = pieces.columns
+    slices = 1 << slice_bits(pieces.count())
+    pieces = pieces.withColumn("_slice", F.pmod(F.xxhash64("doc_id", "piece"), F.lit(slices)))
     counts = pieces.groupBy("length", "_slice").count()
     histogram = np.zeros(capacity + 1, np.int64)
     for row in counts.groupBy("length").agg(F.sum("count")).collect():
@@ -106,7 +107,7 @@ def pack(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
         .withColumn("_at", position("length", F.col("_before") + F.col("_rank")))
         .withColumn("sequence_id", F.floor(F.col("_at") / capacity))
         .withColumn("offset", F.col("_at") % capacity)
-        .drop("_slice", "_rank", "_before", "_at")
+        .select(*columns, "sequence_id", "offset")
     )
 
 

@@ -39,6 +39,16 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def slice_bits(rows: int) -> int:
+    """How many bits of a hash to slice ``rows`` rows by, for totals in two levels.
+
+    Slices grow with the square root of the rows, so that neither the slices nor
+    the rows of one slice become many: 51,000 rows make 1,024 slices, 25 billion
+    make a million.
+    """
+    return rows.bit_length() // 2 + 2
+
+
 def join_narrow(df: DataFrame, narrow: DataFrame, on, how: str = "inner") -> DataFrame:
     """Join with a stored table of a few short columns.
 

@@ -134,6 +134,22 @@ def test_next_document_crosses_ranges(spark, monkeypatch):
     assert found == {k: f"t{ids[n - 1]}" for n, k in enumerate(ids)}
 
 
+def test_distant_clusters_of_ids_make_many_ranges(spark, monkeypatch):
+    monkeypatch.setattr(fingerprints, "SEGMENT_ROWS", 10)
+    monkeypatch.setattr(fingerprints, "QUANTILES", 16)
+    ids = [*range(-500, 0), *range(2**50, 2**50 + 500), None, 2**63 - 1]
+    docs = spark.createDataFrame([(k, f"t{k}") for k in ids], "doc_id long, text string")
+    placed = docs.withColumn("_place", F.coalesce("doc_id", F.lit(-(2**63))))
+    ranges = placed.groupBy(fingerprints._id_range(placed).alias("range")).agg(
+        F.count("*").alias("rows"), F.min("_place").alias("low"), F.max("_place").alias("high")
+    ).orderBy("range").collect()
+    assert len(ranges) > 16 and max(r.rows for r in ranges) <= 80
+    assert all(a.high < b.low for a, b in zip(ranges, ranges[1:]))
+    found = {r.doc_id: r.next_text for r in fingerprints.with_next_document(docs, ["text"]).collect()}
+    order = sorted(ids, key=lambda k: -(2**63) if k is None else k)
+    assert found == {k: f"t{order[n - 1]}" for n, k in enumerate(order)}
+
+
 def test_mixture_meets_targets(spark, docs, empty):
     rows = [(k, f"s{k % 5}", 10 + k % 7) for k in range(3000)] + [(9000, None, 500), (9001, "s1", None)]
     sized = spark.createDataFrame(rows, "doc_id long, source string, size long")
