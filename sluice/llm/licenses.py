@@ -30,33 +30,50 @@ STRIDE = 4
 PASSAGE = WINDOW - STRIDE + 1
 BANDS = 8
 
-# Notices by which texts state their licence, with SPDX identifiers where there are any.
+# Notices by which texts state their licence, with SPDX identifiers where there are any, and
+# the phrases that tell a notice from those of related licences and other versions.
 NOTICES = """
-    VALUES ('MIT', 'Released under the MIT License.'),
-           ('MIT', 'Permission is hereby granted, free of charge, to any person obtaining a copy of this software'),
-           ('Apache-2.0', 'Licensed under the Apache License, Version 2.0.'),
-           ('GPL-3.0', 'This work is licensed under the GNU General Public License, version 3.'),
-           ('CC-BY-NC-4.0', 'Licensed under CC BY-NC 4.0.'),
-           ('CC-BY-SA-4.0', 'Licensed under CC BY-SA 4.0.'),
-           ('MPL-2.0', 'Mozilla Public License, v. 2.0'),
-           ('BSD', 'Redistribution and use in source and binary forms, with or without modification, are permitted'),
-           ('Unlicense', 'This is free and unencumbered software released into the public domain.'),
-           ('all-rights-reserved', 'All rights reserved.')
-    AS notices (license, notice)
+    VALUES ('MIT', 'Released under the MIT License.', array('MIT License')),
+           ('MIT', 'Licensed under the MIT License.', array('MIT License')),
+           ('MIT', 'Permission is hereby granted, free of charge, to any person obtaining a copy of this software', array()),
+           ('Apache-2.0', 'Licensed under the Apache License, Version 2.0.', array('Apache License', 'Version 2.0')),
+           ('GPL-2.0', 'This work is licensed under the GNU General Public License, version 2.', array('GNU General', 'version 2')),
+           ('GPL-3.0', 'This work is licensed under the GNU General Public License, version 3.', array('GNU General', 'version 3')),
+           ('GPL-2.0', 'under the terms of the GNU General Public License as published by the Free Software Foundation; either version 2 of the License', array('GNU General', 'version 2')),
+           ('GPL-3.0', 'under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License', array('GNU General', 'version 3')),
+           ('LGPL-2.1', 'under the terms of the GNU Lesser General Public License as published by the Free Software Foundation; either version 2.1 of the License', array('Lesser General', 'version 2.1')),
+           ('LGPL-3.0', 'under the terms of the GNU Lesser General Public License as published by the Free Software Foundation; either version 3 of the License', array('Lesser General', 'version 3')),
+           ('AGPL-3.0', 'under the terms of the GNU Affero General Public License as published by the Free Software Foundation, either version 3 of the License', array('Affero General', 'version 3')),
+           ('CC-BY-4.0', 'Licensed under CC BY 4.0.', array('CC BY 4.0')),
+           ('CC-BY-NC-4.0', 'Licensed under CC BY-NC 4.0.', array('BY-NC 4.0')),
+           ('CC-BY-SA-4.0', 'Licensed under CC BY-SA 4.0.', array('BY-SA 4.0')),
+           ('CC-BY-4.0', 'licensed under a Creative Commons Attribution 4.0 International License', array('Attribution 4.0')),
+           ('CC-BY-NC-4.0', 'licensed under a Creative Commons Attribution-NonCommercial 4.0 International License', array('Attribution-NonCommercial 4.0')),
+           ('CC-BY-SA-4.0', 'licensed under a Creative Commons Attribution-ShareAlike 4.0 International License', array('Attribution-ShareAlike 4.0')),
+           ('MPL-2.0', 'Mozilla Public License, v. 2.0', array('Mozilla Public', 'v. 2.0')),
+           ('BSD', 'Redistribution and use in source and binary forms, with or without modification, are permitted', array()),
+           ('Unlicense', 'This is free and unencumbered software released into the public domain.', array()),
+           ('all-rights-reserved', 'All rights reserved.', array())
+    AS notices (license, notice, telling)
 """
 
 
 def find_notices(docs: DataFrame, notices: DataFrame, least: float = 0.8) -> DataFrame:
-    """Find the notices of ``notices`` (``license``, ``notice``) in whole texts.
+    """Find the notices of ``notices`` (``license``, ``notice``, ``telling``) in whole texts.
 
     Returns one row per document and notice found: ``doc_id``, ``license``,
     ``notice``, ``word`` (number of words before the first window that shows it)
     and ``containment`` (largest share of the notice's word pairs found in one
-    place, at least ``least``). Case and punctuation do not matter. Null texts and
+    place, at least ``least``). All word pairs of the phrases in ``telling`` must stand
+    there too, so that a notice of another version is not taken for this one; null
+    asks for none. Case and punctuation do not matter. Null texts and
     texts or notices of fewer than two words match nothing. Documents without
     ``doc_id`` are reported together under a null one.
     """
-    known = notices.dropna().select("license", "notice", _pairs(F.col("notice")).alias("wanted"))
+    telling = F.flatten(F.transform(F.coalesce("telling", F.array()), _pairs))
+    known = notices.dropna(subset=["license", "notice"]).select(
+        "license", "notice", _pairs(F.col("notice")).alias("wanted"), telling.alias("telling")
+    )
     known = known.where(F.size("wanted") > 0)
     passages = known.select(
         "license", "notice", F.explode(_minima(F.col("wanted"), PASSAGE, PASSAGE)).alias("minimum")
@@ -84,7 +101,7 @@ def find_notices(docs: DataFrame, notices: DataFrame, least: float = 0.8) -> Dat
     return (
         near.join(F.broadcast(known), ["license", "notice"])
         .withColumn("containment", F.size(F.array_intersect(wanted, around)) / F.size(wanted))
-        .where(F.col("containment") >= least)
+        .where((F.col("containment") >= least) & (F.size(F.array_except("telling", around)) == 0))
         .groupBy("doc_id", "license", "notice")
         .agg(F.min(F.col("window") * STRIDE).alias("word"), F.max("containment").alias("containment"))
     )

@@ -159,7 +159,8 @@ def test_languages_are_learned_from_the_other_documents(spark, folder):
 
 
 def test_edited_notices_are_found_as_a_full_scan_would(spark):
-    notices = [(r.license, r.notice) for r in spark.sql(f"SELECT * FROM {licenses.NOTICES}").collect()]
+    known = spark.sql(f"SELECT * FROM {licenses.NOTICES}")
+    notices = [(r.notice, r.telling) for r in known.collect()]
 
     def pairs(text):
         found = [w for w in re.split(r"[^\w]+", text.lower()) if w]
@@ -168,18 +169,47 @@ def test_edited_notices_are_found_as_a_full_scan_would(spark):
     picked = random.Random(4)
     rows, wanted = [], set()
     for k in range(400):
-        name, notice = notices[k % len(notices)]
+        notice, _ = notices[k % len(notices)]
         text = notice.split()
         for _ in range(k // len(notices) % 3):
             text[picked.randrange(len(text))] = "other"
         rows.append((k, " ".join([*words(k, picked.randrange(90)), *text, *words(k + 1, picked.randrange(90))])))
         own = pairs(rows[-1][1])
-        wanted |= {(k, n) for _, n in notices if len(pairs(n) & own) >= 0.8 * len(pairs(n))}
+        wanted |= {
+            (k, n) for n, telling in notices
+            if len(pairs(n) & own) >= 0.8 * len(pairs(n)) and all(pairs(t) <= own for t in telling)
+        }
     rows += [(1000, rows[0][1]), (1001, None), (None, rows[0][1])]
     wanted |= {(other, n) for other in (1000, None) for k, n in wanted if k == 0}
-    found = licenses.find_notices(
-        spark.createDataFrame(rows, "doc_id long, text string"), spark.sql(f"SELECT * FROM {licenses.NOTICES}")
-    )
+    found = licenses.find_notices(spark.createDataFrame(rows, "doc_id long, text string"), known)
     found = {(r.doc_id, r.notice) for r in found.collect()}
     assert found <= wanted
     assert len(found) >= 0.98 * len(wanted)
+
+
+def test_related_licences_are_told_apart(spark):
+    """File headers in common wordings, each with the one licence it states."""
+    header = "it under the terms of the GNU {}General Public License as published by the Free Software Foundation, either version {} of the License, or any later version."
+    texts = {
+        "This work is licensed under the GNU General Public License, version 2.": "GPL-2.0",
+        "This work is licensed under the GNU General Public License, version 3.": "GPL-3.0",
+        header.format("", "2"): "GPL-2.0",
+        header.format("", "3"): "GPL-3.0",
+        header.format("Lesser ", "2.1"): "LGPL-2.1",
+        header.format("Lesser ", "3"): "LGPL-3.0",
+        header.format("Affero ", "3"): "AGPL-3.0",
+        "Licensed under the MIT license": "MIT",
+        "released under the MIT License": "MIT",
+        "licensed under CC BY 4.0": "CC-BY-4.0",
+        "licensed under CC BY-NC 4.0": "CC-BY-NC-4.0",
+        "licensed under CC BY-SA 4.0": "CC-BY-SA-4.0",
+        "This text is licensed under a Creative Commons Attribution 4.0 International License.": "CC-BY-4.0",
+        "This text is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.": "CC-BY-SA-4.0",
+        "The general public may license version 2 of this work.": None,
+    }
+    filler = " ".join(words(3, 40))
+    rows = [(k, f"{filler}\n{text}\n{filler}") for k, text in enumerate(texts)]
+    known = spark.sql(f"SELECT * FROM {licenses.NOTICES}")
+    found = licenses.find_notices(spark.createDataFrame(rows, "doc_id long, text string"), known)
+    stated = {(r.doc_id, r.license) for r in found.collect()}
+    assert stated == {(k, licence) for k, licence in enumerate(texts.values()) if licence}
