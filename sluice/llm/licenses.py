@@ -6,7 +6,8 @@ Texts and notices are compared by hashed pairs of neighbouring words. Windows of
 of at most that length. Each of ``BANDS`` hash functions gives a window and a
 passage one minimum, and one common minimum retrieves the notice. A window that
 holds a passage of four pairs has one with probability 0.996, of two pairs with
-0.9, and passages that short lie in two or three windows.
+0.9, and passages that short lie in two or three windows. A text must meet half
+of a notice's passages, as single ones can be common phrases.
 
 What is retrieved is verified exactly: enough of the notice's pairs must occur in
 the text around the window.
@@ -75,9 +76,12 @@ def find_notices(docs: DataFrame, notices: DataFrame, least: float = 0.8) -> Dat
         "license", "notice", _pairs(F.col("notice")).alias("wanted"), telling.alias("telling")
     )
     known = known.where(F.size("wanted") > 0)
-    passages = known.select(
-        "license", "notice", F.explode(_minima(F.col("wanted"), PASSAGE, PASSAGE)).alias("minimum")
-    ).distinct()
+    passages = (
+        known.select("license", "notice", _minima(F.col("wanted"), PASSAGE, PASSAGE).alias("minima"))
+        .select("license", "notice", (F.size("minima") / BANDS).cast("int").alias("passages"), F.posexplode("minima").alias("at", "minimum"))
+        .select("license", "notice", "passages", (F.col("at") % F.col("passages")).alias("passage"), "minimum")
+        .distinct()
+    )
     windows = (
         docs.select("doc_id", _minima(_pairs(F.col("text")), STRIDE, WINDOW).alias("minima"))
         .select("doc_id", (F.size("minima") / BANDS).cast("int").alias("windows"), "minima")
@@ -87,8 +91,11 @@ def find_notices(docs: DataFrame, notices: DataFrame, least: float = 0.8) -> Dat
     )
     found = stored(
         windows.join(F.broadcast(passages), "minimum")
-        .select("doc_id", "license", "notice", "window")
-        .distinct(),
+        .groupBy("doc_id", "license", "notice", "passages")
+        .agg(F.collect_set("window").alias("windows"), F.count_distinct("passage").alias("met"))
+        # a text that holds most of a notice meets most of its passages, not just "of the"
+        .where(2 * F.col("met") >= F.col("passages"))
+        .select("doc_id", "license", "notice", F.explode("windows").alias("window")),
         "windows",
     )
     places = found.withColumnRenamed("doc_id", "_doc_id")
