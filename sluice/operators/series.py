@@ -2,18 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sluice.functions.time import floor_to
-from sluice.operators.scan import Scan, Segmentation, running
 
 DAY = 86400
 
 
-def held_series(
-    df: DataFrame, key: str, time: str, value: str, step: int, latest: Column, segments: Segmentation | None = None
-) -> DataFrame:
+def held_series(df: DataFrame, key: str, time: str, value: str, step: int, latest: Column) -> DataFrame:
     """The mean ``value`` of every ``step`` seconds, each value holding until the next one.
 
     ``time`` (epoch seconds) must not repeat within a ``key``, and ``value`` is an integer.
@@ -21,22 +18,42 @@ def held_series(
     seconds), ``seconds`` (how long values hold within the step), ``mean`` (weighted by
     those seconds) and ``readings`` (values that came in the step). Steps in which nothing
     holds are left out; silent ones in between are not.
+
+    Values are added up within their step first, so a busy key is no larger than its steps
+    when its values are carried on. Silent steps are written out last, as they need no sum.
     """
-    held = running(df.select(key, time, value), [Scan("next", time, "_next")], [time], [key], segments)
-    until = F.coalesce("_next", latest)
-    first = floor_to(F.col(time), step)
-    # A value that holds for no time, at the very end, still counts as a reading of its step.
-    last = floor_to(F.greatest(until - 1, F.col(time)), step)
-    pieces = held.select(
-        key, time, value, until.alias("_until"), F.explode(F.sequence(first, last, F.lit(step).cast("long"))).alias("start")
+    known = df.where(F.col(key).isNotNull() & F.col(time).isNotNull())
+    within = Window.partitionBy(key, "start").orderBy(time)
+    so_far = within.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    values = known.select(key, time, value, floor_to(F.col(time), step).alias("start")).withColumn(
+        "_next", F.lead(time).over(within)
     )
-    seconds = F.least("_until", F.col("start") + step) - F.greatest(time, "start")
-    steps = pieces.groupBy(key, "start").agg(
-        F.sum(seconds).alias("seconds"),
-        F.sum(seconds * F.col(value)).alias("_total"),
-        F.count_if(F.col(time) >= F.col("start")).alias("readings"),
+    # The last value of a step has the totals of all, and holds on beyond the step.
+    busy = values.select(
+        key, "start", time, value, "_next",
+        F.min(time).over(so_far).alias("_first"),
+        F.sum((F.col("_next") - F.col(time)) * F.col(value)).over(so_far).alias("_total"),
+        F.count("*").over(so_far).alias("_readings"),
+    ).where("_next is null")
+
+    by_key = Window.partitionBy(key).orderBy("start")
+    carried = busy.select(
+        key, F.col("start").alias("_busy"), time, value, "_first", "_total", "_readings",
+        F.lag(value).over(by_key).alias("_before"),
+        F.coalesce(F.lead("start").over(by_key), latest).alias("_until"),
     )
-    return steps.where("seconds > 0").select(
+    last = floor_to(F.greatest(F.col("_until") - 1, F.col(time)), step)
+    steps = carried.select("*", F.explode(F.sequence("_busy", last, F.lit(step).cast("long"))).alias("start"))
+
+    own = F.col("start") == F.col("_busy")
+    end = F.least("_until", F.col("start") + step)
+    begin = F.when(own & F.col("_before").isNull(), F.col("_first")).otherwise(F.col("start"))
+    earlier = F.coalesce((F.col("_first") - F.col("start")) * F.col("_before"), F.lit(0)) + F.coalesce("_total", F.lit(0))
+    total = F.when(own, earlier + (end - F.col(time)) * F.col(value)).otherwise((end - F.col("start")) * F.col(value))
+    return steps.select(
+        key, "start", (end - begin).alias("seconds"), total.alias("_total"),
+        F.when(own, F.col("_readings")).otherwise(0).alias("readings"),
+    ).where("seconds > 0").select(
         key, "start", "seconds", (F.col("_total") / F.col("seconds")).alias("mean"), "readings"
     )
 

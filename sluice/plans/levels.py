@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sluice.functions.time import to_instant
-from sluice.operators.scan import segment
 from sluice.operators.series import DAY, forecast, held_series, typical_levels
 from sluice.plans.readings import readings
 
@@ -27,7 +26,7 @@ def sensor_level_series(spark: SparkSession, folder: str) -> DataFrame:
     rows = readings(spark, folder)
     single = _complete(rows).groupBy("id", "ts").agg(F.max_by("vc", "seq").alias("vc"))
     latest = rows.agg(F.max("ts")).scalar()
-    series = held_series(single, "id", "ts", "vc", 3600, latest, segment(rows, "ts"))
+    series = held_series(single, "id", "ts", "vc", 3600, latest)
     return series.select(
         "id", to_instant(F.col("start")).alias("hour"), "seconds", F.col("mean").alias("level"), "readings"
     )

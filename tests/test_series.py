@@ -26,6 +26,25 @@ def test_values_hold_until_the_next_one(spark):
     assert found[1].mean == pytest.approx((100 * 10 + 3500 * 20) / 3600)
 
 
+def test_silent_steps_are_written_without_sums(spark):
+    values = {("a", t): t % 97 - 40 for t in range(100, 40_000, 613)} | {("a", 200_000): 7, ("b", 7200): 3, ("b", 7201): 4}
+    latest = 216_000
+    expected = {}
+    for key in ("a", "b"):
+        times = sorted(t for k, t in values if k == key)
+        for time, until in zip(times, [*times[1:], latest]):
+            for start in range(time - time % 3600, until, 3600):
+                seconds = min(until, start + 3600) - max(time, start)
+                held, total, readings = expected.get((key, start), (0, 0, 0))
+                expected[key, start] = (held + seconds, total + seconds * values[key, time], readings + (time >= start))
+    df = spark.createDataFrame([(k, t, v) for (k, t), v in values.items()], "id string, ts long, vc int")
+    series = held_series(df, "id", "ts", "vc", 3600, F.lit(latest).cast("long"))
+    assert {(r.id, r.start): (r.seconds, round(r.mean * r.seconds), r.readings) for r in series.collect()} == expected
+    # Sums over steps written out before would hold every silent hour of every key in memory.
+    plan = series._jdf.queryExecution().optimizedPlan().toString()
+    assert "Aggregate" not in plan.split("Generate")[0]
+
+
 def test_forecast_follows_a_daily_cycle_and_ignores_wild_values(spark):
     def level(ts):
         return round(50 + 20 * math.sin(2 * math.pi * (ts // 3600 % 24) / 24))
