@@ -7,6 +7,9 @@ notices that explain something no better fitting one does are kept.
 All is joined and swept in Spark: a text meets the notices in single triples, and the best
 stretch comes from a sweep over the places where a triple enters and leaves a moving
 stretch. No stretch is compared word by word.
+
+Only the places of triples that some notice has are shuffled, once for each text, as numbers.
+Which notices a triple belongs to is looked up afterwards, and all else stays within the text.
 """
 
 from __future__ import annotations
@@ -19,6 +22,8 @@ from sluice.llm.tables import join_narrow, stored
 # Texts that repeat a doc_id are told apart by their hash.
 DOCUMENT = ["doc_id", "_text"]
 PAIR = [*DOCUMENT, "notice_id"]
+# Triples of texts, counted for each notice that has them, that one task sorts.
+HITS_PER_TASK = 500_000
 
 
 def _words(text: Column) -> Column:
@@ -33,26 +38,30 @@ def _triples(words: str) -> Column:
     return F.when(F.size(words) >= 3, threes).otherwise(F.array().cast("array<string>"))
 
 
-def _best_stretch(hits: DataFrame) -> DataFrame:
-    """The first stretch of a text, as long as the notice, with most distinct triples of it.
+def _best_stretch(hits: DataFrame, least: float) -> DataFrame:
+    """The triples in the first stretch of a text, as long as the notice, with most of them.
 
     A triple at ``at`` counts for the stretches that begin behind its previous place and
     reach ``at``. Adding up where those ranges begin and end gives the count of each stretch.
     """
-    before = F.lag("at").over(Window.partitionBy(*PAIR, "triple").orderBy("at"))
-    first = F.greatest(F.coalesce(before + 1, F.lit(0)), F.col("at") - F.col("notice_words") + 3)
+    placed = hits.withColumn("before", F.lag("at").over(Window.partitionBy(*PAIR, "triple").orderBy("at")))
+    # A stretch holds no more triples than the whole text, so most notices are out here.
+    in_text = F.count_if(F.col("before").isNull()).over(Window.partitionBy(*PAIR))
+    likely = placed.withColumn("share", in_text / F.col("notice_triples")).where(F.col("share") >= least)
+
+    first = F.greatest(F.coalesce(F.col("before") + 1, F.lit(0)), F.col("at") - F.col("notice_words") + 3)
     last = F.least("at", F.greatest(F.col("text_words") - F.col("notice_words"), F.lit(0)))
-    ranges = hits.select(*PAIR, first.alias("first"), last.alias("last")).where("first <= last")
+    ranges = likely.select(*PAIR, "notice_triples", "triple", first.alias("first"), last.alias("last"))
     edges = F.array(
         F.struct(F.col("first").alias("start"), F.lit(1).alias("change")),
         F.struct((F.col("last") + 1).alias("start"), F.lit(-1).alias("change")),
     )
-    changes = ranges.select(*PAIR, F.inline(edges)).groupBy(*PAIR, "start").agg(F.sum("change").alias("change"))
-    held = F.sum("change").over(Window.partitionBy(*PAIR).orderBy("start"))
-    best = changes.select(*PAIR, "start", held.alias("held")).groupBy(*PAIR)
-    return best.agg(F.max(F.struct("held", (-F.col("start")).alias("back"))).alias("best")).select(
-        *PAIR, F.col("best.held").alias("held"), (-F.col("best.back")).alias("start")
-    )
+    changes = ranges.where("first <= last").select("*", F.inline(edges))
+    up_to = Window.partitionBy(*PAIR).orderBy("start").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    held = changes.withColumn("held", F.sum("change").over(up_to))
+    best = F.max(F.struct("held", (-F.col("start")).alias("back"))).over(Window.partitionBy(*PAIR))
+    counted = held.withColumn("best", -best["back"]).where("change = 1 and best between first and last")
+    return counted.groupBy(*PAIR, "notice_triples").agg(F.collect_list("triple").alias("hits"))
 
 
 def _explaining(candidates: Column) -> Column:
@@ -76,35 +85,28 @@ def stated_notices(docs: DataFrame, notices: DataFrame, least: float = 0.75) ->
     before it is left out. Null texts and texts of fewer than three words state nothing, and
     such notices are never found. Rows that repeat ``doc_id`` and text count once.
     """
-    known = (
-        notices.select("notice_id", "licence", _words(F.col("text")).alias("words"))
-        .select("notice_id", "licence", F.size("words").alias("notice_words"), F.array_distinct(_triples("words")).alias("wanted"))
-        .where("size(wanted) > 0")
-    )
-    known = stored(known, "notices")
-    wanted = known.select(
-        "notice_id", "notice_words", F.size("wanted").alias("notice_triples"), F.explode("wanted").alias("triple")
+    words = notices.select("notice_id", "licence", _words(F.col("text")).alias("words"))
+    distinct = words.select(
+        "notice_id", "licence", F.size("words").alias("notice_words"), F.array_distinct(_triples("words")).alias("wanted")
     )
+    size = F.size("wanted").alias("notice_triples")
+    listed = stored(distinct.select("notice_id", "licence", "notice_words", size, F.explode("wanted").alias("phrase")), "notices")
+    numbers = listed.groupBy("phrase").agg(F.count("*").alias("notices")).withColumn("triple", F.monotonically_increasing_id())
+    numbers = stored(numbers, "notice_triples")
+    wanted = stored(join_narrow(listed, numbers, "phrase").drop("phrase", "notices"), "wanted_triples")
+
     texts = docs.where("text is not null").select("doc_id", F.xxhash64("text").alias("_text"), _words(F.col("text")).alias("words"))
-    places = texts.select(*DOCUMENT, F.size("words").alias("text_words"), F.posexplode(_triples("words")).alias("at", "triple"))
-    hits = join_narrow(places, wanted, "triple").repartition(*PAIR).distinct()
-    # A stretch holds no more triples than the whole text, so most notices are out here.
-    in_text = F.size(F.collect_set("triple").over(Window.partitionBy(*PAIR)))
-    hits = hits.withColumn("_share", in_text / F.col("notice_triples")).where(F.col("_share") >= least)
-    hits = stored(hits.drop("_share", "notice_triples"), "notice_hits")
-
-    fitting = join_narrow(_best_stretch(hits), known, "notice_id").where(F.col("held") / F.size("wanted") >= least)
-    same = [F.col(f"h.{c}").eqNullSafe(F.col(f"f.{c}")) for c in PAIR]
-    within = F.col("h.at").between(F.col("f.start"), F.col("f.start") + F.col("f.notice_words") - 3)
-    candidates = (
-        fitting.alias("f")
-        .join(hits.alias("h"), [*same, within])
-        .groupBy(*[F.col(f"f.{c}") for c in PAIR], "f.licence", "f.held", "f.wanted")
-        .agg(F.collect_set("h.triple").alias("hits"))
-    )
-    found = F.col("held") / F.size("wanted")
+    places = texts.select(*DOCUMENT, F.size("words").alias("text_words"), F.posexplode(_triples("words")).alias("at", "phrase"))
+    places = stored(join_narrow(places, numbers, "phrase").drop("phrase"), "notice_places")
+    tasks = 1 + (places.agg(F.sum("notices")).first()[0] or 0) // HITS_PER_TASK
+    places = places.drop("notices").repartition(tasks, *DOCUMENT)
+    fitting = _best_stretch(join_narrow(places, wanted.drop("licence"), "triple"), least)
+
+    found = F.size("hits") / F.col("notice_triples")
+    known = wanted.groupBy("notice_id", "licence").agg(F.collect_list("triple").alias("wanted"))
+    candidates = join_narrow(fitting.where(found >= least), known, "notice_id")
     ranked = F.struct(
-        (F.size("wanted") - 2 * F.col("held")).alias("surplus"), (-found).alias("share"), "notice_id", "licence",
+        (F.col("notice_triples") - 2 * F.size("hits")).alias("surplus"), (-found).alias("share"), "notice_id", "licence",
         found.alias("found"), "hits", "wanted",
     )
     kept = candidates.groupBy(*DOCUMENT).agg(_explaining(F.array_sort(F.collect_list(ranked))).alias("kept"))

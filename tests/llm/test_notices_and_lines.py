@@ -74,6 +74,16 @@ def test_versions_repeats_and_odd_texts(spark):
     assert none.count() == 0
 
 
+def test_places_in_texts_are_shuffled_once(spark, monkeypatch):
+    monkeypatch.setattr("sluice.llm.stated_licences.HITS_PER_TASK", 2, raising=False)
+    one, two = "Shared under the Fen Terms, version 1.", "Shared under the Fen Terms, version 2."
+    notices = spark.createDataFrame([(1, "Fen 1", one), (2, "Fen 2", two)], NOTICE)
+    found = stated_notices(spark.createDataFrame([(k, (one, two)[k % 2], None) for k in range(9)], TEXT), notices)
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning(doc_id") == 1
+    assert sorted((r.doc_id, r.notice_id) for r in found.collect()) == [(k, 1 + k % 2) for k in range(9)]
+
+
 def joined(text, ranks):
     """The rule step by step: the least rank first, the leftmost pair of it."""
     tokens = list(text)
