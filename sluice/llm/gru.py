@@ -20,6 +20,7 @@ WINDOW = 32
 RATE = 0.02
 LANES = 256  # read side by side in training; more are faster but take fewer steps
 ROWS = 4096
+PIECE = 1 << 14  # so many weights, with their steps, stay in the cache
 STEEP = 60.0  # exp of this times any number of words is a 32-bit number, as is its inverse
 
 Weights = dict[str, np.ndarray]
@@ -40,9 +41,9 @@ def initial_weights(counts: np.ndarray, rest: float) -> Weights:
         "words": (HIDDEN, len(counts)),
     }
     weights = {k: random.normal(0, 0.1, s).astype(np.float32) for k, s in shape.items()}
-    weights["words"] = np.ascontiguousarray(
-        weights["words"].reshape(HIDDEN, -1, BLOCK).transpose(1, 0, 2)
-    )
+    for name, width in ("inputs", HIDDEN), ("state", HIDDEN), ("words", BLOCK):
+        parts = weights[name].reshape(len(weights[name]), -1, width)
+        weights[name] = np.ascontiguousarray(parts.transpose(1, 0, 2))
     weights["class_bias"] = np.log(np.maximum(classes, 1e-30)).astype(np.float32)
     weights["word_bias"] = np.log(np.maximum(counts, 1e-30)).astype(np.float32)
     return weights
@@ -79,25 +80,35 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
 
 
 def _windows(weights: Weights, words: np.ndarray, owner: np.ndarray) -> Iterator[tuple]:
-    """Read all lanes; yields for each window its range, the states before each word and the gates."""
-    rest = len(weights["inputs"]) - 1
+    """Read all lanes; yields for each window its range, the states before each word and the gates.
+
+    The arrays of states and gates are filled anew by the next window. Each gate has an array of
+    its own, as numpy is slow on parts of short rows.
+    """
+    reads = np.where(words < 0, weights["inputs"].shape[1] - 1, words)
     begins = np.ones_like(owner, bool)
     begins[1:] = owner[1:] != owner[:-1]
     state = np.zeros((words.shape[1], HIDDEN), np.float32)
+    states = np.empty((min(WINDOW, len(words)), *state.shape), np.float32)
+    gates = np.empty((4, *states.shape), np.float32)
     for start in range(0, len(words), WINDOW):
         end = min(start + WINDOW, len(words))
-        before, gates = [], []
         for t in range(start, end):
-            state = np.where(begins[t][:, None], np.float32(0), state)
-            before.append(state)
-            seen = weights["inputs"][np.where(words[t] < 0, rest, words[t])]
-            carried = state @ weights["state"]
-            both = _sigmoid(seen[:, : 2 * HIDDEN] + carried[:, : 2 * HIDDEN])
-            keep, reset = both[:, :HIDDEN], both[:, HIDDEN:]
-            new = np.tanh(seen[:, 2 * HIDDEN :] + reset * carried[:, 2 * HIDDEN :])
-            gates.append((keep, reset, new, carried[:, 2 * HIDDEN :]))
-            state = new + keep * (state - new)
-        yield start, end, np.stack(before), gates
+            before, (keep, reset, new, carried) = states[t - start], gates[:, t - start]
+            before[:] = state
+            before[begins[t]] = 0
+            seen = weights["inputs"].take(reads[t], axis=1)
+            moved = before @ weights["state"]
+            carried[:] = moved[2]
+            moved[:2] += seen[:2]
+            keep[:], reset[:] = _sigmoid(moved[:2])
+            np.multiply(reset, carried, out=new)
+            new += seen[2]
+            np.tanh(new, out=new)
+            np.subtract(before, new, out=state)
+            state *= keep
+            state += new
+        yield start, end, states[: end - start], gates[:, : end - start]
 
 
 def _softmax(logits: np.ndarray, steep: bool, finish: bool) -> np.ndarray:
@@ -122,24 +133,25 @@ def _predict(weights: Weights, states: np.ndarray, words: np.ndarray, grads: Wei
 
     For a word beyond the vocabulary it is the probability of its class.
     """
-    order = np.argsort(words // BLOCK, kind="stable")
-    states, words = states[order], words[order]
+    order = np.argsort((words // BLOCK).astype(np.uint16), kind="stable")  # short numbers sort faster
+    words = words[order]
     classes = words // BLOCK
+    # a last column of ones, for the biases
+    states = np.concatenate([states, np.ones((len(states), 1), states.dtype)], axis=1)[order]
     # with the greatest bias at 0, logits are at most as large as states can make them
-    class_bias = weights["class_bias"] - weights["class_bias"].max()
-    word_bias = weights["word_bias"].reshape(-1, BLOCK)
-    word_bias = word_bias - word_bias.max(axis=1, keepdims=True)
     steep = max(np.abs(weights[k]).sum(axis=-2).max() for k in ("classes", "words")) > STEEP
-    shares = states @ weights["classes"]
-    shares += class_bias
+    to_classes = _with_bias(weights["classes"], weights["class_bias"])
+    to_words = _with_bias(weights["words"], weights["word_bias"].reshape(-1, BLOCK))
+    shares = states @ to_classes
     at = np.arange(len(words))
     found = shares[at, classes]
     found -= _softmax(shares, steep, grads is not None)
     back = None
     if grads is not None:
         shares[at, classes] -= 1
-        grads["classes"] += states.T @ shares
-        grads["class_bias"] += shares.sum(axis=0)
+        change = states.T @ shares
+        grads["classes"] += change[:-1]
+        grads["class_bias"] += change[-1]
         back = shares @ weights["classes"].T
     bounds = np.searchsorted(classes, np.arange(len(weights["class_bias"]))).tolist()
     inside = [(k, low, high) for k, (low, high) in enumerate(zip(bounds, bounds[1:])) if low < high]
@@ -149,19 +161,19 @@ def _predict(weights: Weights, states: np.ndarray, words: np.ndarray, grads: Wei
         count = max(1, sum(high - first <= ROWS for _, _, high in inside))
         some, inside = inside[:count], inside[count:]
         last = some[-1][2]
-        own = classes[first:last]
-        shares = word_bias[own]
+        shares = np.empty((last - first, BLOCK), states.dtype)
         for k, low, high in some:
-            shares[low - first : high - first] += states[low:high] @ weights["words"][k]
-        at, own = np.arange(last - first), words[first:last] - own * BLOCK
+            np.matmul(states[low:high], to_words[k], out=shares[low - first : high - first])
+        at, own = np.arange(last - first), words[first:last] % BLOCK
         found[first:last] += shares[at, own]
         found[first:last] -= _softmax(shares, steep, grads is not None)
         if grads is not None:
             shares[at, own] -= 1
             for k, low, high in some:
                 part = shares[low - first : high - first]
-                grads["words"][k] += states[low:high].T @ part
-                grads["word_bias"][k * BLOCK : (k + 1) * BLOCK] += np.ones(len(part), part.dtype) @ part
+                change = states[low:high].T @ part
+                grads["words"][k] += change[:-1]
+                grads["word_bias"][k * BLOCK : (k + 1) * BLOCK] += change[-1]
                 back[low:high] += part @ weights["words"][k].T
     result = np.empty(len(words))
     result[order] = found
@@ -170,6 +182,12 @@ def _predict(weights: Weights, states: np.ndarray, words: np.ndarray, grads: Wei
     return result, back
 
 
+def _with_bias(matrix: np.ndarray, bias: np.ndarray) -> np.ndarray:
+    """``matrix`` with ``bias`` less its greatest entry as a last row."""
+    bias = bias - bias.max(axis=-1, keepdims=True)
+    return np.concatenate([matrix, bias[..., None, :]], axis=-2)
+
+
 def log_likelihood(weights: Weights, texts: list[np.ndarray]) -> np.ndarray:
     """Natural log-probability of every text, read from its first to its last word."""
     if not texts:
@@ -201,7 +219,7 @@ def train(weights: Weights, texts: list[np.ndarray]) -> Weights:
     if not texts:
         return weights
     words, owner = lanes(texts, least=32, most=LANES)
-    grad, first, second, size = (np.zeros_like(values) for _ in range(4))
+    grad, first, second = (np.zeros_like(values) for _ in range(3))
     grads = unpacked(grad, weights)
     for step, (start, end, before, gates) in enumerate(_windows(weights, words, owner), 1):
         grad[:] = 0
@@ -210,48 +228,55 @@ def train(weights: Weights, texts: list[np.ndarray]) -> Weights:
         errors = np.zeros_like(before)
         errors[used] = back
         _through_time(weights, grads, errors, before, gates, words[start:end], owner[start:end])
-        grad *= 0.1 / max(1, used.sum())
-        first *= 0.9
-        first += grad
-        grad *= grad
-        second *= 0.99
-        second += grad  # a hundredth of the squared gradient
-        np.multiply(second, 1 / (1 - 0.99**step), out=size)
-        np.sqrt(size, out=size)
-        size += 1e-6
-        np.divide(first, size, out=size)
-        size *= RATE / (1 - 0.9**step)
-        values -= size
+        for k in range(0, len(values), PIECE):
+            _adam(*(x[k : k + PIECE] for x in (values, grad, first, second)), 0.1 / max(1, used.sum()), step)
     return weights
 
 
+def _adam(values, grad, first, second, share: float, step: int) -> None:
+    """One Adam step on a piece of the weights; ``grad`` is used up."""
+    grad *= share
+    first *= 0.9
+    first += grad
+    grad *= grad
+    second *= 0.99
+    second += grad  # a hundredth of the squared gradient
+    np.multiply(second, 1 / (1 - 0.99**step), out=grad)
+    np.sqrt(grad, out=grad)
+    grad += 1e-6
+    np.divide(first, grad, out=grad)
+    grad *= RATE / (1 - 0.9**step)
+    values -= grad
+
+
 def _through_time(weights, grads, errors, before, gates, words, owner) -> None:
     """Carry the errors of a window's states back to its first word."""
-    rest = len(weights["inputs"]) - 1
-    keep, reset, new, carried = (np.stack(x) for x in zip(*gates))
+    rest = weights["inputs"].shape[1] - 1
+    keep, reset, new, carried = gates
     to_new = (1 - keep) * (1 - new * new)
     to_keep = (before - new) * keep * (1 - keep)
     to_reset = to_new * carried * reset * (1 - reset)
     to_carried = to_new * reset
     # errors by what they reach: both gates and the candidate state, then its carried part
     error = np.zeros_like(before[0])
-    moved = np.empty((*before.shape[:2], 3 * HIDDEN), np.float32)
+    moved = np.empty((3, *before.shape), np.float32)
     inner = np.empty_like(before)
-    back = np.ascontiguousarray(weights["state"].T)
+    back = np.ascontiguousarray(weights["state"].transpose(0, 2, 1))
     for t in range(len(words) - 1, -1, -1):
-        np.multiply(error, to_keep[t], out=moved[t, :, :HIDDEN])
-        np.multiply(error, to_reset[t], out=moved[t, :, HIDDEN : 2 * HIDDEN])
-        np.multiply(error, to_carried[t], out=moved[t, :, 2 * HIDDEN :])
+        np.multiply(error, to_keep[t], out=moved[0, t])
+        np.multiply(error, to_reset[t], out=moved[1, t])
+        np.multiply(error, to_carried[t], out=moved[2, t])
         np.multiply(error, to_new[t], out=inner[t])
-        error = error * keep[t]
-        error += moved[t] @ back
+        error *= keep[t]
+        for part in moved[:, t] @ back:
+            error += part
         error += errors[t]
         if t:
             error[owner[t] != owner[t - 1]] = 0
-    moved = moved.reshape(-1, 3 * HIDDEN)
+    moved = moved.reshape(3, -1, HIDDEN)
     grads["state"] += before.reshape(-1, HIDDEN).T @ moved
-    moved[:, 2 * HIDDEN :] = inner.reshape(-1, HIDDEN)
+    moved[2] = inner.reshape(-1, HIDDEN)
     seen = np.where(words < 0, rest, words).ravel()
-    order = np.argsort(seen, kind="stable")
+    order = np.argsort(seen.astype(np.min_scalar_type(rest)), kind="stable")
     starts = np.flatnonzero(np.diff(seen[order], prepend=-1))
-    grads["inputs"][seen[order[starts]]] += np.add.reduceat(moved[order], starts)
+    grads["inputs"][:, seen[order[starts]]] += np.add.reduceat(moved.take(order, axis=1), starts, axis=1)

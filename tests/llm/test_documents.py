@@ -7,11 +7,12 @@ import os
 import random
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from sluice.llm import fingerprints, language, licenses, mixing, neardup, packing, scoring, token_counts
+from sluice.llm import fingerprints, gru, language, licenses, mixing, neardup, packing, scoring, token_counts
 from sluice.llm.words import word_count
 
 SCHEMA = "doc_id long, text string, lang string, source string, component_id string, size string"
@@ -272,3 +273,19 @@ def test_notices_are_found_in_long_texts(spark, docs, empty):
     assert {(r.doc_id, r.license) for r in found.collect()} == {(1, "MIT"), (2, "GPL-3.0")}
     assert licenses.find_notices(docs, known).count() == 0
     assert licenses.find_notices(empty, known).count() == 0
+
+
+def test_network_learns_along_the_slope_from_whole_rows():
+    drawn = np.random.default_rng(1)
+    texts = [drawn.integers(0, 129, size, np.int32) for size in range(1, gru.WINDOW)]
+    model = gru.initial_weights(np.bincount(np.concatenate(texts), minlength=129)[:128] + 0.5, 3.0)
+    values = gru.packed(model)
+    slope = np.zeros_like(values)
+    words, owner = gru.lanes(texts, least=len(texts))
+    _, _, before, gates = next(gru._windows(model, words, owner))
+    assert all(step.flags.c_contiguous for gate in gates for step in gate)  # short parts of rows take twice as long
+    used, errors = owner >= 0, np.zeros_like(before)
+    errors[used] = gru._predict(model, before[used], words[used], gru.unpacked(slope, model))[1]
+    gru._through_time(model, gru.unpacked(slope, model), errors, before, gates, words, owner)
+    down, up = (gru.log_likelihood(gru.unpacked(values + k * slope, model), texts).sum() for k in (1e-4, -1e-4))
+    assert up - down == pytest.approx(2e-4 * np.square(slope, dtype=float).sum(), rel=0.02)
