equipment_stoppages: parse messages once when the history spans several segments

Symptom: past 2 Mi status messages, CPU and shuffle grow faster than the data.
Evidence: the segmented scan reads its rows twice, and three scans stand on each other, so both message tables were parsed twice. From 0.5 to 5 million status messages CPU rose from 44 to 809 s and shuffle from 36 to 766 MB.
Fix: with several segments, status changes, stoppages and alarms are each written once and read back. Smaller tables keep their plan.
Effect, together with 5 more commits on this code: at 1 GB of input CPU 796 -> 433 s, shuffle 0.79 -> 0.49 GB, spill 0.00 -> 0.00 GB, read 0.57 -> 0.46 GB, longest task 18 -> 10 s, peak JVM execution memory of a task 168 -> 160 MB; at 6 GB of input CPU 3268 -> 1087 s, shuffle 5.47 -> 3.56 GB, spill 0.00 -> 0.00 GB, read 3.45 -> 2.72 GB, longest task 48 -> 19 s, peak JVM execution memory of a task 780 -> 654 MB; with hot keys, at 1 GB of input CPU 654 -> 433 s, shuffle 0.79 -> 0.49 GB, spill 0.00 -> 0.00 GB, read 0.57 -> 0.46 GB, longest task 17 -> 9 s, peak JVM execution memory of a task 168 -> 160 MB.

@@ -46,6 +46,11 @@ def message_times(spark: SparkSession, folder: str) -> Segmentation:
     return segment(appended, "at")
 
 
+def _made_once(df: DataFrame, name: str, segments: Segmentation) -> DataFrame:
+    """``df``, written first if there are several segments: a scan then reads its rows more than once."""
+    return written(df, name) if segments.count > 1 else df
+
+
 def _periods(changes: DataFrame, segments: Segmentation) -> DataFrame:
     periods = status_periods(changes, "EqpID", "EqpStatus", "put_time", "at", segments)
     return periods.withColumnRenamed("EqpStatus", "Status")
@@ -79,10 +84,10 @@ def equipment_stoppages(spark: SparkSession, folder: str) -> DataFrame:
     An open stoppage has neither ``end_time`` nor ``seconds``. The alarm may be of any age.
     """
     segments = message_times(spark, folder)
-    stops = _periods(status_changes(spark, folder), segments).where(F.col("Status") == STOPPED)
-    told = join_latest(
-        stops, _alarms(spark, folder), "EqpID", "at", ["alarm_code", "alarm_time"], "msg_offset", segments
-    )
+    changes = _made_once(status_changes(spark, folder), "status_changes", segments)
+    stops = _made_once(_periods(changes, segments).where(F.col("Status") == STOPPED), "stoppages", segments)
+    alarms = _made_once(_alarms(spark, folder), "alarms", segments)
+    told = join_latest(stops, alarms, "EqpID", "at", ["alarm_code", "alarm_time"], "msg_offset", segments)
     register = read_table(spark, folder, "equipment").select(F.col("eqp_id").alias("EqpID"), "line_no", "eqp_model")
     return told.join(register, "EqpID", "left").select(
         "EqpID",

@@ -71,3 +71,13 @@ def test_filters_and_columns_reach_the_scan(spark, data_root):
     plan = readings.running_sum(spark, folder)._jdf.queryExecution().executedPlan().toString()
     assert "ReadSchema: struct<seq:bigint,id:string,ts:bigint,vc:int>" in plan
     assert "IsNotNull(id)" in plan and "IsNotNull(vc)" in plan
+
+
+def test_messages_are_parsed_once_over_many_segments(spark, data_root):
+    spark.conf.set("sluice.scan.rowsPerSegment", "50")
+    try:
+        df = periods.equipment_stoppages(spark, os.path.join(data_root, "sf0.001"))
+        plan = df._jdf.queryExecution().optimizedPlan().toString()
+    finally:
+        spark.conf.unset("sluice.scan.rowsPerSegment")
+    assert plan.count("parseJson") == 0
