equipment_status_history: read message times with a cast instead of two formatters

Symptom: equipment_status_history spends most of its CPU on parsing messages.
Evidence: the stage that parses took 16 of about 20 CPU seconds over 500,000 messages; each time text went through two formatters, once to check it and once to convert it.
Fix: parse_local_time keeps its pattern and converts with try_cast, which refuses impossible dates and times itself. Both forms agree on every date of the years 0 to 9999 and every time of a day.
Effect, together with 5 more commits on this code: at 1 GB of input CPU 458 -> 444 s, shuffle 0.66 -> 0.43 GB, spill 0.00 -> 0.00 GB, read 0.32 -> 0.28 GB, longest task 16 -> 24 s, peak JVM execution memory of a task 168 -> 160 MB; at 6 GB of input CPU 2046 -> 1151 s, shuffle 4.45 -> 3.07 GB, spill 0.00 -> 0.00 GB, read 1.91 -> 1.67 GB, longest task 36 -> 28 s, peak JVM execution memory of a task 780 -> 654 MB; with hot keys, at 1 GB of input CPU 595 -> 336 s, shuffle 0.66 -> 0.43 GB, spill 0.00 -> 0.00 GB, read 0.32 -> 0.28 GB, longest task 19 -> 10 s, peak JVM execution memory of a task 168 -> 160 MB.

@@ -11,7 +11,6 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-LOCAL_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
 _LOCAL_TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 
 
@@ -36,12 +35,9 @@ def parse_local_time(text: Column) -> Column:
     Padding, a ``T`` separator, a zone, a slash or an impossible date such as
     February 30 all give null.
     """
-    # try_to_timestamp is strict about widths and calendar validity; the NTZ
-    # conversion sits behind it in a CASE branch, so it never sees bad text.
-    valid = text.rlike(_LOCAL_TIME_PATTERN) & F.try_to_timestamp(
-        text, F.lit(LOCAL_TIME_FORMAT)
-    ).isNotNull()
-    return F.when(valid, F.to_timestamp_ntz(text, F.lit(LOCAL_TIME_FORMAT)))
+    # The pattern fixes the widths, the cast checks the calendar. It needs no
+    # formatter, which costs several times as much for each row.
+    return F.when(text.rlike(_LOCAL_TIME_PATTERN), text.try_cast("timestamp_ntz"))
 
 
 def format_local_time(ts: Column) -> Column:

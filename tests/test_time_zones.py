@@ -51,3 +51,15 @@ def test_day_boundary_cuts_ignore_session_zone(spark):
                 (T(2024, 3, 11, 8), T(2024, 3, 12, 8)), (T(2024, 3, 12, 8), T(2024, 3, 12, 9))]
     assert _in_zone(spark, "UTC", run) == expected
     assert _in_zone(spark, "America/Los_Angeles", run) == expected
+
+
+def test_local_time_texts_are_checked_without_a_formatter(spark):
+    real = ["0000-01-01 00:00:00", "1582-10-10 00:00:00", "2024-02-29 23:59:59", "9999-12-31 00:00:00"]
+    others = [
+        "2023-02-29 00:00:00", "2024-01-01 24:00:00", "2024-01-01 23:59:60", "2024-1-01 00:00:00", "2024-01-01",
+        "2024-01-01T00:00:00", "2024-01-01 00:00:00Z", " 2024-01-01 00:00:00", "2024-01-01 00:00:00\n", "", None,
+    ]
+    df = spark.createDataFrame([(t,) for t in real + others], "t string")
+    parsed = df.select("t", format_local_time(parse_local_time(F.col("t"))).alias("p"))
+    assert sorted(tuple(r) for r in parsed.where("p is not null").collect()) == [(t, t) for t in real]
+    assert "gettimestamp" not in parsed._jdf.queryExecution().optimizedPlan().toString()
