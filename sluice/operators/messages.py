equipment_status_history: parse each status message once instead of twice

Symptom: equipment_status_history still spends half of its CPU on parsing.
Evidence: Spark moves the filter on valid messages below the column that holds the parsed body, so the plan parses every body in the filter and again in the projection.
Fix: parse_status_messages hands the parsed body on through explode, which a filter on it cannot pass. Each message still gives one row.
Effect, together with 5 more commits on this code: at 1 GB of input CPU 458 -> 444 s, shuffle 0.66 -> 0.43 GB, spill 0.00 -> 0.00 GB, read 0.32 -> 0.28 GB, longest task 16 -> 24 s, peak JVM execution memory of a task 168 -> 160 MB; at 6 GB of input CPU 2046 -> 1151 s, shuffle 4.45 -> 3.07 GB, spill 0.00 -> 0.00 GB, read 1.91 -> 1.67 GB, longest task 36 -> 28 s, peak JVM execution memory of a task 780 -> 654 MB; with hot keys, at 1 GB of input CPU 595 -> 336 s, shuffle 0.66 -> 0.43 GB, spill 0.00 -> 0.00 GB, read 0.32 -> 0.28 GB, longest task 19 -> 10 s, peak JVM execution memory of a task 168 -> 160 MB.

@@ -43,7 +43,8 @@ def parse_status_messages(df: DataFrame, value: str = "value") -> DataFrame:
         ))
 
     envelope = F.try_variant_get(J.parse(F.col(value)), "$", STATUS_ENVELOPE)
-    parsed = df.select("*", J.bind(envelope, fields).alias("_m"))
+    # Spark moves a filter on valid below a plain column and then parses twice, but not below explode.
+    parsed = df.select("*", F.explode(F.array(J.bind(envelope, fields))).alias("_m"))
     return parsed.select(
         *df.columns,
         F.col("_m.EqpID").alias("EqpID"),

@@ -73,11 +73,20 @@ def test_filters_and_columns_reach_the_scan(spark, data_root):
     assert "IsNotNull(id)" in plan and "IsNotNull(vc)" in plan
 
 
-def test_messages_are_parsed_once_over_many_segments(spark, data_root):
+def _parses(df) -> int:
+    return df._jdf.queryExecution().optimizedPlan().toString().count("parseJson")
+
+
+@pytest.mark.parametrize("job", [periods.equipment_stoppages])
+def test_messages_are_parsed_once_over_many_segments(spark, data_root, job):
     spark.conf.set("sluice.scan.rowsPerSegment", "50")
     try:
-        df = periods.equipment_stoppages(spark, os.path.join(data_root, "sf0.001"))
-        plan = df._jdf.queryExecution().optimizedPlan().toString()
+        df = job(spark, os.path.join(data_root, "sf0.001"))
     finally:
         spark.conf.unset("sluice.scan.rowsPerSegment")
-    assert plan.count("parseJson") == 0
+    assert _parses(df) == 0
+
+
+def test_a_filter_on_valid_messages_does_not_parse_again(spark, data_root):
+    folder = os.path.join(data_root, "sf0.001")
+    assert _parses(periods.equipment_status_history(spark, folder)) == 1
