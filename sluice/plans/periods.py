equipment_status_history: write status changes once when there are several segments

Symptom: past 2 Mi status messages, equipment_status_history parses and groups all of them twice.
Evidence: both passes of the segmented scan read the status changes, and their plans differ in a filter, so Spark shares no stage between them.
Fix: with several segments the changes are written once and read back, as equipment_stoppages does. Smaller tables keep their plan.
Effect, together with 5 more commits on this code: at 1 GB of input CPU 458 -> 444 s, shuffle 0.66 -> 0.43 GB, spill 0.00 -> 0.00 GB, read 0.32 -> 0.28 GB, longest task 16 -> 24 s, peak JVM execution memory of a task 168 -> 160 MB; at 6 GB of input CPU 2046 -> 1151 s, shuffle 4.45 -> 3.07 GB, spill 0.00 -> 0.00 GB, read 1.91 -> 1.67 GB, longest task 36 -> 28 s, peak JVM execution memory of a task 780 -> 654 MB; with hot keys, at 1 GB of input CPU 595 -> 336 s, shuffle 0.66 -> 0.43 GB, spill 0.00 -> 0.00 GB, read 0.32 -> 0.28 GB, longest task 19 -> 10 s, peak JVM execution memory of a task 168 -> 160 MB.

@@ -62,8 +62,9 @@ def equipment_status_history(spark: SparkSession, folder: str) -> DataFrame:
     Late and repeated messages change nothing but what they say about their own time.
     The last period of an equipment is open: its ``end_time`` is null.
     """
-    periods = _periods(status_changes(spark, folder), message_times(spark, folder))
-    return periods.select("EqpID", "Status", "start_time", "end_time")
+    segments = message_times(spark, folder)
+    changes = _made_once(status_changes(spark, folder), "status_changes", segments)
+    return _periods(changes, segments).select("EqpID", "Status", "start_time", "end_time")
 
 
 def _alarms(spark: SparkSession, folder: str) -> DataFrame:

@@ -77,7 +77,7 @@ def _parses(df) -> int:
     return df._jdf.queryExecution().optimizedPlan().toString().count("parseJson")
 
 
-@pytest.mark.parametrize("job", [periods.equipment_stoppages])
+@pytest.mark.parametrize("job", [periods.equipment_stoppages, periods.equipment_status_history])
 def test_messages_are_parsed_once_over_many_segments(spark, data_root, job):
     spark.conf.set("sluice.scan.rowsPerSegment", "50")
     try:
