equipment_stoppages: parse each telemetry message once instead of several times

Symptom: equipment_stoppages spends much of its CPU on finding alarms in telemetry.
Evidence: filters on valid messages moved below the parsed body, so each body was parsed again in the filter. The stage that reads telemetry took 7 s of JVM CPU for 200,000 messages.
Fix: parse_telemetry_messages hands the parsed body on through explode, as parse_status_messages does. Each message still gives one row.
Effect, together with 5 more commits on this code: at 1 GB of input CPU 796 -> 433 s, shuffle 0.79 -> 0.49 GB, spill 0.00 -> 0.00 GB, read 0.57 -> 0.46 GB, longest task 18 -> 10 s, peak JVM execution memory of a task 168 -> 160 MB; at 6 GB of input CPU 3268 -> 1087 s, shuffle 5.47 -> 3.56 GB, spill 0.00 -> 0.00 GB, read 3.45 -> 2.72 GB, longest task 48 -> 19 s, peak JVM execution memory of a task 780 -> 654 MB; with hot keys, at 1 GB of input CPU 654 -> 433 s, shuffle 0.79 -> 0.49 GB, spill 0.00 -> 0.00 GB, read 0.57 -> 0.46 GB, longest task 17 -> 9 s, peak JVM execution memory of a task 168 -> 160 MB.

@@ -93,7 +93,7 @@ def parse_telemetry_messages(df: DataFrame, value: str = "value") -> DataFrame:
     are taken as text (non-strings as their JSON text). Adds one column per
     header field, ``_metrics`` (``map<string, variant>``) and ``valid``.
     """
-    parsed = df.select("*", J.parse(F.col(value)).alias("_v"))
+    parsed = df.select("*", F.explode(F.array(J.parse(F.col(value)))).alias("_v"))  # one parse, as above
     v = F.col("_v")
     header = {h: J.field(v, h) for h in TELEMETRY_HEADER}
     data = J.field(v, "Data")

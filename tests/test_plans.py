@@ -90,3 +90,4 @@ def test_messages_are_parsed_once_over_many_segments(spark, data_root, job):
 def test_a_filter_on_valid_messages_does_not_parse_again(spark, data_root):
     folder = os.path.join(data_root, "sf0.001")
     assert _parses(periods.equipment_status_history(spark, folder)) == 1
+    assert _parses(telemetry.telemetry_metric_hourly_stats(spark, folder)) == 1
