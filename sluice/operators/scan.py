@@ -181,7 +181,7 @@ def running(
     for k in keys:
         df = df.where(F.col(k).isNotNull())
     seg = segments or segment(df, order[0], rows_per_segment)
-    order_key = F.struct(*order)
+    order_key = F.struct(*order) if len(order) > 1 else F.col(order[0])  # numbers aggregate without sorting
 
     if seg.count == 1:
         group = Window.partitionBy(*keys).orderBy(*order) if keys else Window.orderBy(*order)

@@ -112,8 +112,9 @@ def with_last_rows(rows: DataFrame, key: str, order: str, root: str, batch_id: i
     """
     earlier = read_state(rows.sparkSession, root, "last_rows", batch_id, rows.schema)
     together = earlier.unionByName(rows)
-    last = together.groupBy(key).agg(F.max_by(F.struct(*rows.columns), order).alias("row"))
-    write_state(last.select("row.*"), root, "last_rows", batch_id)
+    # A value for each column, unlike whole rows, can be aggregated without sorting.
+    last = together.groupBy(key).agg(*[F.max_by(c, order).alias(c) for c in rows.columns if c != key])
+    write_state(last.select(*rows.columns), root, "last_rows", batch_id)
     return earlier.withColumn("_new", F.lit(False)).unionByName(rows.withColumn("_new", F.lit(True)))
 
 

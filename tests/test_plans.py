@@ -91,3 +91,13 @@ def test_a_filter_on_valid_messages_does_not_parse_again(spark, data_root):
     folder = os.path.join(data_root, "sf0.001")
     assert _parses(periods.equipment_status_history(spark, folder)) == 1
     assert _parses(telemetry.telemetry_metric_hourly_stats(spark, folder)) == 1
+
+
+def test_levels_carried_between_segments_need_no_sort(spark, data_root):
+    spark.conf.set("sluice.scan.rowsPerSegment", "50")
+    try:
+        df = readings.detect_jumps(spark, os.path.join(data_root, "sf0.001"))
+        plan = df._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("sluice.scan.rowsPerSegment")
+    assert "HashAggregate" in plan and "SortAggregate" not in plan

@@ -12,7 +12,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from sluice.plans import readings
-from sluice.streaming import jobs, timers, watermarked
+from sluice.streaming import jobs, runner, timers, watermarked
 from tests.compare import spark_rows
 
 READINGS = "seq bigint, id string, ts bigint, vc int"
@@ -117,3 +117,10 @@ def test_top_levels_ignore_late_rows_after_a_reading_without_level(spark, tmp_pa
     write_file(tmp_path, "water_readings", READINGS + ", src_partition int", [(*r, 0) for r in rows], 0, 1000)
     found = readings.sliding_top_n(spark, str(tmp_path))
     assert {r[1] for r in spark_rows(found.select("window_end", "vc"))} == {6}
+
+
+def test_last_rows_stay_whole_with_their_nulls(spark, tmp_path):
+    rows = spark.createDataFrame([(1, "a", 5, 1), (3, "a", None, 2), (2, "a", 7, 3), (4, "b", 1, None)], READINGS)
+    runner.with_last_rows(rows, "id", "seq", str(tmp_path), 0)
+    last = runner.read_state(spark, str(tmp_path), "last_rows", 1, rows.schema)
+    assert sorted(map(tuple, last.collect())) == [(3, "a", None, 2), (4, "b", 1, None)]
